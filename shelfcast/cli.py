@@ -26,7 +26,7 @@ from shelfcast.plans.prices import PriceTable
 from shelfcast.plans.sales import SalesHistory
 from shelfcast.plans.training import StoreModels, train_stores
 from shelfcast.plans.tuning import SEARCHED_SETTINGS, best_settings
-from shelfcast.queries.common import feature_grid
+from shelfcast.queries.common import extended_grid, feature_grid
 from shelfcast.session import build_session
 from shelfcast.sources.csv_files import read_sources
 from shelfcast.sources.tables import POSTINGS, PRICE_CHANGES, REQUESTS, RetailTables
@@ -51,6 +51,14 @@ def train(spark: SparkSession, args: Namespace) -> DataFrame:
     return train_stores(grids, models, _settings(args)).select(*_REPORTED)
 
 
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export new grids that include the till postings, and replace each store's model."""
+    grid = extended_grid(RetailTables(spark, args.data), args.config)
+    grids, models = StoreGrids(spark, args.grids, grid.config), StoreModels(spark, args.models)
+    grids.export(grid)
+    return train_stores(grids, models, _settings(args)).select(*_REPORTED)
+
+
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Search the boosting settings per store, then forecast with each store's best."""
     space = replace(SHORT_SEARCH if args.short else FULL_SEARCH, trials=args.trials)
@@ -202,6 +210,7 @@ def build_parser() -> ArgumentParser:
     add(forecast, "--run", "--short", "--settings", reads_inputs=True)
     add(export_grids, "--grids", reads_inputs=True)
     add(train, "--grids", "--models", "--short", "--settings")
+    add(retrain, "--data", "--grids", "--models", "--short", "--settings")
     add(tune, "--run", "--short", "--trials", "--stores", reads_inputs=True)
     add(lookup, "store", "item", "--run")
     add(answer, "--data", "--run")

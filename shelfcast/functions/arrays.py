@@ -1,9 +1,18 @@
-"""Arrays in which a value's position says which day or week it belongs to."""
+"""Building and summing the arrays that hold a series' days or weeks."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_sum(values: Column | str, power: int = 1) -> Column:
+    """The sum of an array's values, or of a power of them, as a double; null if any is null."""
+
+    def add(so_far: Column, value: Column) -> Column:
+        return so_far + (value if power == 1 else F.pow(value, power))
+
+    return F.aggregate(values, F.lit(0.0), add)
+
+
 def collect_dense(position: Column | str, value: Column | str) -> Column:
     """Aggregate: the values in order of their distinct positions, with nulls in the gaps.
 

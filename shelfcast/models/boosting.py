@@ -163,11 +163,12 @@ class _GrowingTree:
         """Whether another pass could split a leaf."""
         return len(self.request.open_leaves) > 0 and self.depth < self.settings.max_depth
 
-    def split(self, best_first: pd.DataFrame) -> None:
+    def split(self, best_first: np.ndarray) -> None:
         """Make the splits that lower the loss, as far as the number of leaves allows."""
         tree, settings = self.request.tree, self.settings
         rows, observed, expected = (
-            best_first[[f"left_{name}", f"right_{name}"]].to_numpy() for name in passes.SUMS
+            np.column_stack([best_first[f"left_{name}"], best_first[f"right_{name}"]])
+            for name in passes.SUMS
         )
         if self.depth == 0:
             tree["value"] = settings.learning_rate * _log_factor(observed.sum(), expected.sum())
@@ -175,10 +176,10 @@ class _GrowingTree:
 
         spare_leaves = settings.num_leaves - (len(tree) + 1) // 2
         count = min(spare_leaves, (best_first["gain"] > 0).sum())
-        chosen = best_first.head(count)
+        chosen = best_first[:count]
         values = settings.learning_rate * _log_factor(observed[:count], expected[:count])
         children = new_leaves(len(tree), self.depth, values.ravel())
-        parents = chosen["node"].to_numpy()
+        parents = chosen["node"]
         for name in ("feature", "missing_right", "gain"):
             tree[name][parents] = chosen[name]
         tree["threshold"][parents] = chosen["bin"]

@@ -22,9 +22,10 @@ from shelfcast.sources.scratch import scratch_folder
 
 MISSING_BIN = 0
 
-# Values are counted by their 11 leading binary digits. That keeps whole numbers up to 2048 apart,
-# and bounds the number of distinct values however many rows there are.
-_LEADING_DIGITS = np.uint32(0xFFFFE000)
+# Values are counted by their leading binary digits, which bounds the number of distinct ones
+# however many rows there are. Whole numbers keep more digits, so that days and years stay apart.
+_11_DIGITS = np.uint32(0xFFFFE000)
+_7_DIGITS = np.uint32(0xFFFE0000)
 # Blocks are large, so a Parquet writer has to check its buffers after each one.
 _BLOCK_FILE_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -111,8 +112,9 @@ def save_blocks(blocks: DataFrame, folder: Location) -> DataFrame:
 def _count_values(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in merge_blocks(read_blocks(batches, np.float32)):
         for feature, values in enumerate(block.matrix):
-            known = values[~np.isnan(values)].view(np.uint32) & _LEADING_DIGITS
-            distinct, counts = np.unique(known, return_counts=True)
+            known = values[~np.isnan(values)]
+            digits = np.where(known == np.rint(known), _11_DIGITS, _7_DIGITS)
+            distinct, counts = np.unique(known.view(np.uint32) & digits, return_counts=True)
             yield pa.record_batch(
                 {
                     "group": pa.repeat(block.group, len(counts)),

@@ -75,8 +75,8 @@ class SplitRequest(NamedTuple):
     min_leaf_rows: int
 
 
-def best_splits(blocks: DataFrame, bins: int, requests: Sequence[SplitRequest]) -> pd.DataFrame:
-    """The best split of every open leaf; ``model`` is the position of its request.
+def best_splits(blocks: DataFrame, bins: int, requests: Sequence[SplitRequest]) -> np.ndarray:
+    """The best split of every open leaf, best first; ``model`` is the position of its request.
 
     Tasks sum their rows into a histogram per leaf and feature. The histograms are shuffled by
     that key, so even a root's are spread over as many tasks as there are features. No more than
@@ -91,7 +91,7 @@ def best_splits(blocks: DataFrame, bins: int, requests: Sequence[SplitRequest])
         .to_pandas()
     )
     best_first = candidates.sort_values(["gain", "feature", "node"], ascending=[False, True, True])
-    return best_first.drop_duplicates(["model", "node"])
+    return best_first.drop_duplicates(["model", "node"]).to_records(index=False)
 
 
 def staged_errors(blocks: DataFrame, models: Sequence[Progress]) -> pd.DataFrame:
@@ -134,8 +134,10 @@ def _sum_rows(
 
 
 def _histograms(block: Block, width: int, model: int, request: SplitRequest) -> pa.RecordBatch:
-    leaves, features = request.open_leaves, request.features
-    observed, expected = _tweedie_terms(block, request.progress.scores(block), request.progress.power)
+    leaves, features, progress = request.open_leaves, request.features, request.progress
+    observed, expected = _tweedie_terms(block, progress.scores(block), progress.power)
+    # As one complex number, the two terms are added up in about the time of one.
+    terms = observed + 1j * expected
 
     # Rows in a closed leaf or outside the draw are summed into one spare histogram at the end.
     spare = len(leaves) * width
@@ -147,8 +149,11 @@ def _histograms(block: Block, width: int, model: int, request: SplitRequest) ->
     sums = np.empty((len(leaves), len(features), len(SUMS), width))
     for position, feature in enumerate(features):
         cells = row_offsets + block.matrix[feature]
-        for kind, weights in enumerate((None, observed, expected)):
-            sums[:, position, kind] = np.bincount(cells, weights, spare)[:spare].reshape(-1, width)
+        totals = np.zeros(spare + width, complex)
+        np.add.at(totals, cells, terms)
+        counts = np.bincount(cells, minlength=spare)
+        for kind, values in enumerate((counts, totals.real, totals.imag)):
+            sums[:, position, kind] = values[:spare].reshape(-1, width)
 
     n_histograms = len(leaves) * len(features)
     packed = pa.Array.from_buffers(
@@ -188,7 +193,7 @@ def _cut_histograms(
 
 
 def _best_cuts(sums: np.ndarray, min_rows: np.ndarray, power: np.ndarray) -> dict[str, np.ndarray]:
-    """Try each cut of each histogram twice: with the missing values to its left and to its right."""
+    """Try each cut of each histogram twice, with the missing values on either side of it."""
 
     def loss(part: np.ndarray) -> np.ndarray:
         return (part[:, 1] + PRIOR) ** (2 - power) * (part[:, 2] + PRIOR) ** (power - 1) - PRIOR

@@ -63,16 +63,17 @@ def _score_shard(keep: list[str], rows: pa.Table, trees: pa.Table) -> pa.Table:
 
 
 def feature_importance(trees: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per model and feature: its splits, the deviance they removed, its share of that and its rank."""
+    """Per model and feature: its splits, the deviance that they removed, and its share and rank."""
     model = ["group", "trial_id"]
     splits = trees.select(*model, F.inline("nodes")).where(F.col("gain") > 0)
     every_feature = F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1))).alias("feature")
     unused = trees.where(F.col("round_no") == 0).select(*model, every_feature)
     of_model = Window.partitionBy(*model)
+    by_gain = of_model.orderBy(F.desc("gain"), "feature")
     return (
         splits.unionByName(unused, allowMissingColumns=True)
         .groupBy(*model, F.get(F.lit(list(features)), "feature").alias("feature"))
         .agg(F.count("gain").alias("n_splits"), total("gain").alias("gain"))
         .withColumn("gain_share", F.zeroifnull(F.try_divide("gain", F.sum("gain").over(of_model))))
-        .withColumn("importance_rank", F.row_number().over(of_model.orderBy(F.desc("gain"), "feature")))
+        .withColumn("importance_rank", F.row_number().over(by_gain))
     )

@@ -90,7 +90,7 @@ class SearchSpace:
     base: BoostingSettings = BoostingSettings()
 
     def candidates(self) -> list[BoostingSettings]:
-        """The settings of each trial. Asking for more trials leaves the earlier ones as they are."""
+        """The settings of each trial. Asking for more leaves the earlier ones as they are."""
         draw = Random(self.seed)
         return [
             replace(
@@ -110,7 +110,7 @@ class SearchSpace:
 FULL_RUN = BoostingSettings()
 FULL_SEARCH = SearchSpace()
 
-# A few small trees with large steps: most of a full run's accuracy in a thousandth of its passes.
-SHORT_RUN = BoostingSettings(rounds=6, learning_rate=0.6, num_leaves=16, min_leaf_rows=100)
+# A few small trees with large steps: twenty passes over the rows, enough to beat the rolling means.
+SHORT_RUN = BoostingSettings(rounds=5, learning_rate=0.7, num_leaves=16, min_leaf_rows=100)
 # A few small steps cannot get far from a forecast of 1, so short trials start from the mean.
 SHORT_SEARCH = SearchSpace(rounds_factor=0.001, base=BoostingSettings(start_from_mean=True))

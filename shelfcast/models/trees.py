@@ -23,12 +23,13 @@ NODE = np.dtype(
         ("gain", "f8"),
     ]
 )
+_NODE_STRUCT = pa.struct({name: pa.from_numpy_dtype(NODE[name]) for name in NODE.names})
 TREE_SCHEMA = pa.schema(
     {
         "group": pa.string(),
         "trial_id": pa.int32(),
         "round_no": pa.int32(),
-        "nodes": pa.list_(pa.struct({name: pa.from_numpy_dtype(NODE[name]) for name in NODE.names})),
+        "nodes": pa.list_(_NODE_STRUCT),
         "n_train": pa.int64(),
         "train_deviance": pa.float64(),
         "valid_rmse": pa.float64(),
@@ -55,7 +56,8 @@ def find_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     for _ in range(tree["depth"].max()):
         cell = cells.take(offsets.take(node) + rows)
         missing = cell == MISSING_BIN if matrix.dtype == np.uint8 else np.isnan(cell)
-        right = (cell >= tree["threshold"].take(node)) | (missing & tree["missing_right"].take(node))
+        right = cell >= tree["threshold"].take(node)
+        right |= missing & tree["missing_right"].take(node)
         node = left.take(node) + right
     return node
 

@@ -3,14 +3,12 @@
 Both are kept in *label tables*, with one row per ``column_name`` and ``label``.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PRODUCT_LABELS, SALES_ENCODINGS
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.functions.keys import int_array
+from shelfcast.functions.arrays import array_sum
 from shelfcast.functions.statistics import std_from_sums
 from shelfcast.operators.joins import lookup_join
 from shelfcast.operators.sales_features import settled_days
@@ -20,8 +18,6 @@ from shelfcast.sources.scratch import materialize
 LABEL_KEY = ["column_name", "label"]
 
 _FEATURE_NAMES = {"code": "{}_code", "mean": "enc_{}_mean", "std": "enc_{}_std"}
-# ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
-_ROW_BITS = 33
 
 
 def product_labels(series: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
@@ -36,22 +32,18 @@ def with_sorted_codes(labels: DataFrame) -> DataFrame:
     gathered to turn that into one numbering, so no task ever sees all the items.
     """
     ranges = labels.repartitionByRange(*LABEL_KEY).sortWithinPartitions(*LABEL_KEY)
-    numbered = materialize(ranges.withColumn("_id", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_id", _ROW_BITS).cast("int")
-    sizes = numbered.groupBy(range_no.alias("range_no"), "column_name").count().collect()
-
-    rows_in_range = [0] * (max((size["range_no"] for size in sizes), default=0) + 1)
-    rows_in_column = dict.fromkeys(sorted(PRODUCT_LABELS), 0)
-    for number, column_name, count in sizes:
-        rows_in_range[number] += count
-        rows_in_column[column_name] += count
-    range_starts = int_array(accumulate(rows_in_range, initial=0))
-    column_starts = int_array(accumulate(rows_in_column.values(), initial=0))
-    column_no = F.array_position(F.lit(list(rows_in_column)), F.col("column_name")) - 1
-
-    position = range_starts[range_no] + F.col("_id").bitwiseAND((1 << _ROW_BITS) - 1)
-    code = position - column_starts[column_no]
-    return numbered.withColumn("code", code.cast("int")).drop("_id")
+    positions = {"range_no": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+    numbered = materialize(ranges.withColumns(positions))
+
+    # Row ids are consecutive within a range, so one offset per range turns them into codes.
+    size = F.count("*")
+    earlier_labels = F.sum(size).over(Window.partitionBy("column_name").orderBy("range_no")) - size
+    offsets = numbered.groupBy("column_name", "range_no").agg(
+        (earlier_labels - F.min("row_id")).alias("offset")
+    )
+    code = (F.col("row_id") + F.col("offset")).cast("int").alias("code")
+    coded = numbered.join(F.broadcast(offsets), ["column_name", "range_no"])
+    return coded.select(*labels.columns, code)
 
 
 def identity_codes(series: DataFrame) -> DataFrame:
@@ -67,13 +59,12 @@ def label_encodings(
     With a ``cutoff``, later sales are left out so that they cannot leak into a model that is
     judged on them. Each series is reduced to three numbers before anything is shuffled.
     """
-    values = F.transform(settled_days(config, cutoff), lambda day: sales_on(day).cast("double"))
-    zero = F.lit(0.0)
+    values = F.transform(settled_days(config, cutoff), sales_on)
     moments = released.withColumn("values", values).select(
         *PRODUCT_LABELS,
         F.size("values").cast("double").alias("n"),
-        F.aggregate("values", zero, lambda so_far, value: so_far + value).alias("total"),
-        F.aggregate("values", zero, lambda so_far, value: so_far + value * value).alias("squares"),
+        array_sum("values").alias("total"),
+        array_sum("values", power=2).alias("squares"),
     )
     n, total, squares = F.sum("n"), F.sum("total"), F.sum("squares")
     return (

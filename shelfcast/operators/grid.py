@@ -5,8 +5,18 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import IDENTITY, PRODUCT_LABELS, SALES_ENCODINGS, SERIES_KEY
+from shelfcast.columns import (
+    CALENDAR_FEATURES,
+    DAY_KEY,
+    IDENTITY,
+    PRODUCT_CODES,
+    PRODUCT_LABELS,
+    SALES_ENCODINGS,
+    SERIES_KEY,
+    WEATHER_FEATURES,
+)
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
+from shelfcast.functions.hints import unfused
 from shelfcast.functions.statistics import total
 from shelfcast.operators import encodings
 from shelfcast.operators.calendar import calendar_features
@@ -75,16 +85,7 @@ class FeatureGrid:
         # Ranges of series give each task few stores to write or fit, and split a large store.
         tasks = series_tasks(series.sparkSession)
         series = series.repartitionByRange(tasks, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
-
-        days = daily_sales(with_window_sums(series, config.windows), modelled_days(config))
-        days = days.where(F.col("d").between(first_day, last_day or config.end_day))
-        days = days.select("*", *lag_columns(config), *rolling_columns(config))
-        days = unpack_prices(days, self._calendar)
-        # This coalesce moves no row. It cuts the generated code in two, since one method for all
-        # the features would be too long for the JVM to compile.
-        days = days.coalesce(tasks)
-        days = days.join(F.broadcast(calendar_features(self._calendar)), "d")
-        return join_weather(days, self._weather).select(*IDENTITY, "sales", *config.features)
+        return self._expand(series, F.col("d").between(first_day, last_day or config.end_day))
 
     def training_rows(self) -> DataFrame:
         """The rows that models learn from, with ``is_valid`` on the last days."""
@@ -95,6 +96,41 @@ class FeatureGrid:
         """The rows that models forecast."""
         return self.rows(self.config.last_day + 1)
 
+    def _expand(self, series: DataFrame, wanted: Column) -> DataFrame:
+        """Explode packed series into their ``wanted`` modelled days, with all features.
+
+        Spark fuses these steps into one Java method, which the JVM is slow to compile, or never
+        does, if it has to handle every column. So most travel in structs until the very end.
+        """
+        config = self.config
+        of_series = {
+            "identity": F.struct(*IDENTITY),
+            "series_features": F.struct(*PRODUCT_CODES, "release", *SALES_ENCODINGS),
+        }
+        dates = calendar_features(self._calendar).select(
+            "d", F.struct(*CALENDAR_FEATURES).alias("date_features")
+        )
+        series = with_window_sums(series.withColumns(of_series), config.windows)
+        days = daily_sales(series, modelled_days(config)).where(wanted)
+        days = unpack_prices(days, self._calendar).select(
+            *DAY_KEY,
+            "state_id",
+            "sales",
+            *of_series,
+            "price_features",
+            *lag_columns(config),
+            *rolling_columns(config),
+        )
+        days = join_weather(days.join(F.broadcast(dates), "d"), self._weather)
+        flat = days.select(
+            *(f"{name}.*" for name in (*of_series, "price_features", "date_features")),
+            "d",
+            "sales",
+            *config.sales_features,
+            *(unfused(name).alias(name) for name in WEATHER_FEATURES),
+        )
+        return flat.select(*IDENTITY, "sales", *config.features)
+
     @cached_property
     def _all_series(self) -> DataFrame:
         series = join_release(self._sales, self._calendar, self._prices)
@@ -104,9 +140,8 @@ class FeatureGrid:
         if cutoff not in self._labelled:
             released = from_release(self._all_series)
             labels = encodings.label_encodings(released, self.config, cutoff)
-            self._labelled[cutoff] = encodings.join_labels(
-                rebase_release(released), encodings.with_sorted_codes(labels)
-            )
+            coded = materialize(encodings.with_sorted_codes(labels))
+            self._labelled[cutoff] = encodings.join_labels(rebase_release(released), coded)
         return self._labelled[cutoff]
 
 

@@ -9,19 +9,44 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY_KEY, PRICE_FEATURES, PRICE_STATISTICS, SERIES_KEY, WEEK_KEY
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.arrays import collect_dense
+from shelfcast.functions.keys import int_array
 from shelfcast.functions.statistics import exact_when_constant
 from shelfcast.operators.calendar import calendar_weeks, numbered_weeks
 from shelfcast.operators.joins import lookup_join, shuffle_join
 from shelfcast.operators.release import released_days
-from shelfcast.operators.series import explode_days
+from shelfcast.operators.series import explode_days, spread_series
 from shelfcast.sources.scratch import materialize
 
 PRICE_POINT = ["store_id", "sell_price"]
 
+_WEEKS_PER_MASK = 64
+
 
 def distinct_prices(prices: DataFrame) -> DataFrame:
-    """One row per series and week."""
-    return prices.select(*WEEK_KEY, "sell_price").distinct()
+    """One row per series and week, partitioned by series."""
+    return _unfold_weeks(_fold_weeks(prices))
+
+
+def _fold_weeks(prices: DataFrame) -> DataFrame:
+    """Fold the weeks in which a series had the same price into bit masks.
+
+    Prices seldom change, so this leaves a small fraction of the rows to shuffle, and a repeated
+    row only sets the same bit again.
+    """
+    bit = f"pmod(wm_yr_wk, {_WEEKS_PER_MASK})"
+    return prices.groupBy(*SERIES_KEY, "sell_price", F.expr(f"wm_yr_wk - {bit} AS week_0")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS week_mask")
+    )
+
+
+def _unfold_weeks(folded: DataFrame) -> DataFrame:
+    values = folded.drop(*SERIES_KEY, "week_0", "week_mask").columns
+    return (
+        spread_series(folded)
+        .withColumn("bit", F.explode(int_array(range(_WEEKS_PER_MASK))))
+        .where(F.getbit("week_mask", "bit") == 1)
+        .select(*SERIES_KEY, (F.col("week_0") + F.col("bit")).alias("wm_yr_wk"), *values)
+    )
 
 
 def in_weeks(weekly: DataFrame, rows: DataFrame) -> DataFrame:
@@ -31,7 +56,7 @@ def in_weeks(weekly: DataFrame, rows: DataFrame) -> DataFrame:
 
 def prices_in_weeks(prices: DataFrame, rows: DataFrame) -> DataFrame:
     """One price per series and week, for only the calendar weeks that occur in ``rows``."""
-    return distinct_prices(in_weeks(prices, rows))
+    return in_weeks(prices, rows).select(*WEEK_KEY, "sell_price").distinct()
 
 
 def _price_aggregates() -> dict[str, Column]:
@@ -111,7 +136,7 @@ def series_price_features(weekly: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def weekly_price_features(prices: DataFrame, calendar: DataFrame) -> DataFrame:
     """All eleven price features for every series and priced week of the calendar."""
-    weekly = join_price_point_items(distinct_prices(prices), prices)
+    weekly = _unfold_weeks(join_price_point_items(_fold_weeks(prices), prices))
     return series_price_features(weekly, calendar).select(*WEEK_KEY, *PRICE_FEATURES)
 
 
@@ -131,12 +156,12 @@ def join_packed_prices(series: DataFrame, calendar: DataFrame, prices: DataFrame
 
 
 def unpack_prices(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Take each series-day's price features from that array; all are null in an unpriced week."""
+    """Take each series-day's struct of ``price_features`` from that array; null if unpriced."""
+    of_week = F.get("weekly_prices", F.col("week_no") - F.col("first_week_no"))
     return (
         rows.join(F.broadcast(numbered_weeks(calendar)), "d")
-        .withColumn("price", F.get("weekly_prices", F.col("week_no") - F.col("first_week_no")))
-        .select("*", "price.*")
-        .drop("price", "weekly_prices", "week_no", "first_week_no")
+        .withColumn("price_features", of_week)
+        .drop("weekly_prices", "week_no", "first_week_no")
     )
 
 
@@ -149,4 +174,4 @@ def daily_price_features(
     """The price features for every series and released day; no price is carried forward."""
     priced = join_packed_prices(released, calendar, prices)
     rows = explode_days(priced, released_days(config))
-    return unpack_prices(rows, calendar).select(*DAY_KEY, *PRICE_FEATURES)
+    return unpack_prices(rows, calendar).select(*DAY_KEY, "price_features.*")

@@ -24,7 +24,8 @@ def _per_feature(
     values = F.expr(f"array({', '.join(f'double({name})' for name in features)})")
     name = F.get(F.lit(list(features)), "position").alias("feature")
     return (
-        grid.select(*by, "sales", F.posexplode(values).alias("position", "value"))
+        grid.withColumn("values", values)
+        .select(*by, "sales", F.posexplode_outer("values").alias("position", "value"))
         .groupBy(*by, "position")
         .agg(*(value.alias(measure) for measure, value in measures.items()))
         .select(*by, name, *measures)
@@ -65,17 +66,18 @@ def bin_edges(
     grid: DataFrame, by: Sequence[str], features: Sequence[str], bins: int = 100
 ) -> DataFrame:
     """The values that cut each feature into ``bins`` about equally filled bins in each group."""
-    sketches = _per_feature(
-        grid,
-        by,
-        features,
-        n_values=F.count("value"),
-        sketch=F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE),
+    sketches = ", ".join(
+        f"struct('{name}' AS feature, count({name}) AS n_values, "
+        f"kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}) AS sketch)"
+        for name in features
     )
+    # Spark sorts the input of a sketch aggregate with many groups, so features are not groups here.
+    by_group = grid.groupBy(*by).agg(F.expr(f"array({sketches})").alias("sketches"))
     shares = F.lit([number / bins for number in range(1, bins)])
     edges = F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares)).alias("index", "edge")
     return (
-        sketches.where(F.col("n_values") > 0)
+        by_group.select(*by, F.inline("sketches"))
+        .where(F.col("n_values") > 0)
         .select(*by, "feature", edges)
         .select(*by, "feature", (F.col("index") + 1).alias("edge_no"), "edge")
     )

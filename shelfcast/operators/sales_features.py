@@ -14,7 +14,7 @@ from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.keys import day_range, int_array
 from shelfcast.functions.statistics import std_from_sums
 from shelfcast.operators.release import released_days
-from shelfcast.operators.series import daily_sales, explode_days
+from shelfcast.operators.series import daily_sales, explode_days, last_packed_day
 
 
 def with_window_sums(sales: DataFrame, lengths: Iterable[int]) -> DataFrame:
@@ -86,7 +86,7 @@ def settled_days(config: ForecastConfig = DEFAULT_CONFIG, through: int | None =
     That leaves out the warm-up, every unreported day, and the days that look back on one.
     """
     first_d = F.col("first_d")
-    last = config.last_day if through is None else min(through, config.last_day)
+    last = F.least(last_packed_day(), F.lit(config.last_day), F.lit(through))
     unreported = F.array_compact(
         F.transform("history", lambda sales, position: F.when(sales.isNull(), first_d + position))
     )

@@ -34,9 +34,9 @@ def day_columns(names: Iterable[str]) -> dict[int, str]:
     return {day: found[day] for day in days}
 
 
-def pack_wide(wide: DataFrame) -> DataFrame:
-    """Pack sales that have one column per day."""
-    days = day_columns(wide.columns)
+def pack_wide(wide: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Pack sales that have one column per day, from all their day columns or the given ones."""
+    days = day_columns(wide.columns if columns is None else columns)
     cells = ", ".join(days.values())
     return wide.selectExpr(*IDENTITY, f"{min(days)} AS first_d", f"array({cells}) AS history")
 
@@ -83,7 +83,7 @@ def distinct_stores(series: DataFrame) -> DataFrame:
 def mark_known(
     rows: DataFrame, stores: DataFrame, series: DataFrame, *, spread_by: str
 ) -> DataFrame:
-    """Add ``store_known`` and ``series_known``: whether ``stores`` and ``series`` list the row's."""
+    """Add ``store_known`` and ``series_known``: is the row's in ``stores``, and in ``series``?"""
     listings = {"store_known": distinct_stores(stores), "series_known": series.select(*SERIES_KEY)}
     for flag, listed in listings.items():
         table = listed.withColumn(flag, F.lit(True))

@@ -56,12 +56,13 @@ def weather_on_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each released series-day with its state's weather; days without any stay and are marked."""
     tables = RetailTables(spark, data_dir)
     on_sale = release.released_series(tables.series, tables.calendar, tables.prices)
-    rows = join_weather(series.explode_days(on_sale, release.released_days()), tables.weather, "left")
+    days = series.explode_days(on_sale, release.released_days())
+    rows = join_weather(days, tables.weather, "left")
     return rows.select(*DAY_KEY, "state_id", "has_weather", *WEATHER_FEATURES)
 
 
 def target_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item with the mean and deviation of its own, its department's and its category's sales."""
+    """The mean and deviation of the sales of each item, its department and its category."""
     return encodings.target_encodings(released(RetailTables(spark, data_dir)))
 
 

@@ -1,6 +1,6 @@
 """Training, tuning and using the store models.
 
-These queries default to a short run, which takes seconds. Pass ``FULL_RUN`` or ``FULL_SEARCH``,
+These queries default to a short run of a few trees. Pass ``FULL_RUN`` or ``FULL_SEARCH``,
 or use the command line, for models of full size.
 """
 
@@ -14,7 +14,6 @@ from shelfcast.config import DEFAULT_CONFIG
 from shelfcast.models import forecasts, scoring
 from shelfcast.models.settings import SHORT_RUN, SHORT_SEARCH, BoostingSettings, SearchSpace
 from shelfcast.operators import postings, requests
-from shelfcast.operators.grid import FeatureGrid
 from shelfcast.operators.hierarchy import hierarchy_forecasts
 from shelfcast.operators.price_changes import changed_prices
 from shelfcast.operators.prices import weekly_price_features
@@ -22,7 +21,7 @@ from shelfcast.operators.scaled_error import compare_forecasts
 from shelfcast.plans import tuning
 from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.plans.training import train_stores
-from shelfcast.queries.common import feature_grid, work_folder, yardsticks
+from shelfcast.queries.common import extended_grid, feature_grid, work_folder, yardsticks
 from shelfcast.queries.evaluation import baseline_forecast
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
@@ -100,11 +99,8 @@ def retrain_after_new_sales(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
 ) -> DataFrame:
     """Train and save the models on a history that the till postings extend by the horizon."""
-    tables = RetailTables(spark, data_dir)
-    config = replace(DEFAULT_CONFIG, last_day=DEFAULT_CONFIG.end_day, horizon=0)
-    sales = postings.without_net_returns(postings.add_postings(tables.sales, tables.postings))
-    grid = FeatureGrid(sales, tables.calendar, tables.prices, tables.weather, config)
-    manifest = ForecastRun(spark, work_folder(spark), config).train(grid, settings)
+    grid = extended_grid(RetailTables(spark, data_dir))
+    manifest = ForecastRun(spark, work_folder(spark), grid.config).train(grid, settings)
     return manifest.select(*_FIT_SIZES, *_FIT_ERRORS)
 
 

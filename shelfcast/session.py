@@ -8,6 +8,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Otherwise a task sorts all its rows by partition, even if it has only two to write to.
+    "spark.sql.maxConcurrentOutputFileWriters": "24",
+    # Otherwise every batch of a stream leaves its checkpoints behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }

@@ -65,7 +65,7 @@ class RetailTables:
         if not wanted:
             raise ValueError(f"{SALES} has no column for the days {first_day} to {last_day}")
         scans = [
-            pack_wide(self._read(SALES, schemas.wide_sales(names)))
+            pack_wide(self._read(SALES, schemas.wide_sales(names)), names)
             for names in batched(wanted, DAYS_PER_SCAN)
         ]
         return reduce(DataFrame.union, scans)

@@ -11,7 +11,7 @@ DAYS = range(1, 1942)
 ODD_STORE = "Zürich 1/b=%2F"
 UNPRICED_STORE = "TX_9"
 NEW_STORE = "WI_9"
-STATES = {"CA_1": "CA", ODD_STORE: "CA", "NV_1": "no weather", UNPRICED_STORE: "TX", NEW_STORE: "WI"}
+STATES = {"CA_1": "CA", ODD_STORE: "CA", "NV_1": "dry", UNPRICED_STORE: "TX", NEW_STORE: "WI"}
 
 
 def _series() -> list[tuple[str, str, int | None, list]]:

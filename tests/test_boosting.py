@@ -17,7 +17,9 @@ from shelfcast.models.settings import FULL_SEARCH, BoostingSettings
 from tests.helpers import deviance, rows, session_settings
 
 FEATURES = ["level", "weekend", "price", "noise"]
-SMALL = BoostingSettings(rounds=4, learning_rate=0.7, num_leaves=4, min_leaf_rows=20, redraw_every=2)
+SMALL = BoostingSettings(
+    rounds=4, learning_rate=0.7, num_leaves=4, min_leaf_rows=20, redraw_every=2
+)
 THOROUGH = replace(SMALL, rounds=6, num_leaves=7, feature_share=1)
 
 
@@ -133,7 +135,8 @@ def test_other_trials_and_saved_scores_do_not_change_a_model(table, small_foreca
 
 
 def test_a_feature_with_many_values_gets_equally_filled_bins(table):
-    with TrainingMatrix(table.withColumn("cube", F.pow(F.col("d") - 100, 3)), ["cube"], 10) as matrix:
+    cubed = table.withColumn("cube", F.pow(F.col("d") - 100, 3))
+    with TrainingMatrix(cubed, ["cube"], 10) as matrix:
         starts = matrix.bin_starts["up"][0]
     filled = np.bincount(np.searchsorted(starts, (np.arange(1, 301) - 100) ** 3, side="right"))
     np.testing.assert_allclose(filled[1:], 30, atol=1)

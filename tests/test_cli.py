@@ -1,9 +1,12 @@
 """The command line, from the inputs to the forecast of one item."""
 
+import shutil
+
 import pytest
 
 from shelfcast.cli import main
 from shelfcast.plans.grids import StoreGrids
+from shelfcast.plans.training import StoreModels
 from shelfcast.sources.tables import FORECAST_INPUTS
 from tests.helpers import assert_same, connect, open_tables
 
@@ -44,13 +47,22 @@ def test_lookup_shows_one_series(run, expected, output):
 
 
 @pytest.mark.parametrize(
-    ("store", "message"), [("nowhere", "unknown store: nowhere"), ("CA_1", "no forecast for absent")]
+    ("store", "message"),
+    [("nowhere", "unknown store: nowhere"), ("CA_1", "no forecast for absent")],
 )
 def test_lookup_says_what_was_not_found(run, store, message):
     with pytest.raises(SystemExit, match=message):
         main(["lookup", store, "absent", "--run", run])
 
 
+def test_retraining_replaces_the_models(spark, run, data_dir, output, tmp_path):
+    models = shutil.copytree(f"{run}/models", f"{tmp_path}/models")
+    folders = ["--data", data_dir, "--grids", f"{tmp_path}/grids", "--models", models]
+    before = StoreModels(spark, models).entries()["CA_1"]
+    after = output("retrain", *folders, *STUMPS).where("store_id = 'CA_1'").first()
+    assert after["n_train"] > before["n_train"] and after["model_path"] != before["model_path"]
+
+
 def test_answer(run, data_dir, expected, output):
     answers = output("answer", "--data", data_dir, "--run", run)
     assert_same(answers.drop("step", "forecast").distinct(), expected("check_requests"))

@@ -52,9 +52,8 @@ def test_a_constant_price_has_no_spread_however_it_is_partitioned(spark):
 
 def test_release_falls_on_the_first_calendar_day_from_its_week_on(spark):
     calendar = calendar_of(spark, ["2012-01-26", "2012-01-27", "2012-01-28"], [11152, 11152, 11201])
-    prices = prices_of(
-        spark, ("a", 11001, None), ("a", 11201, 1), ("b", 11160, 1), ("c", 11201, 1), ("d", 11202, 1)
-    )
+    priced = [("a", 11201, 1), ("b", 11160, 1), ("c", 11201, 1), ("d", 11202, 1)]
+    prices = prices_of(spark, ("a", 11001, None), *priced)
     assert rows(release_weeks(prices, calendar), "item_id", "release_week", "first_d") == [
         ("a", 11001, 1),
         ("b", 11160, 3),

@@ -1,6 +1,6 @@
 """Reshaping sales, and the lags, rolling statistics and encodings made from them."""
 
-import statistics
+from statistics import mean, stdev
 
 import pytest
 from hypothesis import given, settings
@@ -16,8 +16,10 @@ from shelfcast.sources.tables import SALES
 from tests.helpers import assert_same, rows, session_settings
 
 PACKED = (
-    "store_id string, item_id string, dept_id string, cat_id string, first_d int, history array<int>"
+    "store_id string, item_id string, dept_id string, cat_id string, "
+    "first_d int, history array<int>"
 )
+CELLS = [None, 0, 0, 0, 1, 2, 3, 5, 8, 70_000]
 RAMP = ForecastConfig(last_day=100)
 
 
@@ -54,8 +56,8 @@ def test_long_sales_pack_in_any_order_and_with_gaps(tables):
 
 def test_features_of_a_ramp(spark):
     features = sales_features(packed(spark, range(1, 101)), released_days(RAMP), RAMP)
-    shown = ["lag_28", "lag_42", "rolling_mean_7", "rolling_std_7", "rolling_mean_60", "rolling_std_60"]
-    assert rows(features.where("d IN (87, 88, 128)"), *shown) == [
+    rolling = ["rolling_mean_7", "rolling_std_7", "rolling_mean_60", "rolling_std_60"]
+    assert rows(features.where("d IN (87, 88, 128)"), "lag_28", "lag_42", *rolling) == [
         pytest.approx((59, 45, 56, 2.160247, None, None)),
         pytest.approx((60, 46, 57, 2.160247, 30.5, 17.464249)),
         pytest.approx((100, 86, 97, 2.160247, 70.5, 17.464249)),
@@ -75,7 +77,7 @@ def test_equal_sales_have_a_deviation_of_exactly_zero_even_after_a_bulk_order(sp
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
-    history=st.lists(st.sampled_from([None, 0, 0, 0, 1, 2, 3, 5, 8, 70_000]), min_size=1, max_size=45),
+    history=st.lists(st.sampled_from(CELLS), min_size=1, max_size=45),
     first_d=st.integers(1, 9),
     lags=st.sets(st.integers(2, 20), min_size=1, max_size=3).map(tuple),
     windows=st.sets(st.integers(2, 13), min_size=1, max_size=3).map(tuple),
@@ -89,13 +91,13 @@ def test_any_look_backs_equal_a_direct_computation(spark, history, first_d, lags
         values = [sales.get(day - lag) for lag in lags]
         for length in windows:
             seen = [sales.get(day - shift - back) for back in range(length)]
-            values += [None] * 2 if None in seen else [statistics.mean(seen), statistics.stdev(seen)]
+            values += [None] * 2 if None in seen else [mean(seen), stdev(seen)]
         wanted.append((day, *values))
 
     series = packed(spark, history, first_d=first_d)
     found = rows(sales_features(series, released_days(config), config), "d", *config.sales_features)
     assert found == [pytest.approx(row) for row in wanted]
-    complete = [row[:1] for row in wanted if row[0] not in sales or None not in (sales[row[0]], *row)]
+    complete = [(d,) for d, *values in wanted if d not in sales or None not in (sales[d], *values)]
     assert rows(drop_warmup(series, config), "d") == complete
 
 
