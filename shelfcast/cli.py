@@ -21,7 +21,7 @@ from shelfcast.operators.requests import answer_steps, distinct_requests, foreca
 from shelfcast.operators.series import pack_wide, spread_series
 from shelfcast.operators.splits import select_series
 from shelfcast.plans.forecasting import ForecastRun
-from shelfcast.plans.grids import StoreGrids
+from shelfcast.plans.grids import STORES_PER_COMMIT, StoreGrids
 from shelfcast.plans.prices import PriceTable
 from shelfcast.plans.sales import SalesHistory
 from shelfcast.plans.training import StoreModels, train_stores
@@ -35,28 +35,26 @@ from shelfcast.streaming.requests import ForecastAnswers, RequestCounts
 from shelfcast.streaming.sales import DailySales, ForecastError, HierarchyRevenue
 
 SHOWN_ROWS = 50
-_REPORTED = ["store_id", "n_train", "rounds", "valid_rmse", "mean_rmse", "model_path"]
 
 
 def export_grids(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the features, and write a history and a horizon dataset per store."""
     grids = StoreGrids(spark, args.grids, args.config)
-    grids.export(_grid(spark, args))
+    grids.export(_grid(spark, args), stores_per_commit=args.stores_per_commit)
     return grids.summary()
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and save one model per store from exported grids."""
-    grids, models = StoreGrids(spark, args.grids, args.config), StoreModels(spark, args.models)
-    return train_stores(grids, models, _settings(args)).select(*_REPORTED)
+    return _train(StoreGrids(spark, args.grids, args.config), args)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export new grids that include the till postings, and replace each store's model."""
     grid = extended_grid(RetailTables(spark, args.data), args.config)
-    grids, models = StoreGrids(spark, args.grids, grid.config), StoreModels(spark, args.models)
-    grids.export(grid)
-    return train_stores(grids, models, _settings(args)).select(*_REPORTED)
+    grids = StoreGrids(spark, args.grids, grid.config)
+    grids.export(grid, stores_per_commit=args.stores_per_commit)
+    return _train(grids, args)
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,10 +144,16 @@ def _grid(spark: SparkSession, args: Namespace) -> FeatureGrid:
     return FeatureGrid(spread_series(pack_wide(sales)), calendar, prices, weather, args.config)
 
 
+def _train(grids: StoreGrids, args: Namespace) -> DataFrame:
+    models = StoreModels(grids.spark, args.models)
+    manifest = train_stores(grids, models, _settings(args), args.stores_per_commit)
+    return manifest.select("store_id", "n_train", "rounds", "valid_rmse", "mean_rmse", "model_path")
+
+
 def _run(spark: SparkSession, args: Namespace) -> ForecastRun:
     if args.run is None:
         raise SystemExit("this job needs --run")
-    return ForecastRun(spark, args.run, args.config)
+    return ForecastRun(spark, args.run, args.config, args.stores_per_commit)
 
 
 def _settings(args: Namespace) -> BoostingSettings:
@@ -170,6 +174,7 @@ _OPTIONS = {
     "--settings": {"type": json.loads, "default": {}, "help": "JSON of BoostingSettings fields"},
     "--trials": {"type": int, "default": FULL_SEARCH.trials, "help": "trials per store"},
     "--stores": {"nargs": "+", "help": "only these stores"},
+    "--stores-per-commit": {"type": int, "help": "with fewer, a stop loses less work"},
     "--every": {"help": "keep running, a batch per interval such as '1 minute'"},
     "store": {},
     "item": {},
@@ -195,7 +200,7 @@ def build_parser() -> ArgumentParser:
     def add(action: Callable, *options: str, reads_inputs: bool = False) -> None:
         name, summary = action.__name__.replace("_", "-"), action.__doc__
         command = commands.add_parser(name, help=summary, description=summary)
-        command.set_defaults(action=action)
+        command.set_defaults(action=action, stores_per_commit=STORES_PER_COMMIT)
         if reads_inputs:
             inputs = command.add_mutually_exclusive_group(required=True)
             inputs.add_argument("--data", help=_OPTIONS["--data"]["help"])
@@ -207,11 +212,12 @@ def build_parser() -> ArgumentParser:
         )
         command.add_argument("--out", help="write the result to this new folder as Parquet")
 
-    add(forecast, "--run", "--short", "--settings", reads_inputs=True)
-    add(export_grids, "--grids", reads_inputs=True)
-    add(train, "--grids", "--models", "--short", "--settings")
-    add(retrain, "--data", "--grids", "--models", "--short", "--settings")
-    add(tune, "--run", "--short", "--trials", "--stores", reads_inputs=True)
+    fitting = ["--short", "--stores-per-commit"]
+    add(forecast, "--run", "--settings", *fitting, reads_inputs=True)
+    add(export_grids, "--grids", "--stores-per-commit", reads_inputs=True)
+    add(train, "--grids", "--models", "--settings", *fitting)
+    add(retrain, "--data", "--grids", "--models", "--settings", *fitting)
+    add(tune, "--run", "--trials", "--stores", *fitting, reads_inputs=True)
     add(lookup, "store", "item", "--run")
     add(answer, "--data", "--run")
     add(merge_postings, "--data", "--table")

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.models import passes
@@ -37,10 +37,7 @@ class Fit(NamedTuple):
 
 
 def fit_boosted(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: BoostingSettings,
-    group: Column | str = "store_id",
+    rows: DataFrame, features: Sequence[str], settings: BoostingSettings, group: str = "store_id"
 ) -> DataFrame:
     """Fit one model of ``sales`` per group, all with the same settings; return their trees."""
     with TrainingMatrix(rows, features, settings.bins, group) as matrix:

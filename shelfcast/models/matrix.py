@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
@@ -26,19 +26,20 @@ MISSING_BIN = 0
 # however many rows there are. Whole numbers keep more digits, so that days and years stay apart.
 _11_DIGITS = np.uint32(0xFFFFE000)
 _7_DIGITS = np.uint32(0xFFFE0000)
-# Blocks are large, so a Parquet writer has to check its buffers after each one.
+# Blocks are megabytes each, and Spark decodes a whole Parquet row group of them at once.
 _BLOCK_FILE_OPTIONS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
-    "parquet.block.size": str(16 * 2**20),
+    "parquet.block.row.count.limit": "2",
 }
 
 
 class TrainingMatrix:
     """Binned training rows, to be used in a ``with`` block that releases them again.
 
-    Each ``group``, as a rule a store, has its own bins. A row's ``is_valid`` column, if there is
-    one, marks it for the validation error.
+    Each value of the column ``group``, as a rule a store, has its own bins. They are sent along
+    with the binning job, so pass groups by the dozen rather than by the thousand. The column
+    ``is_valid``, if there is one, marks rows for the validation error.
 
     Attributes:
         blocks: The cached blocks, whose cells are bin numbers.
@@ -48,13 +49,13 @@ class TrainingMatrix:
     """
 
     def __init__(
-        self, rows: DataFrame, features: Sequence[str], bins: int, group: Column | str = "store_id"
+        self, rows: DataFrame, features: Sequence[str], bins: int, group: str = "store_id"
     ) -> None:
         self.features = list(features)
         self.bins = bins
         self.folder = scratch_folder(rows.sparkSession, "matrix")
         labelled = rows.select(
-            (F.col(group) if isinstance(group, str) else group).alias("group"),
+            F.col(group).alias("group"),
             F.col("sales").cast("double"),
             F.xxhash64(*DAY_KEY).alias("hash"),
             "is_valid" if "is_valid" in rows.columns else F.lit(False).alias("is_valid"),

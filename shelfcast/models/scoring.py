@@ -1,16 +1,17 @@
 """Applying boosted models, and reading from their trees what they rely on."""
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from shelfcast.columns import DAY_KEY
+from shelfcast.functions.keys import int_array
 from shelfcast.functions.statistics import total
 from shelfcast.models.blocks import ROWS_IN_MEMORY, assemble_features, feature_matrix
 from shelfcast.models.trees import tree_from_arrow, tree_scores
@@ -21,45 +22,44 @@ def predict(
     trees: DataFrame,
     features: Sequence[str],
     keep: Sequence[str],
-    group: Column | str = "store_id",
+    group: str = "store_id",
+    trial_ids: Iterable[int] = (0,),
 ) -> DataFrame:
-    """The ``keep`` columns of each row, with ``trial_id`` and ``forecast`` per model of its group.
+    """The ``keep`` columns of each row, with a ``forecast`` for each ``trial_id`` of its group.
 
-    A row whose group has no model gets a null forecast. Full-size models are too large to
-    broadcast, so each group's rows are cut into shards of bounded size and the group's trees are
-    shuffled to every shard. ``rows`` is counted for that, so it should be cheap to read twice.
+    The forecast is null where there is no such model. Full-size models are too large to
+    broadcast, so each group's rows are cut into shards of bounded size, and a task holds one shard
+    and one model at a time. ``rows`` is counted for that, so it should be cheap to read twice.
     """
-    group = (F.col(group) if isinstance(group, str) else group).alias("group")
     largest = rows.groupBy(group).count().agg(F.max("count")).first()[0] or 1
     n_shards = math.ceil(largest / ROWS_IN_MEMORY)
-    sharded = rows.select(*keep, group, assemble_features(features)).withColumn(
-        "shard", F.pmod(F.hash(*keep, "features"), F.lit(n_shards))
+    sharded = rows.select(
+        *keep,
+        F.col(group).alias("group"),
+        F.explode(int_array(trial_ids)).alias("trial_id"),
+        F.pmod(F.xxhash64(*DAY_KEY), F.lit(n_shards)).cast("int").alias("shard"),
+        assemble_features(features),
     )
     every_shard = F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))).alias("shard")
     copies = trees.select("group", "trial_id", "round_no", "nodes", every_shard)
-    schema = StructType(rows.select(*keep).schema.fields).add("trial_id", "integer")
+    kept = sharded.select(*keep, "trial_id")
+    schema = StructType([*kept.schema, StructField("forecast", DoubleType())])
+    key = ["group", "trial_id", "shard"]
     return (
-        sharded.groupBy("group", "shard")
-        .cogroup(copies.groupBy("group", "shard"))
-        .applyInArrow(partial(_score_shard, list(keep)), schema.add("forecast", "double"))
+        sharded.groupBy(*key)
+        .cogroup(copies.groupBy(*key))
+        .applyInArrow(partial(_score_shard, kept.columns), schema)
     )
 
 
 def _score_shard(keep: list[str], rows: pa.Table, trees: pa.Table) -> pa.Table:
-    def result(trial_id: int | None, forecast: pa.Array) -> pa.Table:
-        trial_ids = pa.repeat(pa.scalar(trial_id, pa.int32()), rows.num_rows)
-        kept = rows.select(keep)
-        return kept.append_column("trial_id", trial_ids).append_column("forecast", forecast)
-
-    if not rows.num_rows or not trees.num_rows:
-        return result(None, pa.nulls(rows.num_rows, pa.float64()))
-    matrix = feature_matrix(rows["features"].combine_chunks())
-    scores = defaultdict(float)
-    # Adding the trees in a fixed order gives the same forecast to the last digit every time.
-    trees = trees.sort_by("round_no")
-    for trial_id, nodes in zip(trees["trial_id"].to_pylist(), trees["nodes"], strict=True):
-        scores[trial_id] += tree_scores(tree_from_arrow(nodes), matrix)
-    return pa.concat_tables(result(trial, pa.array(np.exp(log))) for trial, log in scores.items())
+    forecast = pa.nulls(rows.num_rows, pa.float64())
+    if rows.num_rows and trees.num_rows:
+        matrix = feature_matrix(rows["features"].combine_chunks())
+        # Adding the trees in a fixed order gives the same forecast to the last digit every time.
+        in_order = map(tree_from_arrow, trees.sort_by("round_no")["nodes"])
+        forecast = pa.array(np.exp(sum(tree_scores(tree, matrix) for tree in in_order)))
+    return rows.select(keep).append_column("forecast", forecast)
 
 
 def feature_importance(trees: DataFrame, features: Sequence[str]) -> DataFrame:

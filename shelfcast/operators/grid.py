@@ -87,10 +87,10 @@ class FeatureGrid:
         series = series.repartitionByRange(tasks, *SERIES_KEY).sortWithinPartitions(*SERIES_KEY)
         return self._expand(series, F.col("d").between(first_day, last_day or config.end_day))
 
-    def training_rows(self) -> DataFrame:
+    def training_rows(self, stores: list[str] | None = None) -> DataFrame:
         """The rows that models learn from, with ``is_valid`` on the last days."""
-        config = self.config
-        return training_window(self.rows(config.train_start, config.last_day), config)
+        rows = self.rows(self.config.train_start, self.config.last_day, stores=stores)
+        return training_window(rows, self.config)
 
     def horizon_rows(self) -> DataFrame:
         """The rows that models forecast."""

@@ -57,7 +57,8 @@ def sales_correlation(grid: DataFrame, by: Sequence[str], features: Sequence[str
     value, sales = F.col("value"), F.col("sales")
     n_pairs = F.regr_count(sales, value)
     value_squares, sales_squares = F.regr_sxx(sales, value), F.regr_syy(sales, value)
-    varies = F.least(value_squares, sales_squares) >= NEGLIGIBLE_STD**2 * (n_pairs - 1)
+    above_noise = F.least(value_squares, sales_squares) >= NEGLIGIBLE_STD**2 * (n_pairs - 1)
+    varies = above_noise & (F.min(value) < F.max(value))
     pearson = F.try_divide(F.regr_sxy(sales, value), F.sqrt(value_squares * sales_squares))
     return _per_feature(grid, by, features, n_pairs=n_pairs, correlation=F.when(varies, pearson))
 

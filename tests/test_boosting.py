@@ -130,7 +130,7 @@ def test_other_trials_and_saved_scores_do_not_change_a_model(table, small_foreca
         trees = boost(matrix, [Fit("up", shorter, 1), Fit("down", SMALL), Fit("up", SMALL)])
     assert not matrix.folder.is_folder()
     assert rows(trees.where("trial_id = 1"), "round_no") == [(0,), (1,), (2,)]
-    scored = forecasts(table, trees).query("trial_id == 0")
+    scored = forecasts(table, trees)
     np.testing.assert_allclose(scored["forecast"], small_forecasts, rtol=1e-9)
 
 
