@@ -25,7 +25,7 @@ from shelfcast.sources.scratch import scratch_folder
 
 # With the number of leaves, these two bound the trees that are held and sent along with a job.
 MODELS_PER_PASS = 32
-ROUNDS_PER_SAVE = 10
+LEVELS_PER_SAVE = 36
 
 
 class Fit(NamedTuple):
@@ -63,8 +63,9 @@ def _boost_together(matrix: TrainingMatrix, fits: Sequence[Fit], output: Locatio
         in_group[fit.group] += 1
 
     last_round = max(fit.settings.rounds for fit in fits)
+    rounds_per_save = math.ceil(LEVELS_PER_SAVE / max(fit.settings.max_depth for fit in fits))
     blocks, saved_in = matrix.blocks, None
-    for rounds in batched(range(1, last_round + 1), ROUNDS_PER_SAVE):
+    for rounds in batched(range(1, last_round + 1), rounds_per_save):
         for round_no in rounds:
             _grow_trees(blocks, matrix.bins, models, round_no)
         progress = [model.progress for model in models]
@@ -176,11 +177,13 @@ class _GrowingTree:
         chosen = best_first[:count]
         values = settings.learning_rate * _log_factor(observed[:count], expected[:count])
         children = new_leaves(len(tree), self.depth, values.ravel())
-        parents = chosen["node"]
-        for name in ("feature", "missing_right", "gain"):
-            tree[name][parents] = chosen[name]
+        parents, left = chosen["node"], children["left"][::2]
+        tree["feature"][parents] = chosen["feature"]
         tree["threshold"][parents] = chosen["bin"]
-        tree["left"][parents] = children["left"][::2]
+        tree["gain"][parents] = chosen["gain"]
+        tree["left"][parents] = left
+        learned_side = left + chosen["missing_right"]
+        tree["if_missing"][parents] = np.where(chosen["has_missing"], learned_side, parents)
 
         divisible = rows[:count].ravel() >= 2 * settings.min_leaf_rows
         self.request = self.request._replace(

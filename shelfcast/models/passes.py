@@ -28,7 +28,8 @@ SUMS = ("rows", "observed", "expected")
 _HISTOGRAM_KEY = ["model", "node", "feature"]
 _HISTOGRAM_SCHEMA = "model bigint, node bigint, feature bigint, sums binary"
 _SPLIT_SCHEMA = (
-    "model bigint, node bigint, feature bigint, bin bigint, missing_right boolean, gain float, "
+    "model bigint, node bigint, feature bigint, bin bigint, "
+    "has_missing boolean, missing_right boolean, gain float, "
     + ", ".join(f"{side}_{name} double" for side in ("left", "right") for name in SUMS)
 )
 _ERROR_SCHEMA = "model bigint, tree bigint, deviance double, n_valid bigint, squared_error double"
@@ -135,25 +136,24 @@ def _sum_rows(
 
 def _histograms(block: Block, width: int, model: int, request: SplitRequest) -> pa.RecordBatch:
     leaves, features, progress = request.open_leaves, request.features, request.progress
-    observed, expected = _tweedie_terms(block, progress.scores(block), progress.power)
-    # As one complex number, the two terms are added up in about the time of one.
-    terms = observed + 1j * expected
-
-    # Rows in a closed leaf or outside the draw are summed into one spare histogram at the end.
-    spare = len(leaves) * width
-    offsets = np.full(len(request.tree), spare)
-    offsets[leaves] = np.arange(len(leaves)) * width
+    slots = np.full(len(request.tree), -1)
+    slots[leaves] = np.arange(len(leaves))
+    row_slots = slots.take(find_leaves(request.tree, block.matrix))
     drawn = block.rows["hash"] * request.row_draw / 2.0**64 <= request.row_share
-    row_offsets = np.where(drawn, offsets.take(find_leaves(request.tree, block.matrix)), spare)
+    rows = np.flatnonzero(drawn & (row_slots >= 0))
 
+    observed, expected = _tweedie_terms(block, progress.scores(block), progress.power)
+    # As one complex number, the two terms are added up in about the time of one.
+    terms = observed.take(rows) + 1j * expected.take(rows)
+    offsets = row_slots.take(rows) * width
     sums = np.empty((len(leaves), len(features), len(SUMS), width))
     for position, feature in enumerate(features):
-        cells = row_offsets + block.matrix[feature]
-        totals = np.zeros(spare + width, complex)
+        cells = offsets + block.matrix[feature].take(rows)
+        totals = np.zeros(len(leaves) * width, complex)
         np.add.at(totals, cells, terms)
-        counts = np.bincount(cells, minlength=spare)
+        counts = np.bincount(cells, minlength=len(totals))
         for kind, values in enumerate((counts, totals.real, totals.imag)):
-            sums[:, position, kind] = values[:spare].reshape(-1, width)
+            sums[:, position, kind] = values.reshape(-1, width)
 
     n_histograms = len(leaves) * len(features)
     packed = pa.Array.from_buffers(
@@ -210,11 +210,10 @@ def _best_cuts(sums: np.ndarray, min_rows: np.ndarray, power: np.ndarray) -> dic
     each, best = np.arange(len(sums)), gains.argmax(axis=1)
     left, right = left[each, :, best], right[each, :, best]
     second_try, last_left_bin = np.divmod(best, below.shape[2])
-    # Where no value was missing, one that turns up later follows the majority.
-    missing_right = np.where(missing[:, 0, 0] > 0, second_try == 1, right[:, 0] > left[:, 0])
     return {
         "bin": last_left_bin + 1,
-        "missing_right": missing_right,
+        "has_missing": missing[:, 0, 0] > 0,
+        "missing_right": second_try == 1,
         "gain": gains[each, best],
         **{f"left_{name}": left[:, kind] for kind, name in enumerate(SUMS)},
         **{f"right_{name}": right[:, kind] for kind, name in enumerate(SUMS)},

@@ -1,7 +1,7 @@
 """Regression trees, as rows of a table and as arrays inside a task.
 
 A model is a set of rows of ``TREE_SCHEMA``. Its forecast for a row is the exponential of the sum,
-over its trees, of the ``value`` of the leaf that the row falls into. Round 0 is a single leaf
+over its trees, of the ``value`` of the node where the row ends. Round 0 is a single leaf
 that holds the starting forecast.
 """
 
@@ -10,14 +10,16 @@ import pyarrow as pa
 
 from shelfcast.models.matrix import MISSING_BIN
 
-# A row goes on to node ``left``, or to the one after it if its feature reaches the threshold.
-# A leaf points at itself and has no threshold. ``gain`` is the deviance that a split removed.
+# A row goes on to node ``left``, to the one after it if its feature reaches the threshold, or to
+# ``if_missing``. A node that saw no missing value in training keeps such a row, say a new item,
+# since its own value is the best guess for it. A leaf points at itself and has no threshold.
+# ``gain`` is the deviance that a split removed.
 NODE = np.dtype(
     [
         ("feature", "i4"),
         ("threshold", "f4"),
-        ("missing_right", "?"),
         ("left", "i4"),
+        ("if_missing", "i4"),
         ("depth", "i4"),
         ("value", "f8"),
         ("gain", "f8"),
@@ -41,14 +43,14 @@ def new_leaves(first: int, depth: int, values: np.ndarray | list[float]) -> np.n
     """Leaves that are numbered from ``first``."""
     leaves = np.zeros(len(values), NODE)
     leaves["threshold"] = np.nan
-    leaves["left"] = first + np.arange(len(values))
+    leaves["left"] = leaves["if_missing"] = first + np.arange(len(values))
     leaves["depth"] = depth
     leaves["value"] = values
     return leaves
 
 
 def find_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The leaf of each row; thresholds and cells are either both bin numbers or both values."""
+    """The node where each row ends; thresholds and cells are both bin numbers or both values."""
     n_rows = matrix.shape[1]
     cells, rows = matrix.ravel(), np.arange(n_rows)
     offsets, left = tree["feature"].astype(np.intp) * n_rows, tree["left"].astype(np.intp)
@@ -56,9 +58,8 @@ def find_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     for _ in range(tree["depth"].max()):
         cell = cells.take(offsets.take(node) + rows)
         missing = cell == MISSING_BIN if matrix.dtype == np.uint8 else np.isnan(cell)
-        right = cell >= tree["threshold"].take(node)
-        right |= missing & tree["missing_right"].take(node)
-        node = left.take(node) + right
+        child = left.take(node) + (cell >= tree["threshold"].take(node))
+        node = np.where(missing, tree["if_missing"].take(node), child) if missing.any() else child
     return node
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import (
     CALENDAR_FEATURES,
-    DAY_KEY,
     IDENTITY,
     PRODUCT_CODES,
     PRODUCT_LABELS,
@@ -18,17 +17,17 @@ from shelfcast.columns import (
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.hints import unfused
 from shelfcast.functions.statistics import total
-from shelfcast.operators import encodings
 from shelfcast.operators.calendar import calendar_features
+from shelfcast.operators.encodings import join_labels, label_encodings, with_sorted_codes
 from shelfcast.operators.prices import join_packed_prices, unpack_prices
 from shelfcast.operators.release import from_release, join_release, rebase_release
 from shelfcast.operators.sales_features import (
     lag_columns,
+    look_back,
     modelled_days,
     rolling_columns,
-    with_window_sums,
 )
-from shelfcast.operators.series import daily_sales, distinct_stores, from_day, series_tasks
+from shelfcast.operators.series import distinct_stores, from_day, series_tasks
 from shelfcast.operators.splits import training_window
 from shelfcast.operators.weather import join_weather, join_weather_days
 from shelfcast.sources.scratch import materialize
@@ -110,23 +109,14 @@ class FeatureGrid:
         dates = calendar_features(self._calendar).select(
             "d", F.struct(*CALENDAR_FEATURES).alias("date_features")
         )
-        series = with_window_sums(series.withColumns(of_series), config.windows)
-        days = daily_sales(series, modelled_days(config)).where(wanted)
-        days = unpack_prices(days, self._calendar).select(
-            *DAY_KEY,
-            "state_id",
-            "sales",
-            *of_series,
-            "price_features",
-            *lag_columns(config),
-            *rolling_columns(config),
-        )
-        days = join_weather(days.join(F.broadcast(dates), "d"), self._weather)
-        flat = days.select(
+        days = look_back(series.withColumns(of_series), modelled_days(config), config).where(wanted)
+        days = unpack_prices(days, self._calendar).join(F.broadcast(dates), "d")
+        flat = join_weather(days, self._weather).select(
             *(f"{name}.*" for name in (*of_series, "price_features", "date_features")),
             "d",
             "sales",
-            *config.sales_features,
+            *lag_columns(config),
+            *rolling_columns(config),
             *(unfused(name).alias(name) for name in WEATHER_FEATURES),
         )
         return flat.select(*IDENTITY, "sales", *config.features)
@@ -139,9 +129,9 @@ class FeatureGrid:
     def _with_labels(self, cutoff: int | None) -> DataFrame:
         if cutoff not in self._labelled:
             released = from_release(self._all_series)
-            labels = encodings.label_encodings(released, self.config, cutoff)
-            coded = materialize(encodings.with_sorted_codes(labels))
-            self._labelled[cutoff] = encodings.join_labels(rebase_release(released), coded)
+            labels = label_encodings(released, self.config, cutoff)
+            coded = materialize(with_sorted_codes(labels))
+            self._labelled[cutoff] = join_labels(rebase_release(released), coded)
         return self._labelled[cutoff]
 
 

@@ -14,10 +14,35 @@ from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.keys import day_range, int_array
 from shelfcast.functions.statistics import std_from_sums
 from shelfcast.operators.release import released_days
-from shelfcast.operators.series import daily_sales, explode_days, last_packed_day
+from shelfcast.operators.series import daily_sales, last_packed_day
 
+_WINDOW_TOTALS = ("sums", "squares")
 
-def with_window_sums(sales: DataFrame, lengths: Iterable[int]) -> DataFrame:
+
+def look_back(sales: DataFrame, days: Column, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per series and day ``d`` in ``days``, with ``sales`` and what it sees of the past.
+
+    That is the array ``lagged``, from the longest lag to the shortest, and the totals ``sums_n``
+    and ``squares_n`` of each rolling window. ``lag_columns`` and ``rolling_columns`` turn them into
+    features. What is not used is never computed.
+    """
+    longest, n_lagged = max(config.lags), max(config.lags) - min(config.lags) + 1
+    padded = F.concat(F.array_repeat(F.lit(None), longest), "history")
+    rows = daily_sales(_with_window_sums(sales, config.windows).withColumn("padded", padded), days)
+    return rows.selectExpr(
+        *sales.drop("history").columns,
+        "d",
+        "sales",
+        f"slice(padded, d - first_d + 1, {n_lagged}) AS lagged",
+        *(
+            f"get({kind}_{length}, d - first_d - {config.shift + length - 1}) AS {kind}_{length}"
+            for length in config.windows
+            for kind in _WINDOW_TOTALS
+        ),
+    )
+
+
+def _with_window_sums(sales: DataFrame, lengths: Iterable[int]) -> DataFrame:
     """Add, for each window length n, the arrays ``sums_n`` and ``squares_n``.
 
     Position i holds the total of the n days that start at position i of ``history``, and is null
@@ -34,7 +59,7 @@ def with_window_sums(sales: DataFrame, lengths: Iterable[int]) -> DataFrame:
             *(
                 f"zip_with({kind}_{head}, slice({kind}_{length - head}, {head + 1}, size(history)),"
                 f" (head, tail) -> head + tail) AS {kind}_{length}"
-                for kind in ("sums", "squares")
+                for kind in _WINDOW_TOTALS
             ),
         )
     return sales
@@ -50,31 +75,25 @@ def _halvings(lengths: Iterable[int]) -> dict[int, int]:
     return dict(sorted(heads.items()))
 
 
-def _days_back(array: str, days: int) -> Column:
-    return F.expr(f"get({array}, d - first_d - {days})")
-
-
 def lag_columns(config: ForecastConfig = DEFAULT_CONFIG) -> list[Column]:
-    """The lag features of day ``d`` of a packed series."""
-    return [_days_back("history", days).alias(f"lag_{days}") for days in config.lags]
+    """The lag features of a row of ``look_back``."""
+    return [F.expr(f"get(lagged, {max(config.lags) - days}) AS lag_{days}") for days in config.lags]
 
 
-def rolling_mean(days: int, shift: int) -> Column:
-    """The mean of the ``days`` days that end ``shift`` days before ``d``; needs the window sums."""
-    return _days_back(f"sums_{days}", shift + days - 1) / days
+def rolling_mean(days: int) -> Column:
+    """The mean of the rolling window of that many ``days``, for a row of ``look_back``."""
+    return F.col(f"sums_{days}") / days
 
 
-def rolling_std(days: int, shift: int) -> Column:
-    """The sample standard deviation of the same days."""
-    start = shift + days - 1
-    sums, squares = _days_back(f"sums_{days}", start), _days_back(f"squares_{days}", start)
-    return std_from_sums(F.lit(days), sums, squares)
+def rolling_std(days: int) -> Column:
+    """The sample standard deviation of the same window."""
+    return std_from_sums(F.lit(days), F.col(f"sums_{days}"), F.col(f"squares_{days}"))
 
 
 def rolling_columns(config: ForecastConfig = DEFAULT_CONFIG) -> list[Column]:
-    """The rolling features of day ``d`` of a packed series that has its window sums."""
+    """The rolling features of a row of ``look_back``."""
     return [
-        statistic(days, config.shift).alias(f"rolling_{name}_{days}")
+        statistic(days).alias(f"rolling_{name}_{days}")
         for days in config.windows
         for name, statistic in (("mean", rolling_mean), ("std", rolling_std))
     ]
@@ -107,13 +126,13 @@ def modelled_days(config: ForecastConfig = DEFAULT_CONFIG) -> Column:
 
 def sales_lags(released: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """``sales`` and its lags for every series and released day."""
-    rows = daily_sales(released, released_days(config))
+    rows = look_back(released, released_days(config), config)
     return rows.select(*DAY_KEY, "sales", *lag_columns(config))
 
 
 def rolling_stats(released: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The rolling means and deviations for every series and released day."""
-    rows = explode_days(with_window_sums(released, config.windows), released_days(config))
+    rows = look_back(released, released_days(config), config)
     return rows.select(*DAY_KEY, *rolling_columns(config))
 
 
@@ -121,7 +140,7 @@ def sales_features(
     released: DataFrame, days: Column, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """The lag and rolling features for every series and day in its array ``days``."""
-    rows = explode_days(with_window_sums(released, config.windows), days)
+    rows = look_back(released, days, config)
     return rows.select(*DAY_KEY, *lag_columns(config), *rolling_columns(config))
 
 

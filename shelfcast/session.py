@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "24",
     # Otherwise every batch of a stream leaves its checkpoints behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has several hundred generated classes; with the default, 100, each batch recompiles.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

@@ -124,7 +124,7 @@ def test_partitions_batches_and_shards_do_not_change_a_forecast(
 
 
 def test_other_trials_and_saved_scores_do_not_change_a_model(table, small_forecasts, monkeypatch):
-    monkeypatch.setattr(boosting, "ROUNDS_PER_SAVE", 1)
+    monkeypatch.setattr(boosting, "LEVELS_PER_SAVE", 1)
     shorter = replace(SMALL, rounds=2, seed=1)
     with TrainingMatrix(table, FEATURES, SMALL.bins) as matrix:
         trees = boost(matrix, [Fit("up", shorter, 1), Fit("down", SMALL), Fit("up", SMALL)])
@@ -151,6 +151,14 @@ def test_tiny_and_idle_stores_get_positive_forecasts_and_unknown_ones_none(table
     assert (scored.loc[scored["store_id"] == "up", "forecast"] < 0.5).all()
 
 
+def test_a_value_that_was_never_missing_in_training_gets_the_mean_not_the_majority(table):
+    one_full_step = replace(SMALL, rounds=1, learning_rate=1, feature_share=1, row_share=1)
+    trees = fit_boosted(table, FEATURES, one_full_step)
+    scored = forecasts(table.withColumn("level", F.lit(None).cast("double")), trees)
+    store_mean = scored.groupby("store_id")["sales"].transform("mean")
+    np.testing.assert_allclose(scored["forecast"], store_mean, rtol=0.01)
+
+
 def test_no_rows_give_no_trees(table):
     assert fit_boosted(table.where("d < 0"), FEATURES, SMALL).isEmpty()
 
