@@ -23,10 +23,12 @@ from shelfcast.operators.splits import select_series
 from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.plans.grids import STORES_PER_COMMIT, StoreGrids
 from shelfcast.plans.prices import PriceTable
-from shelfcast.plans.sales import SalesHistory
+from shelfcast.plans.publishing import LatestForecasts
+from shelfcast.plans.sales import SalesHistory, quarantine
 from shelfcast.plans.training import StoreModels, train_stores
 from shelfcast.plans.tuning import SEARCHED_SETTINGS, best_settings
 from shelfcast.queries.common import extended_grid, feature_grid
+from shelfcast.queries.inputs import narrow_numeric_types
 from shelfcast.session import build_session
 from shelfcast.sources.csv_files import read_sources
 from shelfcast.sources.tables import POSTINGS, PRICE_CHANGES, REQUESTS, RetailTables
@@ -88,6 +90,18 @@ def answer(spark: SparkSession, args: Namespace) -> DataFrame:
     return answer_steps(_run(spark, args).answer(requests))
 
 
+def narrow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the four inputs again, each number in the smallest type that holds its column."""
+    return narrow_numeric_types(spark, args.data, args.to)
+
+
+def quarantine_postings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the usable and the unusable till postings apart, and show the unusable ones."""
+    tables = RetailTables(spark, args.data)
+    _, quarantined = quarantine(tables.postings, tables.series, args.table, args.config)
+    return quarantined
+
+
 def merge_postings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge the till postings into a stored sales history, creating it if need be."""
     tables, history = RetailTables(spark, args.data), SalesHistory(spark, args.table, args.config)
@@ -104,6 +118,13 @@ def change_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     return prices.read()
 
 
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert forecast runs into a stored table of the freshest forecasts."""
+    latest = LatestForecasts(spark, args.table)
+    latest.publish(RetailTables(spark, args.data).past_forecasts)
+    return latest.table.read()
+
+
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a stored table current from arriving files."""
     tables, path, config = RetailTables(spark, args.data), args.table, args.config
@@ -170,6 +191,7 @@ _OPTIONS = {
     "--models": {"required": True, "help": "folder of the store models"},
     "--run": {"help": "folder of one origin's grids, trials, models and forecasts"},
     "--table": {"required": True, "help": "folder of the table that is kept current"},
+    "--to": {"required": True, "help": "new folder for the tables"},
     "--short": {"action": "store_true", "help": "a few boosting rounds instead of a full run"},
     "--settings": {"type": json.loads, "default": {}, "help": "JSON of BoostingSettings fields"},
     "--trials": {"type": int, "default": FULL_SEARCH.trials, "help": "trials per store"},
@@ -220,8 +242,9 @@ def build_parser() -> ArgumentParser:
     add(tune, "--run", "--trials", "--stores", *fitting, reads_inputs=True)
     add(lookup, "store", "item", "--run")
     add(answer, "--data", "--run")
-    add(merge_postings, "--data", "--table")
-    add(change_prices, "--data", "--table")
+    add(narrow, "--data", "--to")
+    for upkeep in (quarantine_postings, merge_postings, change_prices, publish):
+        add(upkeep, "--data", "--table")
     add(stream, "job", "--data", "--table", "--run", "--every")
     add(query, "name", "--data")
     return parser

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
-from shelfcast.models import boosting, scoring
+from shelfcast.models import boosting, passes, scoring
 from shelfcast.models.boosting import Fit, boost, fit_boosted
 from shelfcast.models.linear import fit_linear, predict_linear
 from shelfcast.models.matrix import TrainingMatrix
@@ -134,6 +134,22 @@ def test_other_trials_and_saved_scores_do_not_change_a_model(table, small_foreca
     np.testing.assert_allclose(scored["forecast"], small_forecasts, rtol=1e-9)
 
 
+def test_losing_the_cached_rows_midway_does_not_change_a_model(
+    spark, table, small_forecasts, monkeypatch
+):
+    search = passes.best_splits
+
+    def search_then_lose_the_cache(*args):
+        splits = search(*args)
+        spark.catalog.clearCache()
+        return splits
+
+    monkeypatch.setattr(passes, "best_splits", search_then_lose_the_cache)
+    monkeypatch.setattr(boosting, "LEVELS_PER_SAVE", 4)
+    scored = forecasts(table, fit_boosted(table, FEATURES, SMALL))
+    np.testing.assert_allclose(scored["forecast"], small_forecasts, rtol=1e-9)
+
+
 def test_a_feature_with_many_values_gets_equally_filled_bins(table):
     cubed = table.withColumn("cube", F.pow(F.col("d") - 100, 3))
     with TrainingMatrix(cubed, ["cube"], 10) as matrix:

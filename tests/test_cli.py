@@ -2,6 +2,7 @@
 
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.cli import main
@@ -71,6 +72,7 @@ def test_answer(run, data_dir, expected, output):
 @pytest.mark.parametrize(
     ("command", "definition"),
     [
+        (["publish"], "publish_latest_forecasts"),
         (["merge-postings"], "merge_postings_into_history"),
         (["change-prices"], "upsert_weekly_prices"),
         (["stream", "daily-sales"], "stream_daily_sales"),
@@ -81,6 +83,20 @@ def test_tables_are_kept_current(data_dir, expected, output, tmp_path, command,
     assert_same(table, expected(definition))
 
 
+def test_postings_are_quarantined(data_dir, expected, output, tmp_path):
+    shown = output("quarantine-postings", "--data", data_dir, "--table", str(tmp_path / "table"))
+    assert_same(shown.drop("posted_at"), expected("quarantine_postings"))
+
+
+def test_narrowed_tables_keep_every_count(data_dir, output, tmp_path):
+    report = output("narrow", "--data", data_dir, "--to", str(tmp_path))
+    before = pq.read_table(f"{data_dir}/sales_wide.parquet").sort_by("id")
+    after = pq.read_table(f"{tmp_path}/sales_wide.parquet").sort_by("id")
+    halved = report.where("source = 'sales_wide' AND narrow_type = 'smallint'")
+    assert after.schema.types.count("int16") == halved.count() > 0
+    assert after.cast(before.schema).equals(before)
+
+
 def test_queries_are_found_by_name(data_dir, expected, output):
     weeks = output("query", "features.release_weeks", "--data", data_dir)
     assert_same(weeks, expected("release_weeks"))
