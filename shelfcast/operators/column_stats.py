@@ -1,12 +1,14 @@
 """Facts about every column of a table, and the smaller types that they allow."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.schemas import quoted, small_table
+from shelfcast.sources.schemas import COLUMNS_PER_SCAN, quoted, small_table
 
 # For each numeric type, the smaller ones to try in turn, with the values that they hold.
 _SMALLINT = ("smallint", -(2**15), 2**15 - 1)
@@ -31,13 +33,18 @@ class ColumnRange(NamedTuple):
     narrow_type: str
 
 
-def _summarize(table: DataFrame, measured: Mapping[str, str]) -> DataFrame:
-    """Count, sum and bound one number per column, given as SQL, with one result row per column.
+def _cells(table: DataFrame, values: Sequence[str], first: int = 0) -> DataFrame:
+    """One row per cell, with its ``value``, given as SQL, and its column's number ``at``.
 
-    The cells are turned into rows first: thousands of columns would otherwise need thousands of
-    aggregates, which take longer to compile than to run.
+    Thousands of columns would otherwise need thousands of aggregates, which take longer to
+    compile than to run.
     """
-    cells = table.selectExpr(f"posexplode(array({', '.join(measured.values())})) AS (at, value)")
+    cells = table.selectExpr(f"posexplode(array({', '.join(values)})) AS (at, value)")
+    return cells.withColumn("at", F.col("at") + first)
+
+
+def _summarize(cells: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Count, sum and bound the cells of each column."""
     value = F.col("value").cast("double")
     summary = cells.groupBy("at").agg(
         F.count("*").alias("n_rows"),
@@ -46,23 +53,30 @@ def _summarize(table: DataFrame, measured: Mapping[str, str]) -> DataFrame:
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )
-    names = small_table(table.sparkSession, enumerate(measured), "at int, column_name string")
+    names = small_table(cells.sparkSession, enumerate(columns), "at int, column_name string")
     return names.join(summary, "at", "left").fillna(0, ["n_rows", "n_null"]).drop("at")
 
 
 def column_totals(table: DataFrame) -> DataFrame:
     """Rows, nulls and a control total per column: the sum of its numbers or of its text lengths."""
-    measured = {
-        name: quoted(name) if kind in SMALLER_TYPES else f"length({quoted(name)})"
+    measured = [
+        quoted(name) if kind in SMALLER_TYPES else f"length({quoted(name)})"
         for name, kind in table.dtypes
-    }
-    return _summarize(table, measured).select("column_name", "n_rows", "n_null", "total")
+    ]
+    summary = _summarize(_cells(table, measured), table.columns)
+    return summary.select("column_name", "n_rows", "n_null", "total")
 
 
 def numeric_ranges(table: DataFrame) -> list[ColumnRange]:
     """The range of every numeric column; one without values fits the smallest type."""
     kinds = {name: kind for name, kind in table.dtypes if kind in SMALLER_TYPES}
-    summary = _summarize(table, {name: quoted(name) for name in kinds})
+    scans = [
+        _cells(table, names, number * COLUMNS_PER_SCAN)
+        for number, names in enumerate(batched(map(quoted, kinds), COLUMNS_PER_SCAN))
+    ]
+    if not scans:
+        return []
+    summary = _summarize(reduce(DataFrame.union, scans), kinds)
     ranges = []
     for name, lowest, highest in summary.select("column_name", "min_value", "max_value").collect():
         fitting = (

@@ -6,7 +6,7 @@ from shelfcast.operators import validation
 from shelfcast.operators.column_stats import narrow_types, numeric_ranges
 from shelfcast.queries.common import work_folder
 from shelfcast.sources.schemas import small_table
-from shelfcast.sources.tables import FORECAST_INPUTS, RetailTables
+from shelfcast.sources.tables import FORECAST_INPUTS, SALES, RetailTables
 
 NARROWING_SCHEMA = (
     "source string, column_name string, min_value double, max_value double, narrow_type string"
@@ -28,6 +28,13 @@ def narrow_numeric_types(spark: SparkSession, data_dir: str, out: str | None = N
     for name in FORECAST_INPUTS:
         table = tables.as_stored(name)
         ranges = numeric_ranges(table)
-        narrow_types(table, ranges).write.parquet(f"{out}/{name}.parquet")
+        rows = _on_all_cores(table) if name == SALES else table
+        narrow_types(rows, ranges).write.parquet(f"{out}/{name}.parquet")
         report += [(name, *column) for column in ranges]
     return small_table(spark, report, NARROWING_SCHEMA)
+
+
+def _on_all_cores(table: DataFrame) -> DataFrame:
+    """Casting thousands of columns is slow, so share out a table that few tasks read."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.select().rdd.getNumPartitions() < cores else table

@@ -11,6 +11,10 @@ from shelfcast.columns import BENEFIT_FLAGS, EVENT_LABELS, IDENTITY, WEATHER_FEA
 
 Schema = Mapping[str, str]
 
+# Assembling rows from thousands of Parquet columns at once is slow, so wide tables are read in
+# ranges of columns. Each is still read once, and the ranges of one file are read in parallel.
+COLUMNS_PER_SCAN = 252
+
 SERIES: Schema = dict.fromkeys(IDENTITY, "string")
 CALENDAR: Schema = {
     "d": "string",

@@ -30,10 +30,6 @@ SCHEMAS = {
     PAST_FORECASTS: schemas.PAST_FORECASTS,
 }
 
-# Assembling rows from thousands of Parquet columns at once is slow, so the day columns are read
-# in ranges. Each column is still read once, and the ranges of one file are read in parallel.
-DAYS_PER_SCAN = 252
-
 
 class RetailTables:
     """Typed access to the tables ``<folder>/<name>.parquet``."""
@@ -66,7 +62,7 @@ class RetailTables:
             raise ValueError(f"{SALES} has no column for the days {first_day} to {last_day}")
         scans = [
             pack_wide(self._read(SALES, schemas.wide_sales(names)), names)
-            for names in batched(wanted, DAYS_PER_SCAN)
+            for names in batched(wanted, schemas.COLUMNS_PER_SCAN)
         ]
         return reduce(DataFrame.union, scans)
 
