@@ -1,5 +1,7 @@
 """Expressions that change how Spark runs a plan, but not its result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,11 @@ def unfused(value: Column | str) -> Column:
     many small methods, which suits a projection of many columns better than one long method.
     """
     return F.aggregate(F.array(), value, lambda same, _: same)
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it.
+
+    Spark shares no work between the uses of an expression inside a higher-order function.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

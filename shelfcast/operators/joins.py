@@ -2,14 +2,36 @@
 
 Spark guesses a table's size from its compressed files and ignores how ``explode`` multiplies
 rows, so left to itself it can try to broadcast millions of series-days. Every join here therefore
-either counts the side that it broadcasts or asks for a shuffle.
+either measures the side that it broadcasts or asks for a shuffle.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+MAX_BROADCAST_BYTES = 16 << 20
+
+# A key with fewer rows than this is not worth splitting, whatever its share.
+MIN_ROWS_PER_SALT = 1000
+
+
+class RepeatedKeyError(ValueError):
+    """A lookup table has several rows for one key."""
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session deals a shuffle to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-MAX_BROADCAST_ROWS = 200_000
-SALTS = 16
+
+def free_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a helper column that none of the ``frames`` uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    while stem in taken:
+        stem = f"_{stem}"
+    return stem
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -18,16 +40,110 @@ def shuffle_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "i
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: list[str], *, spread_by: str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    on: list[str],
+    *,
+    spread_by: Column | str,
+    how: str = "left",
+    check_keys_of: str | None = None,
 ) -> DataFrame:
     """Add the columns of a lookup ``table`` to ``rows``, however many of them share a key.
 
-    A table that is counted to be small is broadcast. A larger one is joined by shuffle, with the
-    rows of each key salted by their ``spread_by`` column so that a hot key is split over several
-    tasks. The count reads ``table``, so pass a plain scan or a materialized result.
+    A table that is measured to be small is broadcast. A larger one is joined by shuffle. A key
+    with more than one task's share of the rows is then split by ``spread_by``, in proportion to
+    its count, and only the table's rows for such keys are copied. Measuring reads ``table``, so
+    pass a plain scan or a materialized result.
+
+    A repeated key in ``table`` multiplies rows. Give the table's name as ``check_keys_of`` to have
+    that refused instead.
     """
-    if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+    if check_keys_of is not None:
+        require_unique_keys(table, on, check_keys_of)
+    if size_in_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return shuffle_join(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+    key, salts, salt = (free_name(stem, rows, table) for stem in ("_key", "_salts", "_salt"))
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    hot_keys = _hot_keys(rows.select(key_hash.alias("key")))
+    if not hot_keys:
+        return shuffle_join(rows, table, on, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, f"{key} long, {salts} long"))
+    n_salts = F.coalesce(salts, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        counted = side.withColumn(key, key_hash).join(hot, key, "left")
+        return counted.withColumn(salt, value).drop(key, salts)
+
+    split = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return shuffle_join(split, copies, [*on, salt], how).drop(salt)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    on: list[str],
+    *,
+    spread_by: Column | str,
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Give every row aggregates of its group, as a window would, without gathering the group.
+
+    Each total is a pair of ``F.sum``, ``F.min`` or ``F.max`` and its argument. A group is cut into
+    parts by ``spread_by``, and only one row per part meets the others. ``rows`` is read twice.
+    Rows with a null key are dropped.
+    """
+    salt = free_name("_salt", rows)
+    n_salts = 4 * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(n_salts)))
+    parts = salted.groupBy(*on, salt).agg(
+        *(combine(value).alias(name) for name, (combine, value) in totals.items())
+    )
+    group = Window.partitionBy(*on)
+    whole = parts.withColumns(
+        {name: combine(name).over(group) for name, (combine, _) in totals.items()}
+    )
+    return shuffle_join(salted, whole, [*on, salt]).drop(salt)
+
+
+def require_unique_keys(table: DataFrame, on: list[str], source: str) -> None:
+    """Raise an error that names ``source`` and its smallest repeated key, if it has one."""
+    counts = table.groupBy(F.struct(*on).alias("key")).count()
+    if repeated := counts.where(F.col("count") > 1).orderBy("key").first():
+        raise RepeatedKeyError(
+            f"{source} has {repeated['count']} rows for the key {repeated['key'].asDict()}"
+        )
+
+
+def size_in_bytes(table: DataFrame) -> int:
+    """About how much memory the rows of ``table`` take, found by reading them."""
+    return table.agg(F.sum(_value_bytes(F.struct("*"), table.schema))).first()[0] or 0
+
+
+def _hot_keys(keys: DataFrame) -> list[tuple[int, int]]:
+    """The keys with more than one task's share of the rows, and how many shares each has.
+
+    There cannot be more such keys than tasks.
+    """
+    share = max(keys.count() / shuffle_partitions(keys.sparkSession), MIN_ROWS_PER_SALT)
+    hot = keys.groupBy("key").count().where(F.col("count") > share)
+    return [tuple(row) for row in hot.select("key", F.ceil(F.col("count") / share)).collect()]
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    slot = F.lit(8).cast("long")
+    match kind:
+        case T.StringType() | T.BinaryType():
+            size = slot + F.octet_length(value)
+        case T.StructType():
+            size = sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
+        case T.ArrayType():
+            size = F.aggregate(
+                value, slot, lambda so_far, item: so_far + _value_bytes(item, kind.elementType)
+            )
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            size = _value_bytes(F.map_entries(value), T.ArrayType(entry))
+        case _:
+            return slot
+    return F.coalesce(size, slot)

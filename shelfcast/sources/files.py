@@ -54,6 +54,12 @@ class Location:
             raise FileExistsError(self.path)
         file_system.mkdirs(folder)
 
+    def rename(self, target: "Location") -> None:
+        """Move this file to ``target``, which must not exist yet."""
+        file_system, path = self._file_system(), target._hadoop_path()
+        if file_system.exists(path) or not file_system.rename(self._hadoop_path(), path):
+            raise OSError(f"{self.path} could not be renamed to {target.path}")
+
     def _hadoop_path(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 

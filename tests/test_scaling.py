@@ -64,13 +64,13 @@ def hot_join(spark):
 
 def test_a_lookup_table_is_broadcast_only_while_it_is_small(hot_join, monkeypatch):
     small = hot_join()
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 899)
-    assert "Broadcast" in final_plan(small) and "Broadcast" not in final_plan(hot_join())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 900 * 16)
+    assert "SortMergeJoin" not in final_plan(small) and "SortMergeJoin" in final_plan(hot_join())
     assert_same(hot_join(), small)
 
 
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, hot_join, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     many_tasks = {
         "spark.sql.shuffle.partitions": "64",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -80,6 +80,37 @@ def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, hot_join, mon
     assert largest < 30_000 / 10
 
 
+def test_a_few_rows_of_long_arrays_are_too_large_to_broadcast(spark):
+    table = spark.range(30).selectExpr("id", "array_repeat(struct(id, 'x'), 50000) AS values")
+    joined = joins.lookup_join(spark.range(5), table, ["id"], spread_by="id")
+    assert "Broadcast" not in final_plan(joined.select(F.size("values")))
+
+
+def test_only_the_hot_keys_of_a_large_table_are_copied(hot_join, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "shuffle_join", lambda rows, table, on, how: table)
+    copies = dict(hot_join().groupBy("key").count().collect())
+    assert copies.pop(0) > 1 and set(copies.values()) == {1} and len(copies) == 899
+
+
+def test_a_checked_lookup_refuses_a_repeated_key_by_name(spark):
+    days = spark.range(5)
+    table = spark.createDataFrame([(1, "a"), (3, "b"), (3, "b")], "id long, value string")
+    with pytest.raises(joins.RepeatedKeyError, match="weather has 2 rows.*'id': 3"):
+        joins.lookup_join(days, table, ["id"], spread_by="id", check_keys_of="weather")
+    unique = table.distinct()
+    assert joins.lookup_join(days, unique, ["id"], spread_by="id", check_keys_of="x").count() == 5
+
+
+def test_group_totals_equal_those_of_a_window(spark):
+    values = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 100) AS key", "id")
+    totals = joins.with_group_totals(
+        values, ["key"], spread_by="id", total=(F.sum, "id"), least=(F.min, "id")
+    )
+    windows = ["sum(id) OVER (PARTITION BY key) total", "min(id) OVER (PARTITION BY key) least"]
+    assert_same(totals, values.selectExpr("*", *windows))
+
+
 def test_the_grid_is_the_same_when_no_lookup_table_can_be_broadcast(tables, expected, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_same(feature_grid(tables).rows(), expected("build_feature_grid"))
