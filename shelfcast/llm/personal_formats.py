@@ -22,8 +22,8 @@ FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 OCTET_BASES, OCTET_RADICES = [0, 10, 100], [10, 90, 156]
 OCTET = "(?:0|[1-9][0-9]{0,2})"
 
-# North American area codes and exchanges start with 2 to 9.
-PHONE_BASES = [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+# In a North American number, these digits start the area code and the exchange.
+PHONE_CODE_STARTS = (0, 3)
 
 UNUSED_SSN_AREA = 666
 
@@ -124,9 +124,19 @@ def _ssn(value: Column, permute: Permute) -> Column:
 
 
 def _north_american_phone(value: Column, permute: Permute) -> Column:
+    """A code that starts with 2 to 9, as dialable ones do, still does; a mistyped one does not."""
     digits = _digits(value)
-    radices = F.lit([10 - base for base in PHONE_BASES])
-    number = _permute_from(F.lit(PHONE_BASES), F.slice(digits, -10, 10), radices, permute)
+    national = F.slice(digits, -10, 10)
+
+    def per_digit(dialable: int, mistyped: int, other: int) -> Column:
+        return F.transform(
+            national,
+            lambda digit, place: F.when(~place.isin(*PHONE_CODE_STARTS), other)
+            .when(digit >= 2, dialable)
+            .otherwise(mistyped),
+        )
+
+    number = _permute_from(per_digit(2, 0, 0), national, per_digit(8, 2, 10), permute)
     return _refill(value, "[0-9]", F.concat(F.slice(digits, 1, F.size(digits) - 10), number))
 
 
@@ -178,7 +188,10 @@ def _date_format(pattern: str, layout: str) -> Format:
         day = F.date_add(F.lit(FIRST_DAY), let(parts, lambda part: part[0] * low + part[1]))
         return F.date_format(day, layout)
 
-    return Format("date", pattern, permuted, lambda value: day_number(value).between(0, high * low - 1))
+    def is_valid(value: Column) -> Column:
+        return day_number(value).between(0, high * low - 1)
+
+    return Format("date", pattern, permuted, is_valid)
 
 
 FORMATS = (
@@ -195,15 +208,14 @@ FORMATS = (
     ),
     Format(
         "card",
-        "[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})",
+        "[0-9]{4}(?:[ -]?[0-9]{4}){3}|[2-6][0-9]{3}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5})",
         _card,
         lambda value: _luhn_remainder(_digits(value)) == 0,
     ),
     Format("ssn", "[0-9]{3}-[0-9]{2}-[0-9]{4}", _ssn, _is_ssn),
     Format(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
-        r"|\+1 ?[2-9][0-9]{2}[2-9][0-9]{6}",
+        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[0-9]{10}",
         _north_american_phone,
     ),
     Format("phone", r"\+[2-9](?:[ .-]?\(?[0-9]\)?){7,14}", _international_phone),

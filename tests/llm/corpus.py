@@ -32,6 +32,12 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join(word + "." * (place % 12 == 11) for place, word in enumerate(words))
 
 
+def passes_luhn(digits: str) -> bool:
+    """Whether a number has the check digit of a payment card."""
+    weighted = (int(digit) * (1 + place % 2) for place, digit in enumerate(digits[::-1]))
+    return sum(sum(divmod(number, 10)) for number in weighted) % 10 == 0
+
+
 def with_clashing_columns(table: DataFrame) -> DataFrame:
     """``table`` with extra columns that hold their own names."""
     return table.select("*", *(F.lit(name).alias(name) for name in CLASHING))

@@ -9,18 +9,26 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.pseudonyms import Feistel, pseudonymize, pseudonymize_documents, restore
 from tests.helpers import final_plan
-from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    documents,
+    passes_luhn,
+    prose,
+    with_clashing_columns,
+)
 
 KEY = "a key made up for the test"
 VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
     "3782-822463-10005": "card",
+    "9000000000000001": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "667-45-6789": "ssn",
     "+1 (316) 555-2121": "phone",
     "316.555.2121": "phone",
+    "116-555-2121": "phone",
     "+13165552121": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.41": "ip_address",
@@ -31,7 +39,7 @@ VALID = {
 }
 INVALID = [
     *("4111111111111112", "DE88 3704 0044 0532 0130 00", "666-45-6789", "123-00-6789"),
-    *("116-555-2121", "192.0.2.256", "1.2.3.4.5", "2001-02-29", "1850-01-01", "13/13/2000"),
+    *("316-555-21210", "192.0.2.256", "1.2.3.4.5", "2001-02-29", "1850-01-01", "13/13/2000"),
     *("x4111111111111111", "version 4.0.", "a@b", "12345"),
 ]
 
@@ -47,7 +55,8 @@ def shape(value: str) -> str:
 @pytest.fixture(scope="module")
 def replaced(spark) -> dict:
     values = [*VALID, *INVALID]
-    rows = pseudonymize_documents(documents(spark, [f"See {v}, now." for v in values]), KEY).collect()
+    docs = documents(spark, [f"See {value}, now." for value in values])
+    rows = pseudonymize_documents(docs, KEY).collect()
     return {values[row.doc_id]: (row.text[4:-6], row.pii_kinds) for row in rows}
 
 
@@ -62,8 +71,7 @@ def test_pseudonyms_pass_independent_validation(replaced):
     for value, kind in VALID.items():
         pseudonym = replaced[value][0]
         if kind == "card":
-            weighted = (int(d) * (1 + at % 2) for at, d in enumerate(digits(pseudonym)[::-1]))
-            assert sum(sum(divmod(number, 10)) for number in weighted) % 10 == 0
+            assert passes_luhn(digits(pseudonym))
         elif kind == "iban":
             rotated = (pseudonym[4:] + pseudonym[:4]).replace(" ", "")
             assert int("".join(str(int(character, 36)) for character in rotated)) % 97 == 1
@@ -92,7 +100,7 @@ def test_the_network_permutes_a_whole_domain_and_its_inverse_undoes_it(spark):
 
 
 def test_only_the_right_key_restores_a_long_text(spark):
-    days = [date.fromordinal(date(1900, 1, 1).toordinal() + 397 * n).isoformat() for n in range(185)]
+    days = [str(date.fromordinal(date(1900, 1, 1).toordinal() + 397 * n)) for n in range(185)]
     text = "\n".join([prose(1, 50_000), " and ".join([*VALID, *INVALID, *days]), "", "1" * 20_000])
     hidden = documents(spark, [text]).select(pseudonymize("text", KEY)).first()[0]
     tried = documents(spark, [hidden]).select(restore("text", KEY), restore("text", "another"))
