@@ -5,9 +5,11 @@ other folds only, so the trees see how well a lexicon does on texts that it has
 are fitted to all folds but one, and that one calibrates them.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import pyarrow as pa
 from pyspark.ml.regression import IsotonicRegression
@@ -16,9 +18,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import array_sum
 from shelfcast.functions.hints import let
+from shelfcast.functions.statistics import total
 from shelfcast.llm.arrays import text_chunks
 from shelfcast.llm.learning import BoostedTrees, TreeSettings, labelled_texts, sigmoid
-from shelfcast.llm.toxicity_features import Lexicon, term_counts
+from shelfcast.llm.toxicity_features import MILD, STRONG, Lexicon, term_counts
 from shelfcast.llm.words import text_features
 from shelfcast.operators.joins import free_name
 from shelfcast.sources.scratch import materialize
@@ -27,14 +30,12 @@ FOLDS = 5
 CALIBRATION_FOLD = 0
 TEXTS_PER_TASK = 4000
 
-# A term is toxic if it is in this many toxic texts and this share of them, and if the texts that
-# have it are nearly all toxic.
+# A learned term is in at least this many toxic texts, and in this share of them.
 MIN_TOXIC_TEXTS = 3
-MIN_TOXIC_SHARE = 0.005
-MIN_PRECISION = 0.9
+MIN_TOXIC_SHARE = 0.015
 
+# The lexicons are sent along with every job, so only this many of the commonest terms are kept.
 MAX_LEXICON_TERMS = 20_000
-MAX_TERM_LENGTH = 64
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ class ToxicityModel:
         xs, ys = F.lit(list(self.raw_scores)), F.lit(list(self.calibrated_scores))
 
         def interpolated(raw: Column, at: Column) -> Column:
-            return ys[at - 1] + (ys[at] - ys[at - 1]) * ((raw - xs[at - 1]) / (xs[at] - xs[at - 1]))
+            along = (raw - xs[at - 1]) / (xs[at] - xs[at - 1])
+            return ys[at - 1] + (ys[at] - ys[at - 1]) * along
 
         def mapped(raw: Column) -> Column:
             upper = F.greatest(F.size(F.filter(xs, lambda x: x < raw)), F.lit(1))
@@ -105,34 +107,32 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
             yield from term_counts(chunk["text"], chunk["group"].to_numpy(), 2 * FOLDS).to_batches()
 
     grouped = sample.select("text", (2 * F.col("fold") + F.col("label")).alias("group"))
-    counts = grouped.mapInArrow(count_terms, "is_stem boolean, term string, group long, n_texts long")
-    counts = counts.where(F.length("term").between(1, MAX_TERM_LENGTH))
-    cells = [F.sum(F.when(F.col("group") == g, F.col("n_texts")).otherwise(0)) for g in range(2 * FOLDS)]
-    terms = counts.groupBy("is_stem", "term").agg(
-        F.array(*cells[0::2]).alias("clean"), F.array(*cells[1::2]).alias("toxic")
-    )
-    toxic_texts = dict(sample.groupBy("fold").sum("label").collect())
-
-    def qualifies(left_out: int) -> Column:
+    counts = grouped.mapInArrow(count_terms, "length long, term string, group long, n_texts long")
+    cells = [total(F.when(F.col("group") == group, F.col("n_texts"))) for group in range(2 * FOLDS)]
+    terms = counts.where(F.col("term") != "").groupBy("length", "term")
+    terms = terms.agg(F.array(*cells[0::2]).alias("clean"), F.array(*cells[1::2]).alias("toxic"))
+    sizes = Counter(dict(grouped.groupBy("group").count().collect()))
+
+    def lift(left_out: int) -> Column:
+        """How many times as common a term is in toxic texts; 0 if it is in too few to tell."""
         folds = [fold for fold in range(FOLDS) if fold != left_out]
-        toxic, clean = (sum(F.col(kind)[fold] for fold in folds) for kind in ("toxic", "clean"))
-        least = max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * sum(toxic_texts.get(f, 0) for f in folds))
-        return (toxic >= least) & (toxic >= MIN_PRECISION * (toxic + clean))
+        clean, toxic = (sum(F.col(kind)[fold] for fold in folds) for kind in ("clean", "toxic"))
+        n_clean, n_toxic = (sum(sizes[2 * fold + label] for fold in folds) for label in (0, 1))
+        ratio = toxic / max(n_toxic, 1) * n_clean / (clean + 0.5)
+        return F.when(toxic >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic), ratio).otherwise(0)
 
     listed = (
-        terms.withColumn("listed", F.array(*map(qualifies, range(FOLDS + 1))))
-        .where(F.array_contains("listed", True))
-        .orderBy(array_sum("toxic").desc(), "term", "is_stem")
+        terms.withColumn("lifts", F.array(*map(lift, range(FOLDS + 1))))
+        .where(F.array_max("lifts") >= MILD)
+        .orderBy(array_sum("toxic").desc(), "term", "length")
         .limit(MAX_LEXICON_TERMS)
-        .collect()
     )
-    return [
-        Lexicon(
-            words=tuple(row.term for row in listed if row.listed[left_out] and not row.is_stem),
-            stems=tuple(row.term for row in listed if row.listed[left_out] and row.is_stem),
-        )
-        for left_out in range(FOLDS + 1)
-    ]
+    lexicons = [defaultdict(list) for _ in range(FOLDS + 1)]
+    for row, strength in product(listed.collect(), (MILD, STRONG)):
+        for lexicon, term_lift in zip(lexicons, row.lifts):
+            if term_lift >= strength:
+                lexicon[row.length, strength].append(row.term)
+    return [Lexicon(dict(lexicon)) for lexicon in lexicons]
 
 
 def _calibrate(scored: DataFrame) -> tuple[tuple[float, ...], tuple[float, ...]]:

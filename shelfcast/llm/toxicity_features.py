@@ -1,5 +1,6 @@
 """The dense features of a text that tell abuse from ordinary prose."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,10 +29,17 @@ SECOND_PERSON = (
 NEAR_TOKENS = 4
 
 # Characters that stand in for letters to get past word filters.
-LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+LOOKALIKES = dict(zip("013457@$!", "oieastasi"))
 EDGE_MARKS = "\"'()*,-.:;<>?[]_{}!#%&|¡¿«»‘’“”…"
 
-STEM_LETTERS = 4
+# A term is the start of a word: a stem of four or six letters or, at 64, the word as a whole.
+TERM_LENGTHS = (4, 6, 64)
+
+# How many times as common in toxic texts as in others a term of each learned lexicon is.
+MILD, STRONG = 4, 25
+
+# Densities are taken as if a text had this many more tokens, so that one hit in a few is no alarm.
+PADDING_TOKENS = 30
 
 # The kinds of token whose shares of a text are features.
 TOKEN_KINDS = {
@@ -45,10 +53,9 @@ TOKEN_KINDS = {
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The words, and the first letters of words, that labels have shown to be toxic."""
+    """The terms that labels have shown to go with toxicity, by term length and strength."""
 
-    words: tuple[str, ...] = ()
-    stems: tuple[str, ...] = ()
+    terms: Mapping[tuple[int, int], Sequence[str]]
 
     def features(self, texts: pa.Array) -> dict[str, np.ndarray]:
         """Lexicon densities and counts, nearness to "you", capitals, marks and obfuscation."""
@@ -56,41 +63,45 @@ class Lexicon:
         written = _bare(tokens.forms)
         words = _unmasked(written)
 
-        def among(terms: pa.Array, listed: tuple[str, ...]) -> np.ndarray:
+        def among(terms: pa.Array, listed: Sequence[str]) -> np.ndarray:
             return tokens.each(pc.is_in(terms, pa.array(listed, terms.type)))
 
-        seeded, learned = among(words, SEED_WORDS), among(words, self.words)
-        stemmed = among(_stems(words), self.stems)
-        toxic, addressed = seeded | learned | stemmed, among(words, SECOND_PERSON)
-        masked = toxic & tokens.each(pc.not_equal(words, written))
+        def density(hits: np.ndarray) -> np.ndarray:
+            return tokens.count(hits) / (tokens.counts + PADDING_TOKENS)
+
+        seeded, addressed = among(words, SEED_WORDS), among(words, SECOND_PERSON)
+        learned = {
+            (length, strength): among(terms, self.terms.get((length, strength), ()))
+            for length, terms in _terms(words).items()
+            for strength in (MILD, STRONG)
+        }
+        toxic = np.any([seeded, *(learned[length, STRONG] for length in TERM_LENGTHS)], axis=0)
         aimed = _near(np.flatnonzero(toxic), addressed, tokens.owners)
+        densities = {f"density_{kind}": density(hits | seeded) for kind, hits in learned.items()}
         return {
-            "toxic_share": tokens.share(toxic),
-            "seeded_share": tokens.share(seeded),
-            "learned_share": tokens.share(learned),
-            "stemmed_share": tokens.share(stemmed),
-            "masked_share": tokens.share(masked),
-            "addressed_share": tokens.share(addressed),
+            "mean_density": np.mean([*densities.values()], axis=0),
+            "seeded_density": density(seeded),
+            **densities,
             "toxic": tokens.count(toxic),
-            "seeded": tokens.count(seeded),
             "aimed": tokens.count(aimed),
             "aimed_share": tokens.count(aimed) / np.maximum(tokens.count(toxic), 1),
+            "addressed_share": tokens.share(addressed),
+            "masked_share": tokens.share(toxic & tokens.each(pc.not_equal(words, written))),
             **tokens.shares_matching(TOKEN_KINDS),
         }
 
 
 def term_counts(texts: pa.Array, groups: np.ndarray, n_groups: int) -> pa.Table:
-    """For every word and stem (``is_stem``, ``term``), the ``n_texts`` of each ``group`` with it."""
+    """For every ``term`` of each ``length``, the ``n_texts`` of each ``group`` that have it."""
     tokens = Tokens(texts)
-    words = _unmasked(_bare(tokens.forms))
     tables = []
-    for is_stem, terms in ((False, words), (True, _stems(words))):
+    for length, terms in _terms(_unmasked(_bare(tokens.forms))).items():
         encoded = terms.dictionary_encode()
         pairs = np.sort(tokens.each(encoded.indices.cast(pa.int64())) * len(texts) + tokens.owners)
         term, text = np.divmod(pairs[opens_run(pairs)], len(texts))
         cells, counts = np.unique(term * n_groups + groups[text], return_counts=True)
         columns = {
-            "is_stem": np.full(len(cells), is_stem),
+            "length": np.full(len(cells), length),
             "term": encoded.dictionary.take(cells // n_groups).cast(pa.string()),
             "group": cells % n_groups,
             "n_texts": counts,
@@ -113,11 +124,12 @@ def _unmasked(words: pa.Array) -> pa.Array:
     return pc.replace_with_mask(words, suspect, plain)
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
+def _terms(words: pa.Array) -> dict[int, pa.Array]:
+    return {length: pc.utf8_slice_codeunits(words, 0, length) for length in TERM_LENGTHS}
 
 
 def _near(positions: np.ndarray, marked: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Those ``positions`` that have a ``marked`` token of the same text close by."""
-    around = np.clip(positions[:, None] + np.arange(-NEAR_TOKENS, NEAR_TOKENS + 1), 0, len(owners) - 1)
+    steps = np.arange(-NEAR_TOKENS, NEAR_TOKENS + 1)
+    around = np.clip(positions[:, None] + steps, 0, len(owners) - 1)
     return positions[(marked[around] & (owners[around] == owners[positions, None])).any(axis=1)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.learning import TreeSettings
 from shelfcast.llm.toxicity import ToxicityModel, score_toxicity
-from shelfcast.llm.toxicity_features import Lexicon
+from shelfcast.llm.toxicity_features import STRONG, Lexicon
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -30,15 +30,16 @@ def model(spark) -> ToxicityModel:
 
 def test_features_of_a_worked_example():
     texts = pa.array(["YOU are an 1d!ot!! a b c d zorgle you", "$tup1d", None])
-    found = Lexicon(stems=("zorg",)).features(texts)
-    assert found["toxic_share"].tolist() == [0.2, 1, 0] and found["seeded"].tolist() == [1, 1, 0]
+    found = Lexicon({(4, STRONG): ["zorg"]}).features(texts)
+    assert found["toxic"].tolist() == [2, 1, 0]
+    assert found["seeded_density"].tolist() == [1 / 40, 1 / 31, 0]
     assert found["masked_share"].tolist() == found["obfuscated"].tolist() == [0.1, 1, 0]
     assert found["aimed"].tolist() == [2, 0, 0]
     assert found["capitals"].tolist() == found["runs_of_marks"].tolist() == [0.1, 0, 0]
 
 
 def test_unseen_texts_are_told_apart_with_a_learned_lexicon(spark, model):
-    assert "zorgle" in model.lexicon.words and "zorg" in model.lexicon.stems
+    assert "zorgle" in model.lexicon.terms[64, STRONG] and "zorg" in model.lexicon.terms[4, STRONG]
     unseen = range(1000, 1200)
     scored = score_toxicity(documents(spark, map(text_of, unseen), unseen), model).collect()
     assert sum((row.toxicity >= 0.5) == (row.doc_id % 4 == 0) for row in scored) >= 190
