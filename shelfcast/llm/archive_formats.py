@@ -65,7 +65,8 @@ class ArcRecord:
     @property
     def record_id(self) -> str:
         """An identifier that is the same in every conversion of this archive."""
-        return f"<{uuid5(NAMESPACE_URL, f'{self.archive} {self.offset} {self.date} {self.url}').urn}>"
+        name = f"{self.archive} {self.offset} {self.date} {self.url}"
+        return f"<{uuid5(NAMESPACE_URL, name).urn}>"
 
     def as_warc(self, original: Capture | None = None) -> bytes:
         """The equivalent WARC record, or one that revisits ``original`` and has no payload."""

@@ -94,7 +94,8 @@ def convert_arc(
     """
     archives = _each_name_once(_named(archives))
     index = materialize(index_arc(archives))
-    revisits = _revisits(index, min_revisit_bytes, F.col("date") if precedence is None else precedence)
+    precedence = F.col("date") if precedence is None else precedence
+    revisits = _revisits(index, min_revisit_bytes, precedence)
 
     def converted(archive: dict) -> Iterator[bytes]:
         originals = {one["offset"]: Capture(**one["original"]) for one in archive["revisits"] or ()}

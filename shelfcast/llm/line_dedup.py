@@ -114,6 +114,6 @@ def _without(lines: Column, spans: Column) -> Column:
     def between(lines: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(lines))
-        return F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        return F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
 
     return F.array_join(F.flatten(let(lines, between)), "\n")

@@ -43,7 +43,8 @@ class Level:
     def weight(self, path: Column) -> Column:
         """The weight of the node at the end of ``path``."""
         by_path = [(path == F.lit(list(k)), w) for k, w in self.weights.items() if type(k) is tuple]
-        by_name = [(F.element_at(path, -1) == k, w) for k, w in self.weights.items() if type(k) is str]
+        name = F.element_at(path, -1)
+        by_name = [(name == k, w) for k, w in self.weights.items() if type(k) is str]
         listed = (F.when(fits, float(weight)) for fits, weight in by_path + by_name)
         return F.coalesce(*listed, F.lit(float(self.default)))
 
@@ -100,7 +101,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     n_uses = last_epoch + (last_key <= F.col(plan)["key"]).cast("int")
     epochs = F.when((n_uses > 0) & (n_tokens > 0), F.sequence(F.lit(0), n_uses - 1))
     results = {"epoch": epoch, "sort_key": key, "n_tokens": n_tokens, "tokens_taken": taken}
-    return planned.withColumn(turn, F.explode(epochs)).withColumns(results).drop(doc, path, plan, turn)
+    used = planned.withColumn(turn, F.explode(epochs))
+    return used.withColumns(results).drop(doc, path, plan, turn)
 
 
 def _path(recipe: Recipe) -> Column:
@@ -135,7 +137,7 @@ def _leaf_budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
             {"parent": F.slice("path", 1, depth), "weight": level.weight(F.col("path"))}
         ).where((F.col("weight") > 0) & (F.col("capacity") > 0))
         tiers.append(nodes)
-        nodes = nodes.groupBy(F.col("parent").alias("path")).agg(F.sum("capacity").alias("capacity"))
+        nodes = nodes.groupBy("parent").sum("capacity").toDF("path", "capacity")
 
     # Downwards: each node's budget is shared among its children.
     budgets = _share_among_siblings(tiers.pop().withColumn("pool", F.lit(total).cast("long")))
@@ -177,7 +179,7 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 
 def _leaf_plans(measured: DataFrame, recipe: Recipe) -> DataFrame:
-    """Where each leaf's budget ends: the ``epoch``, the last sort ``key`` and the ``rest`` for it."""
+    """Where each leaf's budget ends: the ``epoch``, the last sort ``key`` and its ``rest``."""
     budgets = _leaf_budgets(measured, recipe).where(F.col("budget") > 0)
     epoch = F.expr("(budget - 1) div available")
     wanted = F.col("budget") - epoch * F.col("available")
@@ -196,7 +198,7 @@ def _leaf_plans(measured: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _running_out(rows: DataFrame, step: str) -> DataFrame:
-    """Per leaf, the ``step`` at which its tokens reach ``wanted``, with what is then still wanted."""
+    """Per leaf, the ``step`` at which its tokens reach ``wanted``, and what is wanted of it."""
     steps = rows.groupBy("path", "epoch", "wanted", step).agg(
         F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")
     )

@@ -87,7 +87,7 @@ def score_quality(
     path: Column,
     threshold: float = 0.5,
 ) -> DataFrame:
-    """Every row of ``docs`` with its chance of being good, given the ``host`` and ``path`` it is on.
+    """Every row of ``docs`` with its chance of being good, given its ``host`` and ``path``.
 
     Adds ``text_score`` (the classifier alone), ``host_prior`` and ``path_prior`` (the shrunken
     rates), ``quality`` (the posterior) and ``keep`` (whether that reaches ``threshold``).
@@ -139,7 +139,7 @@ def _judged(
     placed = docs.withColumn(site, F.struct(host.alias("host"), path.alias("path")))
     filled = F.coalesce(F.col("text").rlike(r"(?U)\S"), F.lit(False))
     log_odds = classifier.log_odds("text")
-    sites = _site_totals(placed.where(filled).select(F.col(site).alias("site"), log_odds.alias("x")))
+    sites = _site_totals(placed.where(filled).select(site, log_odds).toDF("site", "log_odds"))
     corpus_rate, host_strength, path_strength = _fit_priors(sites)
 
     def scores(log_odds: Column) -> Column:
@@ -174,7 +174,7 @@ def _log_odds(rate: Column) -> Column:
 def _site_totals(scored: DataFrame) -> DataFrame:
     """Per path and for its host, the number of documents and the expected number of good ones."""
     paths = scored.groupBy("site").agg(
-        F.count("*").alias("path_n"), F.sum(sigmoid(F.col("x"))).alias("path_good")
+        F.count("*").alias("path_n"), F.sum(sigmoid(F.col("log_odds"))).alias("path_good")
     )
     paths = materialize(paths.withColumn("host", F.struct("site.host")))
     return materialize(

@@ -41,13 +41,14 @@ def plain_sql(query: str) -> str:
 
 
 def document_site() -> tuple[Column, Column]:
-    """Documents have no URL, so their source stands for the host and their language for the path."""
+    """Documents have no URL, so the source stands for the host and the language for the path."""
     return F.col("source"), F.col("lang")
 
 
 def training_recipe() -> Recipe:
     """As many tokens as the corpus has, tilted to curated domains and to the smaller languages."""
-    listed = (F.when(F.col("source").isin(names), domain) for domain, names in DOMAIN_SOURCES.items())
+    source = F.col("source")
+    listed = (F.when(source.isin(names), domain) for domain, names in DOMAIN_SOURCES.items())
     return Recipe(
         [
             Level(F.coalesce(*listed, F.lit("web")), DOMAIN_WEIGHTS),

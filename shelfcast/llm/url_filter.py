@@ -153,7 +153,8 @@ def judge_urls(
     is judged alone, so repeated URLs tie.
     """
     features = free_name("_features", pages)
-    measured = _with_features(pages, features, _suffixes("url"), model.suffix_rates, model.base_rate)
+    suffixes = _suffixes("url")
+    measured = _with_features(pages, features, suffixes, model.suffix_rates, model.base_rate)
     scored = measured.withColumns(
         {
             "host": url_host("url"),
@@ -207,4 +208,4 @@ def _with_features(
         rows = rows.withColumn(key, value).join(F.broadcast(rates.toDF(key, rate)), key, "left")
         helpers += [key, rate]
         values.append(F.coalesce(rate, F.lit(unseen_rate)))
-    return rows.withColumn(name, F.array(*(value.cast("double") for value in values))).drop(*helpers)
+    return rows.withColumn(name, F.array(*values).cast("array<double>")).drop(*helpers)

@@ -37,7 +37,8 @@ def converted(spark, folder, archives, **options) -> list:
 
 @pytest.mark.parametrize(("version", "zipped"), [(1, False), (2, True)])
 def test_every_payload_comes_back_byte_for_byte(spark, tmp_path, version, zipped):
-    payloads = [b"", b"\0", LOOKS_LIKE_A_RECORD, random.Random(0).randbytes(9000), b"x" * (17 << 20)]
+    noise = random.Random(0).randbytes(9000)
+    payloads = [b"", b"\0", LOOKS_LIKE_A_RECORD, noise, b"x" * (17 << 20)]
     captures = [(f"http://a.test/{n} b", 1997, HTTP + body) for n, body in enumerate(payloads)]
     (tmp_path / "crawl.arc").write_bytes(arc(version, [*captures, ("ftp://a", 1997, b"f")], zipped))
     records = converted(spark, tmp_path / "out", read_archives(spark, str(tmp_path)))
@@ -56,7 +57,8 @@ def test_later_captures_of_a_payload_revisit_the_first(spark, tmp_path):
     def captures(host: str, year: int) -> list:
         return [(f"http://{host}/{body}", year, HTTP + body.encode()) for body in ("long", "s")]
 
-    archives = table(spark, [("a", arc(1, captures("a", 1999))), ("b", arc(2, captures("b", 1998)))])
+    later, earlier = arc(1, captures("a", 1999)), arc(2, captures("b", 1998))
+    archives = table(spark, [("a", later), ("b", earlier)])
     by_date = converted(spark, tmp_path / "1", archives, min_revisit_bytes=4)
     found = {row.url: row for row in by_date}
     revisit, original = found["http://a/long"], found["http://b/long"]
@@ -81,12 +83,13 @@ def test_damage_is_reported_after_the_records_before_it(spark):
     }
     index = index_arc(table(spark, [(name, data) for name, (data, _) in damaged.items()])).collect()
     for name, (_, n_whole) in damaged.items():
-        assert [bool(row.error) for row in index if row.archive == name] == [False] * n_whole + [True]
+        errors = [bool(row.error) for row in index if row.archive == name]
+        assert errors == [False] * n_whole + [True]
 
 
 def test_odd_rows_and_columns(spark, tmp_path):
     one = arc(1, [("http://a.test/", 1997, HTTP)])
-    odd = table(spark, [(None, one), (None, one), ("null", None), ("empty", b""), ("cut", one[:-9])])
+    odd = table(spark, [(None, one), (None, one), ("a", None), ("b", b""), ("cut", one[:-9])])
     records = converted(spark, tmp_path / "odd", with_clashing_columns(odd))
     assert sorted(row.record_type for row in records) == ["response", "warcinfo", "warcinfo"]
     assert converted(spark, tmp_path / "none", table(spark, [])) == []

@@ -55,7 +55,8 @@ def test_matches_equal_those_of_an_exhaustive_search(spark, limits):
     found = find_contamination(docs, benchmark, chosen).collect()
     assert len(found) == len(texts)
     for row in found:
-        own = [m for m in matches if m[2] == row.doc_id and m[1] >= min(6, len(words_of(items[m[0]])))]
+        needed = [min(6, len(words_of(item))) for item in items]
+        own = [m for m in matches if m[2] == row.doc_id and m[1] >= needed[m[0]]]
         hit = sorted({at + step for _, length, _, at, _ in own for step in range(length)})
         assert [at for span in row.spans for at in range(*span)] == hit and row.n_hit == len(hit)
         assert row.item_ids == sorted({str(match[0]) for match in own})

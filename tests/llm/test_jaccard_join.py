@@ -26,7 +26,8 @@ def all_pairs(texts: dict, similarity: Similarity) -> tuple[list, dict]:
     sets, width = {}, similarity.shingle_words
     for doc_id, text in texts.items():
         words = words_of(text)
-        sets[doc_id] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))}
+        starts = range(max(len(words) - width + 1, 1))
+        sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
         sets[doc_id].discard(())
     links, groups = {}, {doc_id: {doc_id} for doc_id in texts}
     for a, b in combinations(sorted(texts), 2):
@@ -62,7 +63,8 @@ def awkward_corpus() -> dict:
 
 
 @pytest.mark.parametrize(
-    ("similarity", "shard_load"), [(Similarity(), 10**6), (Similarity(), 3000), (Similarity(2, 0.5), 9000)]
+    ("similarity", "shard_load"),
+    [(Similarity(), 10**6), (Similarity(), 3000), (Similarity(2, 0.5), 9000)],
 )
 def test_classes_and_links_equal_those_of_all_pairs(spark, similarity, shard_load):
     texts = awkward_corpus()
@@ -76,7 +78,10 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, similarity, shard_loa
 
 def test_divide_skip_finds_exactly_the_documents_with_enough_overlap():
     draw, index = random.Random(1), InvertedIndex()
-    sets = [{*draw.sample(range(8), 5), *(8 + n // 90 + draw.randrange(9) for _ in range(6))} for n in range(1500)]
+    sets = [
+        {*draw.sample(range(8), 5), *(8 + n // 90 + draw.randrange(9) for _ in range(6))}
+        for n in range(1500)
+    ]
     for keys in sets:
         index.add(list(keys), [1 + key % 3 for key in keys])
     for query in draw.sample(sets, 60):
@@ -99,12 +104,14 @@ def test_components_of_a_long_path_and_a_large_star(spark):
     path = random.Random(2).sample(range(200), 200)
     links = [*zip(path, path[1:]), *((5000, n) for n in range(1000, 3000)), (7000, 7000)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
-    assert found == dict.fromkeys(range(1, 200), 0) | dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    star = dict.fromkeys([*range(1001, 3000), 5000], 1000)
+    assert found == dict.fromkeys(range(1, 200), 0) | star
 
 
 def test_odd_rows_and_columns(spark):
     long = prose(5, 60_000)
-    texts = [long, f"{long} end", f"{long} {prose(6, 30_000)}", long, "a", "a", "A", "A", None, None]
+    longer = f"{long} {prose(6, 30_000)}"
+    texts = [long, f"{long} end", longer, long, "a", "a", "A", "A", None, None]
     docs = with_clashing_columns(documents(spark, texts, [1, 2, 3, None, 4, 4, 5, 5, 6, 7]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

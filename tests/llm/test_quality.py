@@ -61,7 +61,8 @@ def test_sites_that_differ_only_by_chance_are_shrunk_to_the_corpus_rate(spark):
 
 
 def test_odd_rows(spark):
-    rows = scored(spark, {(None, None): [GOOD, GOOD, GOOD * 50_000, None], ("a", None): ["", " \n"]})
+    sites = {(None, None): [GOOD, GOOD, GOOD * 50_000, None], ("a", None): ["", " \n"]}
+    rows = scored(spark, sites)
     assert len(rows) == 6 and all(row.keep == bool((row.text or "").strip()) for row in rows)
     assert scored(spark, {}) == []
 
