@@ -3,19 +3,12 @@
 import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.models.settings import (
-    FULL_RUN,
-    FULL_SEARCH,
-    SHORT_RUN,
-    SHORT_SEARCH,
-    BoostingSettings,
-)
+from shelfcast.models.settings import FULL_SEARCH, BoostingSettings, SearchSpace
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.operators.requests import answer_steps, distinct_requests, forecastable_series
 from shelfcast.operators.series import pack_wide, spread_series
@@ -24,13 +17,16 @@ from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.plans.grids import STORES_PER_COMMIT, StoreGrids
 from shelfcast.plans.prices import PriceTable
 from shelfcast.plans.publishing import LatestForecasts
+from shelfcast.plans.rolling import RollingRun, extended_grid
 from shelfcast.plans.sales import SalesHistory, quarantine
 from shelfcast.plans.training import StoreModels, train_stores
 from shelfcast.plans.tuning import SEARCHED_SETTINGS, best_settings
-from shelfcast.queries.common import extended_grid, feature_grid
+from shelfcast.queries.common import feature_grid
 from shelfcast.queries.inputs import narrow_numeric_types
 from shelfcast.session import build_session
 from shelfcast.sources.csv_files import read_sources
+from shelfcast.sources.files import Location
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.tables import POSTINGS, PRICE_CHANGES, REQUESTS, RetailTables
 from shelfcast.streaming.prices import PriceStatistics
 from shelfcast.streaming.requests import ForecastAnswers, RequestCounts
@@ -60,17 +56,41 @@ def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def tune(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Search the boosting settings per store, then forecast with each store's best."""
-    space = replace(SHORT_SEARCH if args.short else FULL_SEARCH, trials=args.trials)
+    """Search settings per store, then forecast all stores, each with its best if it has one."""
+    base = _settings(spark, args)
+    space = SearchSpace(trials=args.trials, rounds_factor=args.rounds_factor, base=base)
     run, grid = _run(spark, args), _grid(spark, args)
     trials = run.tune(grid, space, args.stores)
-    run.run(grid, best_settings(trials))
-    return trials.where("is_best").select("store_id", "trial_id", *SEARCHED_SETTINGS, "deviance")
+    winners = best_settings(trials).items()
+    files = [(store, run.trials.save_settings(settings).path) for store, settings in winners]
+    run.run_tuned(grid, trials, space)
+    best = trials.where("is_best").select("store_id", "trial_id", *SEARCHED_SETTINGS, "deviance")
+    return best.join(small_table(spark, files, "store_id string, settings_file string"), "store_id")
 
 
 def forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Go from the four inputs to a stored forecast of every series."""
-    return _run(spark, args).run(_grid(spark, args), _settings(args))
+    return _run(spark, args).run(_grid(spark, args), _settings(spark, args))
+
+
+def refresh_sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a run's lag and rolling features up to date with the till postings."""
+    return _rolling(spark, args).refresh_sales()
+
+
+def refresh_prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring a run's prices and price features up to date with the price changes."""
+    return _rolling(spark, args).refresh_prices()
+
+
+def rescore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Update a run's forecasts for the price changes, without retraining."""
+    return _rolling(spark, args).rescore()
+
+
+def roll_on(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Take the postings and price changes into a run, retrain, and forecast the next horizon."""
+    return _rolling(spark, args).roll_on(_settings(spark, args))
 
 
 def lookup(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -167,7 +187,7 @@ def _grid(spark: SparkSession, args: Namespace) -> FeatureGrid:
 
 def _train(grids: StoreGrids, args: Namespace) -> DataFrame:
     models = StoreModels(grids.spark, args.models)
-    manifest = train_stores(grids, models, _settings(args), args.stores_per_commit)
+    manifest = train_stores(grids, models, _settings(grids.spark, args), args.stores_per_commit)
     return manifest.select("store_id", "n_train", "rounds", "valid_rmse", "mean_rmse", "model_path")
 
 
@@ -177,8 +197,14 @@ def _run(spark: SparkSession, args: Namespace) -> ForecastRun:
     return ForecastRun(spark, args.run, args.config, args.stores_per_commit)
 
 
-def _settings(args: Namespace) -> BoostingSettings:
-    return replace(SHORT_RUN if args.short else FULL_RUN, **args.settings)
+def _rolling(spark: SparkSession, args: Namespace) -> RollingRun:
+    return RollingRun(_run(spark, args), RetailTables(spark, args.data))
+
+
+def _settings(spark: SparkSession, args: Namespace) -> BoostingSettings:
+    is_json = args.settings.lstrip().startswith("{")
+    text = args.settings if is_json else Location(spark, args.settings).read_text()
+    return BoostingSettings.from_json(text)
 
 
 def _config(text: str) -> ForecastConfig:
@@ -192,8 +218,8 @@ _OPTIONS = {
     "--run": {"help": "folder of one origin's grids, trials, models and forecasts"},
     "--table": {"required": True, "help": "folder of the table that is kept current"},
     "--to": {"required": True, "help": "new folder for the tables"},
-    "--short": {"action": "store_true", "help": "a few boosting rounds instead of a full run"},
-    "--settings": {"type": json.loads, "default": {}, "help": "JSON of BoostingSettings fields"},
+    "--settings": {"default": "{}", "help": "JSON of BoostingSettings fields, or a file of it"},
+    "--rounds-factor": {"type": float, "default": 1.0, "help": "scales the rounds of all trials"},
     "--trials": {"type": int, "default": FULL_SEARCH.trials, "help": "trials per store"},
     "--stores": {"nargs": "+", "help": "only these stores"},
     "--stores-per-commit": {"type": int, "help": "with fewer, a stop loses less work"},
@@ -234,14 +260,16 @@ def build_parser() -> ArgumentParser:
         )
         command.add_argument("--out", help="write the result to this new folder as Parquet")
 
-    fitting = ["--short", "--stores-per-commit"]
-    add(forecast, "--run", "--settings", *fitting, reads_inputs=True)
+    fitting = ["--settings", "--stores-per-commit"]
+    add(forecast, "--run", *fitting, reads_inputs=True)
     add(export_grids, "--grids", "--stores-per-commit", reads_inputs=True)
-    add(train, "--grids", "--models", "--settings", *fitting)
-    add(retrain, "--data", "--grids", "--models", "--settings", *fitting)
-    add(tune, "--run", "--trials", "--stores", *fitting, reads_inputs=True)
+    add(train, "--grids", "--models", *fitting)
+    add(retrain, "--data", "--grids", "--models", *fitting)
+    add(tune, "--run", "--trials", "--rounds-factor", "--stores", *fitting, reads_inputs=True)
     add(lookup, "store", "item", "--run")
-    add(answer, "--data", "--run")
+    add(roll_on, "--data", "--run", *fitting)
+    for on_run in (answer, refresh_sales, refresh_prices, rescore):
+        add(on_run, "--data", "--run")
     add(narrow, "--data", "--to")
     for upkeep in (quarantine_postings, merge_postings, change_prices, publish):
         add(upkeep, "--data", "--table")

@@ -1,6 +1,7 @@
 """The days and look-backs that define a forecasting problem."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from shelfcast import columns
 
@@ -49,6 +50,10 @@ class ForecastConfig:
                 f"which does not reach known sales over a horizon of {self.horizon}"
             )
 
+    def to_json(self, *fields: str) -> str:
+        """Some or all fields as text that is equal for equal values."""
+        return json.dumps({k: v for k, v in asdict(self).items() if k in fields or not fields})
+
     @property
     def end_day(self) -> int:
         """The last day of the horizon."""
@@ -89,5 +94,17 @@ class ForecastConfig:
             *columns.WEATHER_FEATURES,
         ]
 
+    @property
+    def feature_groups(self) -> dict[str, list[str]]:
+        """The features by where they come from."""
+        return {
+            "identity": [*columns.PRODUCT_CODES, "release"],
+            "price": columns.PRICE_FEATURES,
+            "calendar": ["d", *columns.CALENDAR_FEATURES],
+            "encodings": columns.SALES_ENCODINGS,
+            "history": self.sales_features,
+            "weather": columns.WEATHER_FEATURES,
+        }
+
 
 DEFAULT_CONFIG = ForecastConfig()

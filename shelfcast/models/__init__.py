@@ -1,7 +1,7 @@
 """Tweedie demand models, fitted and applied by Spark jobs.
 
-No store is ever gathered in one place. Spark partitions the rows, tasks reduce theirs with NumPy,
-and only sums are shuffled.
+Spark deals out the rows and tasks reduce theirs with NumPy. No task holds more than a fixed number
+of rows, however large a store is.
 """
 
 import sys

@@ -86,15 +86,19 @@ def read_blocks(batches: Batches, cell_type: type) -> Iterator[Block]:
             yield Block(group, rows, matrix.reshape(shape), scores.reshape(shape))
 
 
+def join_blocks(parts: Iterable[Block]) -> Block:
+    """Blocks of one group as a single one."""
+    groups, rows, matrices, scores = zip(*parts, strict=True)
+    return Block(groups[0], np.hstack(rows), np.hstack(matrices), np.hstack(scores))
+
+
 def merge_blocks(blocks: Iterable[Block]) -> Iterator[Block]:
     """Join the blocks of each group as far as memory allows, so that fewer sums are shuffled."""
     waiting: dict[str, list[Block]] = defaultdict(list)
 
     def drain() -> Iterator[Block]:
         while waiting:
-            group, parts = waiting.popitem()
-            _, rows, matrices, scores = zip(*parts, strict=True)
-            yield Block(group, np.hstack(rows), np.hstack(matrices), np.hstack(scores))
+            yield join_blocks(waiting.popitem()[1])
 
     held = 0
     for block in blocks:

@@ -1,39 +1,21 @@
-"""Boosted regression trees with Tweedie loss, which Spark's own gradient boosting lacks.
+"""Boosted regression trees with Tweedie loss, which Spark's own gradient boosting lacks."""
 
-The models of many stores and trials grow side by side, a level of each tree per Spark job, so the
-number of jobs depends on the settings alone.
-"""
-
-import math
-from collections import Counter
 from collections.abc import Sequence
 from itertools import batched
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.models import passes
-from shelfcast.models.matrix import TrainingMatrix, save_blocks
+from shelfcast.models.growth import Fit, Model
+from shelfcast.models.large_fits import MODELS_PER_PASS, SideBySide
+from shelfcast.models.matrix import TrainingMatrix
+from shelfcast.models.round_log import RoundLog
 from shelfcast.models.settings import BoostingSettings
-from shelfcast.models.trees import TREE_SCHEMA, new_leaves, trees_to_arrow
-from shelfcast.sources.files import Location, OwnFolder
+from shelfcast.models.small_fits import fit_in_tasks
 from shelfcast.sources.scratch import scratch_folder
 
-# With the number of leaves, these two bound the trees that are held and sent along with a job.
-MODELS_PER_PASS = 32
-LEVELS_PER_SAVE = 36
-
-
-class Fit(NamedTuple):
-    """One model to fit: on which group's rows, how, and as which of the group's trials."""
-
-    group: str
-    settings: BoostingSettings
-    trial_id: int = 0
+# A model with no more rows than this, about 80 MB, is fitted within one task. The rows of a larger
+# one are never gathered. This chooses the plan only; the trees are the same.
+MAX_ROWS_PER_TASK = 1_000_000
 
 
 def fit_boosted(
@@ -44,156 +26,28 @@ def fit_boosted(
         return boost(matrix, [Fit(name, settings) for name in matrix.n_rows])
 
 
-def boost(matrix: TrainingMatrix, fits: Sequence[Fit]) -> DataFrame:
-    """Carry out ``fits``; return one row per model and round, with its tree and its errors."""
+def boost(
+    matrix: TrainingMatrix,
+    fits: Sequence[Fit],
+    log: RoundLog | None = None,
+    until_round: int | None = None,
+) -> DataFrame:
+    """Carry out ``fits``; return one row per model and round, with its tree and its errors.
+
+    Finished rounds are saved in ``log`` as the work goes on, and those that are already there are
+    not fitted again. With ``until_round``, the work stops after that round.
+    """
     if any(fit.settings.bins != matrix.bins for fit in fits):
         raise ValueError("models that are fitted together must use the same number of bins")
     spark = matrix.blocks.sparkSession
-    output = scratch_folder(spark, "trees")
-    for together in batched(fits, MODELS_PER_PASS):
-        _boost_together(matrix, together, output)
-    return spark.read.schema(from_arrow_schema(TREE_SCHEMA)).parquet(output.path)
-
-
-def _boost_together(matrix: TrainingMatrix, fits: Sequence[Fit], output: Location) -> None:
-    in_group: Counter[str] = Counter()
-    models = []
+    log = log or RoundLog(spark, scratch_folder(spark, "trees").path)
+    saved, models = log.last_rounds(), []
     for fit in fits:
-        models.append(_Model(fit, in_group[fit.group], matrix))
-        in_group[fit.group] += 1
-
-    last_round = max(fit.settings.rounds for fit in fits)
-    rounds_per_save = math.ceil(LEVELS_PER_SAVE / max(fit.settings.max_depth for fit in fits))
-    blocks, saved_in = matrix.blocks, None
-    for rounds in batched(range(1, last_round + 1), rounds_per_save):
-        for round_no in rounds:
-            _grow_trees(blocks, matrix.bins, models, round_no)
-        progress = [model.progress for model in models]
-        errors = passes.staged_errors(blocks, progress).groupby("model")
-        finished = pa.concat_tables(models[number].recent_rows(own) for number, own in errors)
-        output.spark.createDataFrame(finished).write.mode("append").parquet(output.path)
-
-        # Saving the scores cuts the lineage, and later passes no longer apply these trees.
-        outdated, outdated_in = blocks, saved_in
-        if rounds[-1] < last_round:
-            saved_in = OwnFolder(matrix.folder, "scores")
-            scored = passes.with_recent_trees(blocks, progress)
-            blocks = save_blocks(scored, saved_in / "blocks").persist()
-            for model in models:
-                model.forget_recent_trees()
-        if outdated_in is not None:
-            outdated.unpersist()
-            outdated_in.remove()
-
-
-def _grow_trees(blocks: DataFrame, bins: int, models: list["_Model"], round_no: int) -> None:
-    trees = [model.plant(round_no) for model in models if round_no <= model.fit.settings.rounds]
-    while growing := [tree for tree in trees if tree.can_grow()]:
-        splits = passes.best_splits(blocks, bins, [tree.request for tree in growing])
-        for number, tree in enumerate(growing):
-            tree.split(splits[splits["model"] == number])
-    for tree in trees:
-        tree.finish()
-
-
-class _Model:
-    """One model while it is being fitted."""
-
-    def __init__(self, fit: Fit, score_row: int, matrix: TrainingMatrix) -> None:
-        self.fit = fit
-        self.n_rows = matrix.n_rows[fit.group]
-        self.bin_starts = matrix.bin_starts[fit.group]
-        self.first_recent_round = 0
-        mean = _log_factor(matrix.mean_sales[fit.group] * self.n_rows, self.n_rows)
-        start = new_leaves(0, 0, [mean if fit.settings.start_from_mean else 0.0])
-        self.progress = passes.Progress(fit.group, score_row, [start], fit.settings.power)
-
-    def plant(self, round_no: int) -> "_GrowingTree":
-        """Draw the rows and features of a round's tree."""
-        settings, n_features = self.fit.settings, len(self.bin_starts)
-        features = np.random.default_rng([settings.seed, 0, round_no]).permutation(n_features)
-        rows = np.random.default_rng([settings.seed, 1, (round_no - 1) // settings.redraw_every])
-        request = passes.SplitRequest(
-            progress=self.progress,
-            tree=new_leaves(0, 0, [0.0]),
-            open_leaves=np.array([0]),
-            features=features[: math.ceil(settings.feature_share * n_features)],
-            # Any odd multiplier shuffles the rows' hashes anew, whichever task they are in.
-            row_draw=rows.integers(2**64, dtype=np.uint64) | np.uint64(1),
-            row_share=settings.row_share,
-            min_leaf_rows=settings.min_leaf_rows,
-        )
-        return _GrowingTree(request, settings)
-
-    def recent_rows(self, errors: pd.DataFrame) -> pa.Table:
-        """The recent trees as table rows, with their thresholds turned from bins into values."""
-        trees = [tree.copy() for tree in self.progress.recent_trees]
-        for tree in trees:
-            inner = ~np.isnan(tree["threshold"])
-            bin_index = tree["threshold"][inner].astype(int) - 1
-            tree["threshold"][inner] = self.bin_starts[tree["feature"][inner], bin_index]
-        columns = {
-            "group": [self.fit.group] * len(trees),
-            "trial_id": [self.fit.trial_id] * len(trees),
-            "round_no": self.first_recent_round + errors["tree"],
-            "nodes": trees_to_arrow(trees),
-            "n_train": [self.n_rows] * len(trees),
-            "train_deviance": errors["deviance"] / self.n_rows,
-            "valid_rmse": np.sqrt(errors["squared_error"] / errors["n_valid"]),
-        }
-        return pa.table(columns, TREE_SCHEMA)
-
-    def forget_recent_trees(self) -> None:
-        """Drop the trees that the saved scores now include."""
-        self.first_recent_round += len(self.progress.recent_trees)
-        self.progress = self.progress._replace(recent_trees=[])
-
-
-class _GrowingTree:
-    """A tree that gains a level with each pass."""
-
-    def __init__(self, request: passes.SplitRequest, settings: BoostingSettings) -> None:
-        self.request = request
-        self.settings = settings
-        self.depth = 0
-
-    def can_grow(self) -> bool:
-        """Whether another pass could split a leaf."""
-        return len(self.request.open_leaves) > 0 and self.depth < self.settings.max_depth
-
-    def split(self, best_first: np.ndarray) -> None:
-        """Make the splits that lower the loss, as far as the number of leaves allows."""
-        tree, settings = self.request.tree, self.settings
-        rows, observed, expected = (
-            np.column_stack([best_first[f"left_{name}"], best_first[f"right_{name}"]])
-            for name in passes.SUMS
-        )
-        if self.depth == 0:
-            tree["value"] = settings.learning_rate * _log_factor(observed.sum(), expected.sum())
-        self.depth += 1
-
-        spare_leaves = settings.num_leaves - (len(tree) + 1) // 2
-        count = min(spare_leaves, (best_first["gain"] > 0).sum())
-        chosen = best_first[:count]
-        values = settings.learning_rate * _log_factor(observed[:count], expected[:count])
-        children = new_leaves(len(tree), self.depth, values.ravel())
-        parents, left = chosen["node"], children["left"][::2]
-        tree["feature"][parents] = chosen["feature"]
-        tree["threshold"][parents] = chosen["bin"]
-        tree["gain"][parents] = chosen["gain"]
-        tree["left"][parents] = left
-        learned_side = left + chosen["missing_right"]
-        tree["if_missing"][parents] = np.where(chosen["has_missing"], learned_side, parents)
-
-        divisible = rows[:count].ravel() >= 2 * settings.min_leaf_rows
-        self.request = self.request._replace(
-            tree=np.concatenate([tree, children]), open_leaves=len(tree) + np.flatnonzero(divisible)
-        )
-
-    def finish(self) -> None:
-        """Add the tree to its model."""
-        self.request.progress.recent_trees.append(self.request.tree)
-
-
-def _log_factor(observed: np.ndarray | float, expected: np.ndarray | float) -> np.ndarray:
-    return np.log((observed + passes.PRIOR) / (expected + passes.PRIOR))
+        rounds = fit.settings.rounds
+        last_round = rounds if until_round is None else min(rounds, until_round)
+        models.append(Model(fit, matrix, saved.get(fit.key, -1) + 1, last_round))
+
+    fit_in_tasks(matrix, [model for model in models if model.n_rows <= MAX_ROWS_PER_TASK], log)
+    for together in batched([model for model in models if model.is_due()], MODELS_PER_PASS):
+        SideBySide(matrix, together, log).fit()
+    return log.read(models).drop("fit")

@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
@@ -22,10 +22,9 @@ from shelfcast.sources.scratch import scratch_folder
 
 MISSING_BIN = 0
 
-# Values are counted by their leading binary digits, which bounds the number of distinct ones
-# however many rows there are. Whole numbers keep more digits, so that days and years stay apart.
-_11_DIGITS = np.uint32(0xFFFFE000)
-_7_DIGITS = np.uint32(0xFFFE0000)
+# Floats that agree in all but this many last bits form a range, of which there are at most 65,536.
+_RANGE_BITS = 16
+_COUNT_SCHEMA = "group string, feature int, key bigint, value float, n bigint"
 # Blocks are megabytes each, and Spark decodes a whole Parquet row group of them at once.
 _BLOCK_FILE_OPTIONS = {
     "parquet.enable.dictionary": "false",
@@ -76,19 +75,28 @@ class TrainingMatrix:
         self.folder.remove()
 
     def _find_bin_starts(self, raw: DataFrame) -> dict[str, np.ndarray]:
-        """Cut each feature into equally filled bins, or into one per value if it has few."""
-        counts = (
-            raw.mapInArrow(_count_values, "group string, feature int, value float, n bigint")
-            .groupBy("group", "feature", "value")
-            .agg(F.sum("n").alias("n"))
+        """Cut each feature at its exact quantiles, or into a bin per value if it has few.
+
+        A first pass counts ranges of values. A second counts single values, but only in the few
+        ranges that a cut falls into, so the counts stay bounded however many values there are.
+        """
+        through, n, total = F.col("through"), F.col("n"), F.col("total")
+        has_few = F.col("n_keys") <= self.bins
+
+        def bin_at(rank: Column) -> Column:
+            return F.floor(rank * self.bins / total)
+
+        cut_ranges = (
+            _ranked_counts(raw, {})
+            .where(has_few | (bin_at(through - n) != bin_at(through)))
+            .groupBy("group", "feature")
+            .agg(F.collect_list("key"))
+            .collect()
         )
-        rising = Window.partitionBy("group", "feature").orderBy("value")
-        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        middle_rank = (F.sum("n").over(rising) - F.col("n") / 2) / F.sum("n").over(whole)
-        has_few = F.count("*").over(whole) <= self.bins
-        bin_no = F.when(has_few, F.rank().over(rising)).otherwise(F.floor(middle_rank * self.bins))
+        refined = {(group, feature): np.array(keys) for group, feature, keys in cut_ranges}
         found = (
-            counts.withColumn("bin_no", bin_no)
+            _ranked_counts(raw, refined)
+            .withColumn("bin_no", F.when(has_few, through).otherwise(bin_at(through - n / 2)))
             .groupBy("group", "feature", "bin_no")
             .agg(F.min("value").alias("start"))
             .toArrow()
@@ -110,18 +118,43 @@ def save_blocks(blocks: DataFrame, folder: Location) -> DataFrame:
     return blocks.sparkSession.read.schema(blocks.schema).parquet(folder.path)
 
 
-def _count_values(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _ranked_counts(raw: DataFrame, refined: Mapping[tuple[str, int], np.ndarray]) -> DataFrame:
+    """Each range, or each value of the ``refined`` ones, with its count and those up to it."""
+    counts = (
+        raw.mapInArrow(partial(_count_values, refined), _COUNT_SCHEMA)
+        .repartition("group", "feature")
+        .groupBy("group", "feature", "key")
+        .agg(F.min("value").alias("value"), F.sum("n").alias("n"))
+    )
+    rising = Window.partitionBy("group", "feature").orderBy("value")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.withColumns(
+        {
+            "through": F.sum("n").over(rising),
+            "total": F.sum("n").over(whole),
+            "n_keys": F.count("*").over(whole),
+        }
+    )
+
+
+def _count_values(
+    refined: Mapping[tuple[str, int], np.ndarray], batches: Batches
+) -> Iterator[pa.RecordBatch]:
     for block in merge_blocks(read_blocks(batches, np.float32)):
         for feature, values in enumerate(block.matrix):
-            known = values[~np.isnan(values)]
-            digits = np.where(known == np.rint(known), _11_DIGITS, _7_DIGITS)
-            distinct, counts = np.unique(known.view(np.uint32) & digits, return_counts=True)
+            # Adding 0 turns a negative zero into a plain one.
+            distinct, counts = np.unique(values[~np.isnan(values)] + 0, return_counts=True)
+            bits = distinct.view(np.uint32).astype(np.int64)
+            ranges = bits >> _RANGE_BITS << _RANGE_BITS
+            keys = np.where(np.isin(ranges, refined.get((block.group, feature), ())), bits, ranges)
+            firsts = np.flatnonzero(np.diff(keys, prepend=-1))
             yield pa.record_batch(
                 {
-                    "group": pa.repeat(block.group, len(counts)),
-                    "feature": np.full(len(counts), feature, np.int32),
-                    "value": distinct.view(np.float32),
-                    "n": counts,
+                    "group": pa.repeat(block.group, len(firsts)),
+                    "feature": np.full(len(firsts), feature, np.int32),
+                    "key": keys[firsts],
+                    "value": distinct[firsts],
+                    "n": np.add.reduceat(counts, firsts),
                 }
             )
 

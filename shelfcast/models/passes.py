@@ -1,14 +1,6 @@
-"""The Spark jobs that boosting runs over a training matrix, each for many models at once.
+"""The Spark jobs that sum the rows of models too large for one task, many models at once."""
 
-Under Tweedie loss with power p, a set of rows with sales y and forecasts m is described by two
-sums: *observed*, of ``y * m ** (1 - p)``, and *expected*, of ``m ** (2 - p)``. The best factor for
-its forecasts is their ratio, and the loss that is then left is proportional to
-``observed ** (2 - p) * expected ** (p - 1)`` (Yang, Qian and Zou, "Insurance premium prediction via
-gradient tree-boosted Tweedie compound Poisson models", 2018). Sums can be split over tasks, so
-trees are grown exactly as if all rows were in one place.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -16,24 +8,27 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.models import histograms
 from shelfcast.models.blocks import BLOCK_SCHEMA, Batches, Block, merge_blocks, read_blocks
-from shelfcast.models.matrix import MISSING_BIN
-from shelfcast.models.trees import find_leaves, tree_scores
-
-# Added to both sums of every leaf, so that one without sales still forecasts more than 0.
-PRIOR = 1.0
-SUMS = ("rows", "observed", "expected")
-
-_HISTOGRAM_KEY = ["model", "node", "feature"]
-_HISTOGRAM_SCHEMA = "model bigint, node bigint, feature bigint, sums binary"
-_SPLIT_SCHEMA = (
-    "model bigint, node bigint, feature bigint, bin bigint, "
-    "has_missing boolean, missing_right boolean, gain float, "
-    + ", ".join(f"{side}_{name} double" for side in ("left", "right") for name in SUMS)
+from shelfcast.models.growth import siblings
+from shelfcast.models.histograms import NO_PARENT, SUMS, SplitRequest
+from shelfcast.models.trees import tree_scores
+
+# A task sends the histograms that it has gathered once they take this much memory.
+HELD_HISTOGRAM_BYTES = 256 << 20
+
+_KEY = ["model", "node", "feature"]
+_HISTOGRAM_SCHEMA = "model long, node long, feature long, bins array<short>, sums array<double>"
+_CUT_SCHEMA = "bin bigint, has_missing boolean, missing_right boolean, gain float, " + ", ".join(
+    f"{side}_{name} double" for side in ("left", "right") for name in SUMS
 )
 _ERROR_SCHEMA = "model bigint, tree bigint, deviance double, n_valid bigint, squared_error double"
 
+# The growing trees, by the position of their model.
+Requests = Mapping[int, SplitRequest]
+
 
 class Progress(NamedTuple):
     """What a task needs to know of a model in the making.
@@ -64,35 +59,37 @@ class Progress(NamedTuple):
         return latest
 
 
-class SplitRequest(NamedTuple):
-    """The leaves of a growing tree that may be split, and the rows and features to do it with."""
+def task_histograms(
+    blocks: DataFrame, bins: int, models: Sequence[Progress], requests: Requests
+) -> DataFrame:
+    """Each task's histograms of the summed leaves, under their parent and with filled bins only."""
+    return blocks.mapInArrow(partial(_sum_blocks, bins, models, requests), _HISTOGRAM_SCHEMA)
 
-    progress: Progress
-    tree: np.ndarray
-    open_leaves: np.ndarray
-    features: np.ndarray
-    row_draw: np.uint64
-    row_share: float
-    min_leaf_rows: int
 
+def next_level(
+    summed: DataFrame, last_level: DataFrame | None, bins: int, requests: Requests
+) -> DataFrame:
+    """The whole histogram and the best cut of every new leaf and feature.
 
-def best_splits(blocks: DataFrame, bins: int, requests: Sequence[SplitRequest]) -> np.ndarray:
-    """The best split of every open leaf, best first; ``model`` is the position of its request.
-
-    Tasks sum their rows into a histogram per leaf and feature. The histograms are shuffled by
-    that key, so even a root's are spread over as many tasks as there are features. No more than
-    one row per key comes back.
+    Histograms are shuffled by leaf and feature, so even a root's are spread over as many tasks as
+    there are features. The larger children come from subtracting from the ``last_level``.
     """
-    candidates = (
-        blocks.mapInArrow(partial(_sum_rows, bins, requests), _HISTOGRAM_SCHEMA)
-        .repartition(*_HISTOGRAM_KEY)
-        .sortWithinPartitions(*_HISTOGRAM_KEY)
-        .mapInArrow(partial(_cut_histograms, bins, *_limits(requests)), _SPLIT_SCHEMA)
-        .toArrow()
-        .to_pandas()
+    parts = summed.withColumn("of_parent", F.lit(0))
+    if last_level is not None:
+        parts = parts.union(last_level.select(*summed.columns, F.lit(1)))
+    return (
+        parts.repartition(*_KEY)
+        .sortWithinPartitions(*_KEY)
+        .mapInArrow(partial(_cut_children, bins, requests), f"{_HISTOGRAM_SCHEMA}, {_CUT_SCHEMA}")
     )
-    best_first = candidates.sort_values(["gain", "feature", "node"], ascending=[False, True, True])
-    return best_first.drop_duplicates(["model", "node"]).to_records(index=False)
+
+
+def best_splits(level: DataFrame) -> np.ndarray:
+    """One record per leaf: its split with the highest gain, and then the lowest feature."""
+    cut = F.struct(*level.drop("model", "node", "bins", "sums").columns)
+    best = F.max_by(cut, F.struct("gain", -F.col("feature"))).alias("best")
+    winners = level.groupBy("model", "node").agg(best).select("model", "node", "best.*")
+    return winners.toArrow().to_pandas().to_records(index=False)
 
 
 def staged_errors(blocks: DataFrame, models: Sequence[Progress]) -> pd.DataFrame:
@@ -114,116 +111,88 @@ def with_recent_trees(blocks: DataFrame, models: Sequence[Progress]) -> DataFram
     return blocks.mapInArrow(add_trees, BLOCK_SCHEMA)
 
 
-def _limits(requests: Sequence[SplitRequest]) -> tuple[np.ndarray, np.ndarray]:
-    return (
-        np.array([request.min_leaf_rows for request in requests]),
-        np.array([request.progress.power for request in requests]),
-    )
+def _filled_bins(keys: np.ndarray, sums: np.ndarray) -> dict[str, pa.Array]:
+    """Histograms as the columns of ``_HISTOGRAM_SCHEMA``."""
+    histogram, bin_no = np.nonzero(sums[:, 0])
+    offsets = np.searchsorted(histogram, np.arange(len(sums) + 1)).astype(np.int32)
+    return {
+        **dict(zip(_KEY, map(pa.array, keys.T), strict=True)),
+        "bins": pa.ListArray.from_arrays(offsets, bin_no.astype(np.int16)),
+        "sums": pa.ListArray.from_arrays(offsets * len(SUMS), sums[histogram, :, bin_no].ravel()),
+    }
 
 
-def _tweedie_terms(block: Block, scores: np.ndarray, power: float) -> tuple[np.ndarray, np.ndarray]:
-    return block.rows["sales"] * np.exp((1 - power) * scores), np.exp((2 - power) * scores)
+def _sum_blocks(
+    bins: int, models: Sequence[Progress], requests: Requests, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    held: dict[int, np.ndarray] = {}
 
+    def drain() -> Iterator[pa.RecordBatch]:
+        while held:
+            number, sums = held.popitem()
+            request = requests[number]
+            leaf, feature = np.nonzero(sums[:, :, 0].any(axis=2))
+            keys = [np.full(len(leaf), number), request.parents[leaf], request.features[feature]]
+            yield pa.record_batch(_filled_bins(np.column_stack(keys), sums[leaf, feature]))
 
-def _sum_rows(
-    bins: int, requests: Sequence[SplitRequest], batches: Batches
-) -> Iterator[pa.RecordBatch]:
     for block in merge_blocks(read_blocks(batches, np.uint8)):
-        for model, request in enumerate(requests):
-            if request.progress.group == block.group:
-                yield _histograms(block, bins + 1, model, request)
-
-
-def _histograms(block: Block, width: int, model: int, request: SplitRequest) -> pa.RecordBatch:
-    leaves, features, progress = request.open_leaves, request.features, request.progress
-    slots = np.full(len(request.tree), -1)
-    slots[leaves] = np.arange(len(leaves))
-    row_slots = slots.take(find_leaves(request.tree, block.matrix))
-    drawn = block.rows["hash"] * request.row_draw / 2.0**64 <= request.row_share
-    rows = np.flatnonzero(drawn & (row_slots >= 0))
-
-    observed, expected = _tweedie_terms(block, progress.scores(block), progress.power)
-    # As one complex number, the two terms are added up in about the time of one.
-    terms = observed.take(rows) + 1j * expected.take(rows)
-    offsets = row_slots.take(rows) * width
-    sums = np.empty((len(leaves), len(features), len(SUMS), width))
-    for position, feature in enumerate(features):
-        cells = offsets + block.matrix[feature].take(rows)
-        totals = np.zeros(len(leaves) * width, complex)
-        np.add.at(totals, cells, terms)
-        counts = np.bincount(cells, minlength=len(totals))
-        for kind, values in enumerate((counts, totals.real, totals.imag)):
-            sums[:, position, kind] = values.reshape(-1, width)
-
-    n_histograms = len(leaves) * len(features)
-    packed = pa.Array.from_buffers(
-        pa.binary(sums[0, 0].nbytes), n_histograms, [None, pa.py_buffer(sums)]
-    )
-    histograms = pa.record_batch(
-        {
-            "model": np.full(n_histograms, model),
-            "node": leaves.repeat(len(features)),
-            "feature": np.tile(features, len(leaves)),
-            "sums": packed.cast(pa.binary()),
-        }
-    )
-    return histograms.filter(sums[:, :, 0].any(axis=2).ravel())
+        for number, request in requests.items():
+            if models[number].group == block.group:
+                terms = histograms.tweedie_terms(block, models[number].scores(block), request.power)
+                more = histograms.sum_rows(block, terms, bins, request)
+                held[number] = held.get(number, 0) + more
+                if sum(sums.nbytes for sums in held.values()) > HELD_HISTOGRAM_BYTES:
+                    yield from drain()
+    yield from drain()
 
 
 def _add_histograms(width: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add up histograms that arrive sorted by key, holding one batch of them at a time."""
-    keys, sums = np.empty((0, len(_HISTOGRAM_KEY)), np.int64), np.empty((0, len(SUMS), width))
+    """Per key the sums of a child and of its parent, from parts that arrive sorted by key."""
+    shape = (2, len(SUMS), width)
+    keys, sums = np.empty((0, len(_KEY)), np.int64), np.empty((0, *shape))
     for batch in batches:
-        arrived = np.frombuffer(b"".join(batch["sums"].to_pylist())).reshape(-1, len(SUMS), width)
-        keys = np.vstack([keys, np.column_stack([batch[name] for name in _HISTOGRAM_KEY])])
-        firsts = np.flatnonzero(np.diff(keys, axis=0, prepend=-1).any(axis=1))
-        keys, sums = keys[firsts], np.add.reduceat(np.vstack([sums, arrived]), firsts)
+        arrived = np.vstack([keys, np.column_stack([batch[name] for name in _KEY])])
+        is_new = np.diff(arrived, axis=0, prepend=-2).any(axis=1)
+        slots = (np.cumsum(is_new) - 1)[len(keys) :]
+        keys = arrived[is_new]
+        sums = np.concatenate([sums, np.zeros((len(keys) - len(sums), *shape))])
+
+        part = batch["bins"].value_parent_indices().to_numpy()
+        side, bin_no = np.asarray(batch["of_parent"])[part], np.asarray(batch["bins"].flatten())
+        for kind, values in enumerate(np.asarray(batch["sums"].flatten()).reshape(-1, len(SUMS)).T):
+            cells = np.ravel_multi_index((slots[part], side, kind, bin_no), sums.shape)
+            np.add.at(sums.ravel(), cells, values)
         yield keys[:-1], sums[:-1]
         keys, sums = keys[-1:], sums[-1:]
     yield keys, sums
 
 
-def _cut_histograms(
-    bins: int, min_rows: np.ndarray, powers: np.ndarray, batches: Batches
-) -> Iterator[pa.RecordBatch]:
+def _cut_children(bins: int, requests: Requests, batches: Batches) -> Iterator[pa.RecordBatch]:
+    smaller_children = {
+        (number, parent): child
+        for number, request in requests.items()
+        for parent, child in zip(request.parents, request.summed, strict=True)
+    }
     for keys, sums in _add_histograms(bins + 1, batches):
-        model = keys[:, :1]
-        cuts = _best_cuts(sums, min_rows[model], powers[model])
-        yield pa.record_batch({**dict(zip(_HISTOGRAM_KEY, keys.T, strict=True)), **cuts})
-
-
-def _best_cuts(sums: np.ndarray, min_rows: np.ndarray, power: np.ndarray) -> dict[str, np.ndarray]:
-    """Try each cut of each histogram twice, with the missing values on either side of it."""
-
-    def loss(part: np.ndarray) -> np.ndarray:
-        return (part[:, 1] + PRIOR) ** (2 - power) * (part[:, 2] + PRIOR) ** (power - 1) - PRIOR
+        children = np.array([smaller_children.get((m, n), -1) for m, n, _ in keys.tolist()], int)
+        smaller = children >= 0
+        larger = smaller & (keys[:, 1] != NO_PARENT)
+        keys = np.vstack([keys[smaller], keys[larger]])
+        keys[:, 1] = np.concatenate([children[smaller], siblings(children[larger])])
+        rest = histograms.sibling_sums(sums[larger, 1], sums[larger, 0])
+        sums = np.concatenate([sums[smaller, 0], rest])
 
-    running = sums.cumsum(axis=2)
-    whole, below, missing = running[..., -1:], running[..., :-1], sums[..., [MISSING_BIN]]
-    left = np.concatenate([below, below - missing], axis=2)
-    right = whole - left
-    gains = (loss(whole) - loss(left) - loss(right)) * 2 / ((power - 1) * (2 - power))
-    large_enough = np.minimum(left[:, 0], right[:, 0]) >= min_rows
-    # Single precision keeps the order of summing from deciding between equally good cuts.
-    gains = np.where(large_enough, gains, -np.inf).astype(np.float32)
-
-    each, best = np.arange(len(sums)), gains.argmax(axis=1)
-    left, right = left[each, :, best], right[each, :, best]
-    second_try, last_left_bin = np.divmod(best, below.shape[2])
-    return {
-        "bin": last_left_bin + 1,
-        "has_missing": missing[:, 0, 0] > 0,
-        "missing_right": second_try == 1,
-        "gain": gains[each, best],
-        **{f"left_{name}": left[:, kind] for kind, name in enumerate(SUMS)},
-        **{f"right_{name}": right[:, kind] for kind, name in enumerate(SUMS)},
-    }
+        own = [requests[number] for number in keys[:, 0]]
+        min_rows = np.array([request.min_leaf_rows for request in own])[:, None]
+        powers = np.array([request.power for request in own])[:, None]
+        cuts = histograms.best_cuts(sums, min_rows, powers)
+        yield pa.record_batch(_filled_bins(keys, sums) | cuts)
 
 
 def _sum_errors(models: Sequence[Progress], batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in merge_blocks(read_blocks(batches, np.uint8)):
         errors = [
-            {"model": number, "tree": stage - 1, **_errors(block, scores, model.power)}
+            {"model": number, "tree": stage, **histograms.summed_errors(block, scores, model.power)}
             for number, model in enumerate(models)
             if model.group == block.group
             for stage, scores in enumerate(model.staged_scores(block))
@@ -231,14 +200,3 @@ def _sum_errors(models: Sequence[Progress], batches: Batches) -> Iterator[pa.Rec
         ]
         if errors:
             yield pa.RecordBatch.from_pylist(errors)
-
-
-def _errors(block: Block, scores: np.ndarray, power: float) -> dict[str, float]:
-    sales, valid = block.rows["sales"], block.rows["is_valid"]
-    observed, expected = _tweedie_terms(block, scores, power)
-    low, high = 1 - power, 2 - power
-    return {
-        "deviance": 2 * (sales**high / (low * high) - observed / low + expected / high).sum(),
-        "n_valid": valid.sum(),
-        "squared_error": ((np.exp(scores[valid]) - sales[valid]) ** 2).sum(),
-    }

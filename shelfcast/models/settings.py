@@ -16,6 +16,7 @@ class BoostingSettings:
         rounds: How many trees are fitted, each to what the earlier ones left unexplained.
         learning_rate: The share of each tree's correction that is applied.
         num_leaves: The most leaves that a tree may have.
+        max_depth: The most levels that a tree may have; by default only its leaves limit it.
         min_leaf_rows: The fewest rows that a leaf may be fitted on.
         bins: Into how many ranges each feature is cut.
         feature_share: The share of the features that each tree may use.
@@ -29,6 +30,7 @@ class BoostingSettings:
     rounds: int = 1400
     learning_rate: float = 0.03
     num_leaves: int = 2530
+    max_depth: int | None = None
     min_leaf_rows: int = 4095
     bins: int = 100
     feature_share: float = 0.6
@@ -43,6 +45,7 @@ class BoostingSettings:
             "rounds": self.rounds >= 1,
             "learning_rate": 0 < self.learning_rate <= 1,
             "num_leaves": self.num_leaves >= 2,
+            "max_depth": self.max_depth is None or self.max_depth >= 1,
             "min_leaf_rows": self.min_leaf_rows >= 1,
             "bins": 2 <= self.bins <= 255,
             "feature_share": 0 < self.feature_share <= 1,
@@ -54,11 +57,6 @@ class BoostingSettings:
         if wrong:
             raise ValueError(f"boosting settings out of range: {', '.join(wrong)}")
 
-    @property
-    def max_depth(self) -> int:
-        """The fewest levels that can hold ``num_leaves``; each costs a pass over the rows."""
-        return math.ceil(math.log2(self.num_leaves))
-
     def to_json(self) -> str:
         """The settings as text that is equal for equal settings."""
         return json.dumps(asdict(self), sort_keys=True)
@@ -109,8 +107,3 @@ class SearchSpace:
 
 FULL_RUN = BoostingSettings()
 FULL_SEARCH = SearchSpace()
-
-# A few small trees with large steps: twenty passes over the rows, enough to beat the rolling means.
-SHORT_RUN = BoostingSettings(rounds=5, learning_rate=0.7, num_leaves=16, min_leaf_rows=100)
-# A few small steps cannot get far from a forecast of 1, so short trials start from the mean.
-SHORT_SEARCH = SearchSpace(rounds_factor=0.001, base=BoostingSettings(start_from_mean=True))

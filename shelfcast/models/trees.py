@@ -28,6 +28,7 @@ NODE = np.dtype(
 _NODE_STRUCT = pa.struct({name: pa.from_numpy_dtype(NODE[name]) for name in NODE.names})
 TREE_SCHEMA = pa.schema(
     {
+        "fit": pa.string(),
         "group": pa.string(),
         "trial_id": pa.int32(),
         "round_no": pa.int32(),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CALENDAR_FEATURES, EVENT_LABELS
 from shelfcast.functions.dates import date_parts, parse_date
-from shelfcast.functions.keys import parse_day
+from shelfcast.functions.keys import day_label, day_range, parse_day
 
 
 def calendar_days(calendar: DataFrame) -> DataFrame:
@@ -17,6 +17,21 @@ def calendar_days(calendar: DataFrame) -> DataFrame:
     return calendar.withColumns({"d": parse_day("d"), "date": parse_date("date")})
 
 
+def continued_calendar(calendar: DataFrame, last_day: int) -> DataFrame:
+    """The calendar carried on through ``last_day``, with no weeks, events or benefit flags."""
+    end = calendar_days(calendar).orderBy(F.desc("d")).limit(1)
+    step = F.col("step")
+    date = F.date_add("date", step)
+    added = end.withColumn("step", F.explode(day_range(1, last_day - F.col("d")))).select(
+        day_label(F.col("d") + step).alias("d"),
+        date.cast("string").alias("date"),
+        ((F.col("wday") + step - 1) % 7 + 1).alias("wday"),
+        F.month(date).alias("month"),
+        F.year(date).alias("year"),
+    )
+    return calendar.unionByName(added, allowMissingColumns=True)
+
+
 def calendar_weeks(calendar: DataFrame) -> DataFrame:
     """One row per week with its ``first_d``, and the ``month`` and ``year`` of that day."""
     return (

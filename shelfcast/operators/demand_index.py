@@ -4,17 +4,19 @@ Total sales rise whenever items are added. Here each series' sales are explained
 times its department's index for the week, and the two are fitted in turn under Tweedie loss.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SERIES_KEY
 from shelfcast.config import TWEEDIE_POWER
+from shelfcast.functions.arrays import array_sum, collect_dense
+from shelfcast.operators.calendar import numbered_weeks
 from shelfcast.operators.demand import weekly_sales
 from shelfcast.operators.joins import lookup_join
 from shelfcast.sources.scratch import materialize
 
-INDEX_KEY = ["dept_id", "wm_yr_wk"]
-
 
 def demand_index(
     released: DataFrame, calendar: DataFrame, iterations: int = 10, power: float = TWEEDIE_POWER
@@ -23,30 +25,58 @@ def demand_index(
 
     Series that never sold and department-weeks without a sale are left out.
     """
-    series = Window.partitionBy(*SERIES_KEY)
-    weeks = materialize(
+    week_numbers = F.broadcast(numbered_weeks(calendar).drop("d").distinct())
+    series = materialize(
         weekly_sales(released, calendar)
-        .withColumn("sold", F.sum("units").over(series))
-        .where(F.col("sold") > 0)
-        .select(*SERIES_KEY, *INDEX_KEY, "units", "n_days")
+        .join(week_numbers, "wm_yr_wk")
+        .groupBy(*SERIES_KEY, "dept_id")
+        .agg(F.collect_list(F.struct("week_no", "units", "n_days")).alias("weeks"))
+        .where(array_sum("weeks.units") > 0)
+    )
+    weeks = series.select("dept_id", F.explode("weeks").alias("week"))
+    index = materialize(_per_department_week(weeks, F.signum(F.sum("week.units"))))
+    for _ in range(iterations):
+        index = materialize(refit_index(series, index, power))
+    relative = F.col("index") / F.avg("index").over(Window.partitionBy("dept_id"))
+    return index.join(week_numbers, "week_no").select(
+        "dept_id", "wm_yr_wk", "n_rows", relative.alias("demand_index")
     )
 
-    def observed(other_factor: str) -> Column:
-        return F.sum(F.col("units") * F.pow(other_factor, 1 - power))
 
-    def expected(other_factor: str) -> Column:
-        return F.sum(F.col("n_days") * F.pow(other_factor, 2 - power))
+def refit_index(series: DataFrame, index: DataFrame, power: float) -> DataFrame:
+    """One turn: each series' level given the ``index``, and then the index given the levels.
 
-    def per_department_week(rows: DataFrame, value: Column) -> DataFrame:
-        totals = rows.groupBy(*INDEX_KEY).agg(F.sum("n_days").alias("n_rows"), value.alias("index"))
-        return materialize(totals.where(F.col("index") > 0))
+    A series has its weeks in an array, so only the sums per department and week are shuffled.
+    """
 
-    index = per_department_week(weeks, F.signum(F.sum("units")))
-    for _ in range(iterations):
-        rows = lookup_join(weeks, index, INDEX_KEY, spread_by="item_id", how="inner")
-        level = observed("index").over(series) / expected("index").over(series)
-        index = per_department_week(
-            rows.withColumn("level", level), observed("level") / expected("level")
-        )
-    relative = F.col("index") / F.avg("index").over(Window.partitionBy("dept_id"))
-    return index.select(*INDEX_KEY, "n_rows", relative.alias("demand_index"))
+    def observed(week: Column, factor: Column) -> Column:
+        return week["units"] * F.pow(factor, 1 - power)
+
+    def expected(week: Column, factor: Column) -> Column:
+        return week["n_days"] * F.pow(factor, 2 - power)
+
+    def index_of(week: Column) -> Column:
+        return F.get("indexes", week["week_no"] - F.col("first_week_no"))
+
+    def over_weeks(term: Callable[[Column, Column], Column]) -> Column:
+        terms = F.transform("weeks", lambda week: F.zeroifnull(term(week, index_of(week))))
+        return array_sum(terms)
+
+    departments = index.groupBy("dept_id").agg(
+        F.min("week_no").alias("first_week_no"), collect_dense("week_no", "index").alias("indexes")
+    )
+    week, level = F.col("week"), F.col("level")
+    weeks = (
+        lookup_join(series, departments, ["dept_id"], spread_by="item_id", how="inner")
+        .withColumn("level", over_weeks(observed) / over_weeks(expected))
+        .withColumn("week", F.explode("weeks"))
+        .where(index_of(week).isNotNull())
+    )
+    return _per_department_week(weeks, F.sum(observed(week, level)) / F.sum(expected(week, level)))
+
+
+def _per_department_week(weeks: DataFrame, value: Column) -> DataFrame:
+    totals = weeks.groupBy("dept_id", "week.week_no").agg(
+        F.sum("week.n_days").alias("n_rows"), value.alias("index")
+    )
+    return totals.where(F.col("index") > 0)

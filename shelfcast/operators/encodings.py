@@ -79,6 +79,7 @@ def label_encodings(
 
 def join_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add what a materialized label table says of each row's item, department and category."""
+    spread_by = "id" if "id" in rows.columns else "item_id"
     for name in PRODUCT_LABELS:
         features = [
             F.col(value).alias(pattern.format(name))
@@ -87,7 +88,7 @@ def join_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
         ]
         own = labels.where(F.col("column_name") == name)
         table = own.select(F.col("label").alias(name), *features)
-        rows = lookup_join(rows, table, [name], spread_by="item_id")
+        rows = lookup_join(rows, table, [name], spread_by=spread_by)
     return rows
 
 

@@ -19,7 +19,7 @@ from shelfcast.functions.hints import unfused
 from shelfcast.functions.statistics import total
 from shelfcast.operators.calendar import calendar_features
 from shelfcast.operators.encodings import join_labels, label_encodings, with_sorted_codes
-from shelfcast.operators.prices import join_packed_prices, unpack_prices
+from shelfcast.operators.prices import folded_prices, join_packed_prices, unpack_prices
 from shelfcast.operators.release import from_release, join_release, rebase_release
 from shelfcast.operators.sales_features import (
     lag_columns,
@@ -57,12 +57,17 @@ class FeatureGrid:
 
     def stores(self) -> list[str]:
         """The stores that have a series, released or not, in sorted order."""
-        return sorted(store for (store,) in distinct_stores(self._all_series).collect())
+        return sorted(store for (store,) in distinct_stores(self._sales).collect())
 
     def encodings(self, cutoff: int | None = None) -> DataFrame:
         """The sales encodings of every item, from the sales through ``cutoff``."""
         return self._with_labels(cutoff).select(*PRODUCT_LABELS, *SALES_ENCODINGS).distinct()
 
+    def series_features(self) -> DataFrame:
+        """The features that are the same on all days of a released series."""
+        constant = [*PRODUCT_CODES, "release", *SALES_ENCODINGS]
+        return self._with_labels(None).select(*IDENTITY, *constant)
+
     def rows(
         self,
         first_day: int = 1,
@@ -123,8 +128,9 @@ class FeatureGrid:
 
     @cached_property
     def _all_series(self) -> DataFrame:
-        series = join_release(self._sales, self._calendar, self._prices)
-        return materialize(join_packed_prices(series, self._calendar, self._prices))
+        prices = folded_prices(self._prices)
+        series = join_release(self._sales, self._calendar, prices)
+        return materialize(join_packed_prices(series, self._calendar, prices))
 
     def _with_labels(self, cutoff: int | None) -> DataFrame:
         if cutoff not in self._labelled:

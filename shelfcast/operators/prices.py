@@ -13,7 +13,7 @@ from shelfcast.functions.keys import int_array
 from shelfcast.functions.statistics import exact_when_constant
 from shelfcast.operators.calendar import calendar_weeks, numbered_weeks
 from shelfcast.operators.joins import lookup_join, shuffle_join
-from shelfcast.operators.release import released_days
+from shelfcast.operators.release import released_days, released_series
 from shelfcast.operators.series import explode_days, spread_series
 from shelfcast.sources.scratch import materialize
 
@@ -27,6 +27,14 @@ def distinct_prices(prices: DataFrame) -> DataFrame:
     return _unfold_weeks(_fold_weeks(prices))
 
 
+def folded_prices(prices: DataFrame) -> DataFrame:
+    """A small stored form of ``prices``, so that all their features need only one scan of them.
+
+    ``wm_yr_wk`` is the first of a row's weeks, which is enough to find each series' release.
+    """
+    return materialize(_fold_weeks(prices))
+
+
 def _fold_weeks(prices: DataFrame) -> DataFrame:
     """Fold the weeks in which a series had the same price into bit masks.
 
@@ -35,12 +43,12 @@ def _fold_weeks(prices: DataFrame) -> DataFrame:
     """
     bit = f"pmod(wm_yr_wk, {_WEEKS_PER_MASK})"
     return prices.groupBy(*SERIES_KEY, "sell_price", F.expr(f"wm_yr_wk - {bit} AS week_0")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit})) AS week_mask")
+        F.expr(f"bit_or(shiftleft(1L, {bit})) AS week_mask"), F.min("wm_yr_wk").alias("wm_yr_wk")
     )
 
 
 def _unfold_weeks(folded: DataFrame) -> DataFrame:
-    values = folded.drop(*SERIES_KEY, "week_0", "week_mask").columns
+    values = folded.drop(*SERIES_KEY, "week_0", "week_mask", "wm_yr_wk").columns
     return (
         spread_series(folded)
         .withColumn("bit", F.explode(int_array(range(_WEEKS_PER_MASK))))
@@ -50,8 +58,12 @@ def _unfold_weeks(folded: DataFrame) -> DataFrame:
 
 
 def in_weeks(weekly: DataFrame, rows: DataFrame) -> DataFrame:
-    """Only the weeks that occur in ``rows``, which must be weeks of the calendar."""
-    return weekly.join(F.broadcast(rows.select("wm_yr_wk").distinct()), "wm_yr_wk", "left_semi")
+    """Only the weeks that occur in ``rows``, which must be weeks of the calendar.
+
+    The weeks are listed in a filter, which reaches the scan and skips the files without them.
+    """
+    weeks = sorted(week for (week,) in rows.select("wm_yr_wk").dropna().distinct().collect())
+    return weekly.where(F.col("wm_yr_wk").isin(weeks))
 
 
 def prices_in_weeks(prices: DataFrame, rows: DataFrame) -> DataFrame:
@@ -134,17 +146,17 @@ def series_price_features(weekly: DataFrame, calendar: DataFrame) -> DataFrame:
     return price_momentum(price_statistics(weekly), calendar).drop("month", "year")
 
 
-def weekly_price_features(prices: DataFrame, calendar: DataFrame) -> DataFrame:
-    """All eleven price features for every series and priced week of the calendar."""
-    weekly = _unfold_weeks(join_price_point_items(_fold_weeks(prices), prices))
+def weekly_price_features(folded: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All eleven features of ``folded_prices`` for every series and priced week of the calendar."""
+    weekly = _unfold_weeks(join_price_point_items(folded, folded))
     return series_price_features(weekly, calendar).select(*WEEK_KEY, *PRICE_FEATURES)
 
 
-def join_packed_prices(series: DataFrame, calendar: DataFrame, prices: DataFrame) -> DataFrame:
+def join_packed_prices(series: DataFrame, calendar: DataFrame, folded: DataFrame) -> DataFrame:
     """Give each series its price features as an array of the weeks from ``first_week_no`` on."""
     weeks = numbered_weeks(calendar).drop("d").distinct()
     packed = (
-        weekly_price_features(prices, calendar)
+        weekly_price_features(folded, calendar)
         .join(F.broadcast(weeks), "wm_yr_wk")
         .groupBy(*SERIES_KEY)
         .agg(
@@ -166,12 +178,13 @@ def unpack_prices(rows: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def daily_price_features(
-    released: DataFrame,
+    series: DataFrame,
     calendar: DataFrame,
     prices: DataFrame,
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """The price features for every series and released day; no price is carried forward."""
-    priced = join_packed_prices(released, calendar, prices)
+    folded = folded_prices(prices)
+    priced = join_packed_prices(released_series(series, calendar, folded), calendar, folded)
     rows = explode_days(priced, released_days(config))
     return unpack_prices(rows, calendar).select(*DAY_KEY, "price_features.*")

@@ -1,7 +1,6 @@
 """The first steps that many queries share."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +9,6 @@ from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.operators.hierarchy import LEVELS, Level
 from shelfcast.operators.joins import shuffle_join
-from shelfcast.operators.postings import add_postings, without_net_returns
 from shelfcast.operators.release import released_sales
 from shelfcast.operators.scaled_error import node_scales, node_weights, revenue_days
 from shelfcast.operators.series import join_spans
@@ -29,13 +27,6 @@ def feature_grid(tables: RetailTables, config: ForecastConfig = DEFAULT_CONFIG)
     return FeatureGrid(tables.sales, tables.calendar, tables.prices, tables.weather, config)
 
 
-def extended_grid(tables: RetailTables, config: ForecastConfig = DEFAULT_CONFIG) -> FeatureGrid:
-    """The grid to retrain on once the horizon has passed and the tills have reported its sales."""
-    sales = without_net_returns(add_postings(tables.sales, tables.postings, config))
-    all_history = replace(config, last_day=config.end_day, horizon=0)
-    return FeatureGrid(sales, tables.calendar, tables.prices, tables.weather, all_history)
-
-
 def yardsticks(
     tables: RetailTables, origins: Sequence[int], levels: Sequence[Level] = LEVELS
 ) -> DataFrame:

@@ -1,10 +1,4 @@
-"""Training, tuning and using the store models.
-
-These queries default to a short run of a few trees. Pass ``FULL_RUN`` or ``FULL_SEARCH``,
-or use the command line, for models of full size.
-"""
-
-from dataclasses import replace
+"""Training, tuning and using the store models, at full size unless other settings are passed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +6,32 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY_KEY
 from shelfcast.config import DEFAULT_CONFIG
 from shelfcast.models import forecasts, scoring
-from shelfcast.models.settings import SHORT_RUN, SHORT_SEARCH, BoostingSettings, SearchSpace
+from shelfcast.models.settings import FULL_RUN, FULL_SEARCH, BoostingSettings, SearchSpace
 from shelfcast.operators import postings, requests
+from shelfcast.operators.baseline import FORECAST_FLOOR
 from shelfcast.operators.hierarchy import hierarchy_forecasts
+from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.price_changes import changed_prices
-from shelfcast.operators.prices import weekly_price_features
+from shelfcast.operators.prices import folded_prices, weekly_price_features
 from shelfcast.operators.scaled_error import compare_forecasts
 from shelfcast.plans import tuning
 from shelfcast.plans.forecasting import ForecastRun
+from shelfcast.plans.rolling import RollingRun, extended_grid
 from shelfcast.plans.training import train_stores
-from shelfcast.queries.common import extended_grid, feature_grid, work_folder, yardsticks
+from shelfcast.queries.common import feature_grid, work_folder, yardsticks
 from shelfcast.queries.evaluation import baseline_forecast
+from shelfcast.sources.schemas import small_table
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.tables import RetailTables
 
 TUNING_STORE = "CA_1"
-SHORT_SEARCH_PER_STORE = replace(SHORT_SEARCH, trials=3)
 
 _FIT_SIZES = ["store_id", "n_train", "n_valid"]
 _FIT_ERRORS = ["valid_rmse", "mean_rmse"]
+_VALIDATION_SCHEMA = (
+    "store_id string, item_id string, d int, trial_id int, learning_rate double, rounds int, "
+    "sales int, baseline double, forecast double"
+)
 
 
 def export_store_grids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,7 @@ def export_store_grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_store_models(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Train and save a boosted model per store; report its error beside that of the mean."""
     run = ForecastRun(spark, work_folder(spark))
@@ -52,8 +53,23 @@ def train_store_models(
     return manifest.select(*_FIT_SIZES, "rounds", "learning_rate", *_FIT_ERRORS)
 
 
+def resume_full_training(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
+) -> DataFrame:
+    """Train in two sittings, the second from the rounds that the first saved, and score the models.
+
+    Returns the validation days and the horizon, with how many rounds the restart took over.
+    """
+    grid, folder = feature_grid(RetailTables(spark, data_dir)), work_folder(spark)
+    ForecastRun(spark, folder).train(grid, settings, until_round=settings.rounds // 2)
+    run = ForecastRun(spark, folder)
+    manifest = run.train(grid, settings).select("store_id", "n_train", "rounds", "rounds_kept")
+    rows = run.grids.read().where(F.col("d") > grid.config.last_day - grid.config.valid_days)
+    return run.models.predict(rows, [*DAY_KEY, "sales"]).join(F.broadcast(manifest), "store_id")
+
+
 def forecast_all_series(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """From the four inputs to a stored forecast of every item in every store over the horizon."""
     run = ForecastRun(spark, work_folder(spark))
@@ -61,7 +77,7 @@ def forecast_all_series(
 
 
 def forecast_hierarchy_levels(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """The same forecasts summed to all twelve levels of the hierarchy."""
     grid = feature_grid(RetailTables(spark, data_dir))
@@ -77,7 +93,7 @@ def check_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_forecast_requests(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Train and save the models, then give each request its forecast or say what was not found."""
     tables, run = RetailTables(spark, data_dir), ForecastRun(spark, work_folder(spark))
@@ -86,17 +102,17 @@ def answer_forecast_requests(
 
 
 def rescore_after_price_changes(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Forecast, then update the stored forecasts for the price changes with the same models."""
     tables, run = RetailTables(spark, data_dir), ForecastRun(spark, work_folder(spark))
     run.run(feature_grid(tables), settings)
-    in_force = materialize(changed_prices(tables.prices, tables.price_changes))
+    in_force = folded_prices(changed_prices(tables.prices, tables.price_changes))
     return run.rescore(weekly_price_features(in_force, tables.calendar), tables.calendar)
 
 
 def retrain_after_new_sales(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Train and save the models on a history that the till postings extend by the horizon."""
     grid = extended_grid(RetailTables(spark, data_dir))
@@ -104,8 +120,20 @@ def retrain_after_new_sales(
     return manifest.select(*_FIT_SIZES, *_FIT_ERRORS)
 
 
+def forecast_next_horizon(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
+) -> DataFrame:
+    """Forecast, then roll that run on by a horizon; return the new forecasts with some features."""
+    tables, run = RetailTables(spark, data_dir), ForecastRun(spark, work_folder(spark))
+    run.run(feature_grid(tables), settings)
+    published = RollingRun(run, tables).roll_on(settings)
+    shown = ["sell_price", "price_mean", "lag_28", "rolling_mean_60", "tm_dw"]
+    rows = run.horizon_rows().select(*DAY_KEY, "step", *shown)
+    return shuffle_join(rows, published.drop("step"), DAY_KEY)
+
+
 def boosting_curve(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Each store's training deviance and validation error after every boosting round."""
     trees = forecasts.fit_stores(feature_grid(RetailTables(spark, data_dir)), settings)
@@ -114,7 +142,7 @@ def boosting_curve(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """The features of each store's model, ranked by the deviance that their splits removed."""
     trees = forecasts.fit_stores(feature_grid(RetailTables(spark, data_dir)), settings)
@@ -122,13 +150,20 @@ def feature_importance(
     return ranked.withColumnRenamed("group", "store_id").drop("trial_id")
 
 
+def feature_group_ablation(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
+) -> DataFrame:
+    """What each group of features is worth: the holdout deviance of models refitted without it."""
+    return forecasts.ablation(feature_grid(RetailTables(spark, data_dir)), settings)
+
+
 def linear_tweedie_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast of the horizon from a log-linear model per store, as a rival to the trees."""
     return forecasts.linear_forecast(feature_grid(RetailTables(spark, data_dir)))
 
 
 def holdout_forecast(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Forecasts of the holdout days beside their sales, from models that never saw those days."""
     cutoff, end = DEFAULT_CONFIG.holdout_cutoff, DEFAULT_CONFIG.holdout_end
@@ -137,7 +172,7 @@ def holdout_forecast(
 
 
 def rolling_origin_backtest(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN, n_origins: int = 3
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN, n_origins: int = 3
 ) -> DataFrame:
     """Forecasts of each of the last horizons of history, from models refitted at its start."""
     last_day, horizon = DEFAULT_CONFIG.last_day, DEFAULT_CONFIG.horizon
@@ -147,7 +182,7 @@ def rolling_origin_backtest(
 
 
 def score_horizon_forecast(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """The weighted scaled error of the models, the baseline and 0 against the tills' sales."""
     tables = RetailTables(spark, data_dir)
@@ -161,7 +196,7 @@ def score_horizon_forecast(
 
 
 def tune_store_model(
-    spark: SparkSession, data_dir: str, space: SearchSpace = SHORT_SEARCH, store: str = TUNING_STORE
+    spark: SparkSession, data_dir: str, space: SearchSpace = FULL_SEARCH, store: str = TUNING_STORE
 ) -> DataFrame:
     """Try random boosting settings on one store's holdout days, and mark the best."""
     run = ForecastRun(spark, work_folder(spark))
@@ -170,8 +205,32 @@ def tune_store_model(
     return trials.select("trial_id", *tuning.SEARCHED_SETTINGS, *scores)
 
 
+def validate_tuned_settings(
+    spark: SparkSession, data_dir: str, space: SearchSpace = FULL_SEARCH, store: str = TUNING_STORE
+) -> DataFrame:
+    """Carry one store's best trial to all stores, and forecast the last days beside the baseline.
+
+    Neither the search nor the fits see those days. Without a trial there are no rows.
+    """
+    grid, run = feature_grid(RetailTables(spark, data_dir)), ForecastRun(spark, work_folder(spark))
+    best = run.tune(grid, space, [store]).where("is_best").first()
+    if best is None:
+        return small_table(spark, [], _VALIDATION_SCHEMA)
+    saved = run.trials.save_settings(BoostingSettings.from_json(best["settings"]))
+    settings = BoostingSettings.from_json(saved.read_text())
+    days, mean = grid.config.horizon, f"rolling_mean_{max(grid.config.windows)}"
+    scored = forecasts.backtest(grid, [grid.config.last_day - days], days, settings, [mean])
+    return scored.select(
+        *DAY_KEY,
+        *(F.lit(best[name]).alias(name) for name in ("trial_id", "learning_rate", "rounds")),
+        "sales",
+        (F.col(mean) + FORECAST_FLOOR).alias("baseline"),
+        "forecast",
+    )
+
+
 def tune_and_train_all_stores(
-    spark: SparkSession, data_dir: str, space: SearchSpace = SHORT_SEARCH_PER_STORE
+    spark: SparkSession, data_dir: str, space: SearchSpace = FULL_SEARCH
 ) -> DataFrame:
     """Search settings in every store, then train and save each store's model with its best."""
     run = ForecastRun(spark, work_folder(spark))

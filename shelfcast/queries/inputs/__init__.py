@@ -1,12 +1,26 @@
 """Checking the inputs, and making them smaller."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.columns import SERIES_KEY
+from shelfcast.functions.keys import parse_day
 from shelfcast.operators import validation
 from shelfcast.operators.column_stats import narrow_types, numeric_ranges
+from shelfcast.operators.lookup_keys import key_report
 from shelfcast.queries.common import work_folder
 from shelfcast.sources.schemas import small_table
-from shelfcast.sources.tables import FORECAST_INPUTS, SALES, RetailTables
+from shelfcast.sources.tables import (
+    CALENDAR,
+    FORECAST_INPUTS,
+    PAST_FORECASTS,
+    PRICE_CHANGES,
+    PRICES,
+    SALES,
+    WEATHER,
+    RetailTables,
+)
 
 NARROWING_SCHEMA = (
     "source string, column_name string, min_value double, max_value double, narrow_type string"
@@ -21,6 +35,22 @@ def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table that is attached to the series-days, its repeated keys and what they add."""
+    tables = RetailTables(spark, data_dir)
+    sources = {
+        CALENDAR: (tables.calendar.withColumn("d", parse_day("d")), [], "d"),
+        WEATHER: (tables.as_stored(WEATHER).withColumn("d", parse_day("d")), ["state_id"], "d"),
+        PRICES: (tables.prices, SERIES_KEY, "wm_yr_wk"),
+        PRICE_CHANGES: (tables.price_changes, SERIES_KEY, "wm_yr_wk"),
+        PAST_FORECASTS: (tables.past_forecasts, SERIES_KEY, "d"),
+    }
+    reports = (
+        key_report(name, *keyed, tables.series, tables.calendar) for name, keyed in sources.items()
+    )
+    return reduce(DataFrame.union, reports)
+
+
 def narrow_numeric_types(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the four inputs to ``out`` in the smallest safe types; report each column's type."""
     tables, out = RetailTables(spark, data_dir), out or work_folder(spark)

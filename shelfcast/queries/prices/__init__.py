@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.columns import PRICE_MOMENTUM, WEEK_KEY
 from shelfcast.operators import prices, sketches
-from shelfcast.operators.release import released_series
 from shelfcast.sources.tables import RetailTables
 
 
@@ -33,5 +32,4 @@ def price_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each released series-day with the eleven price features of its week."""
     tables = RetailTables(spark, data_dir)
-    on_sale = released_series(tables.series, tables.calendar, tables.prices)
-    return prices.daily_price_features(on_sale, tables.calendar, tables.prices)
+    return prices.daily_price_features(tables.series, tables.calendar, tables.prices)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models.settings import SHORT_RUN, BoostingSettings
+from shelfcast.models.settings import FULL_RUN, BoostingSettings
 from shelfcast.operators.requests import answer_totals, forecastable_series
 from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.queries.common import feature_grid, work_folder
@@ -48,11 +48,11 @@ def stream_request_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_forecast_answers(
-    spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
     """Train and save the store models, then answer the requests from them as they arrive."""
     tables, folder = RetailTables(spark, data_dir), work_folder(spark)
     run = ForecastRun(spark, f"{folder}/run")
-    run.train(feature_grid(tables), settings)
+    run.run(feature_grid(tables), settings)
     job = ForecastAnswers(f"{folder}/answers", run)
     return answer_totals(job.catch_up(tables.stream(REQUESTS)))

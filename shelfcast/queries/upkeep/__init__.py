@@ -1,10 +1,10 @@
 """Taking in what arrives after the inputs were cut: till postings, price changes and new runs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
 from shelfcast.operators import postings
-from shelfcast.operators.price_changes import changed_prices
 from shelfcast.plans.prices import PriceFeatureTable, PriceTable
 from shelfcast.plans.publishing import LatestForecasts
 from shelfcast.plans.sales import SalesFeatureTable, SalesHistory, quarantine
@@ -65,13 +65,15 @@ def refresh_price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RetailTables(spark, data_dir)
     features = PriceFeatureTable(spark, work_folder(spark), tables.calendar)
     features.create(tables.prices)
-    in_force = materialize(changed_prices(tables.prices, tables.price_changes))
-    features.refresh(in_force, tables.price_changes)
-    return features.table.read()
+    features.refresh(tables.price_changes)
+    return features.read()
 
 
 def publish_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the past runs into one table with the freshest forecast per series and day."""
+    """Publish the newest run and then the others, keeping each series-day's freshest forecast."""
     latest = LatestForecasts(spark, work_folder(spark))
-    latest.publish(RetailTables(spark, data_dir).past_forecasts)
+    runs = RetailTables(spark, data_dir).past_forecasts
+    is_newest = F.col("run_id") == runs.agg(F.max("run_id")).first()[0]
+    latest.publish(runs.where(is_newest))
+    latest.publish(runs.where(~is_newest))
     return latest.table.read()

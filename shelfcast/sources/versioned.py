@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.columns import SERIES_KEY
 from shelfcast.sources.files import Location
 from shelfcast.sources.scratch import materialize
 
 MAX_FOLDERS_PER_PARTITION = 16
+SERIES_BUCKETS = 32
 
 _PARTITION = "part"
 _EMPTY_TEXT_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -160,3 +162,23 @@ class VersionedTable:
             notes={**before.notes, **(notes or {})},
         )
         (self.root / f"versions/{after.number:010d}.json").create_text(json.dumps(asdict(after)))
+
+
+class SeriesTable(VersionedTable):
+    """A table partitioned by a hash of the series, so that an update rewrites only some buckets.
+
+    Tables with the same number of ``buckets`` put a series into partitions of the same name.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = SERIES_BUCKETS) -> None:
+        bucket, suffix = F.pmod(F.xxhash64(*SERIES_KEY), F.lit(buckets)), f"-of-{buckets}"
+        super().__init__(spark, path, F.concat(bucket.cast("string"), F.lit(suffix)))
+        if not all(name.endswith(suffix) for name in self.version().folders):
+            raise ValueError(f"the table in {path} does not have {buckets} buckets")
+
+    def overwrite(
+        self, rows: DataFrame, partitions: Iterable[str] = (), notes: Notes | None = None
+    ) -> None:
+        """Gather each bucket's rows first, or every task would write a file to every bucket."""
+        gathered = rows.withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        super().overwrite(gathered.drop(_PARTITION), partitions, notes)

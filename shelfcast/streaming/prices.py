@@ -1,13 +1,10 @@
 """Jobs on the stream of price changes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES_KEY
-from shelfcast.operators.joins import shuffle_join
 from shelfcast.operators.prices import price_summary
 from shelfcast.plans.prices import PriceTable
-from shelfcast.sources.versioned import VersionedTable
+from shelfcast.sources.versioned import SERIES_BUCKETS, SeriesTable
 from shelfcast.streaming.job import StreamJob
 
 
@@ -17,24 +14,16 @@ class PriceStatistics(StreamJob):
     Applying a change again has no effect, so this job needs no record of what it has seen.
     """
 
-    def __init__(self, path: str, prices: DataFrame) -> None:
+    def __init__(self, path: str, prices: DataFrame, buckets: int = SERIES_BUCKETS) -> None:
         super().__init__(prices.sparkSession, path)
-        self.prices = PriceTable(self.spark, f"{path}/prices")
-        self.statistics = VersionedTable(self.spark, f"{path}/statistics", F.col("store_id"))
+        self.prices = PriceTable(self.spark, f"{path}/prices", buckets)
+        self.statistics = SeriesTable(self.spark, f"{path}/statistics", buckets)
         self.prices.create(prices)
 
     def process(self, batch: DataFrame) -> None:
         self.prices.apply(batch)
-        prices = self.prices.read()
-        if not self.statistics.exists():
-            self.statistics.overwrite(price_summary(prices))
-            return
-        changed = batch.select(*SERIES_KEY).distinct()
-        stores = self.statistics.partitions_of(batch)
-        prices = prices.where(F.col("store_id").isin(stores))
-        redone = price_summary(shuffle_join(prices, changed, SERIES_KEY, "left_semi"))
-        kept = shuffle_join(self.statistics.read(stores), changed, SERIES_KEY, "left_anti")
-        self.statistics.overwrite(redone.unionByName(kept), stores)
+        touched = self.statistics.partitions_of(batch) if self.statistics.exists() else None
+        self.statistics.overwrite(price_summary(self.prices.read(touched)), touched or ())
 
     def read(self) -> DataFrame:
         return self.statistics.read()

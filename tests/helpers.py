@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.settings import BoostingSettings
 from shelfcast.queries.definitions import plain_sql
 from shelfcast.sources.tables import SCHEMAS
 
+FEW_TREES = BoostingSettings(rounds=5, learning_rate=0.7, num_leaves=16, min_leaf_rows=100)
 TEST_SESSION = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",

@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.columns import DAY_KEY
-from shelfcast.models import boosting, passes, scoring
-from shelfcast.models.boosting import Fit, boost, fit_boosted
+from shelfcast.models import boosting, large_fits, passes, scoring, small_fits
+from shelfcast.models.boosting import boost, fit_boosted
+from shelfcast.models.growth import Fit
 from shelfcast.models.linear import fit_linear, predict_linear
 from shelfcast.models.matrix import TrainingMatrix
+from shelfcast.models.round_log import RoundLog
 from shelfcast.models.settings import FULL_SEARCH, BoostingSettings
-from tests.helpers import deviance, rows, session_settings
+from tests.helpers import Stopped, deviance, rows, session_settings, stop_on_call
 
 FEATURES = ["level", "weekend", "price", "noise"]
 SMALL = BoostingSettings(
@@ -53,6 +55,18 @@ def small_forecasts(table) -> np.ndarray:
     return forecasts(table, fit_boosted(table, FEATURES, SMALL))["forecast"].to_numpy()
 
 
+@pytest.fixture
+def spread(monkeypatch) -> None:
+    """No model counts as small enough for a single task."""
+    monkeypatch.setattr(boosting, "MAX_ROWS_PER_TASK", 0)
+
+
+@pytest.fixture(params=["in one task", "spread"])
+def either_plan(request) -> None:
+    if request.param == "spread":
+        request.getfixturevalue("spread")
+
+
 def forecasts(table, trees) -> pd.DataFrame:
     scored = scoring.predict(table, trees, FEATURES, table.columns)
     return scored.toArrow().to_pandas().sort_values(DAY_KEY)
@@ -80,8 +94,8 @@ def exhaustive_tree(days: pd.DataFrame, forecast: pd.Series, depth: int) -> pd.S
     return pd.concat([exhaustive_tree(part, forecast, depth - 1) for part in best])
 
 
-def test_the_distributed_fit_equals_an_exhaustive_search(table):
-    settings = replace(SMALL, rounds=2, feature_share=1, row_share=1)
+def test_the_distributed_fit_equals_an_exhaustive_search(table, either_plan):
+    settings = replace(SMALL, rounds=2, max_depth=2, feature_share=1, row_share=1)
     scored = forecasts(table, fit_boosted(table.repartition(6), FEATURES, settings))
     for _, days in scored.groupby("store_id"):
         wanted = pd.Series(1.0, days.index)
@@ -115,7 +129,7 @@ def test_importance_puts_the_planted_effects_before_the_noise(trees):
 
 
 def test_partitions_batches_and_shards_do_not_change_a_forecast(
-    spark, table, small_forecasts, monkeypatch
+    spark, table, small_forecasts, either_plan, monkeypatch
 ):
     monkeypatch.setattr(scoring, "ROWS_IN_MEMORY", 500)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
@@ -123,8 +137,10 @@ def test_partitions_batches_and_shards_do_not_change_a_forecast(
     np.testing.assert_allclose(scored["forecast"], small_forecasts, rtol=1e-9)
 
 
-def test_other_trials_and_saved_scores_do_not_change_a_model(table, small_forecasts, monkeypatch):
-    monkeypatch.setattr(boosting, "LEVELS_PER_SAVE", 1)
+def test_other_trials_and_saved_scores_do_not_change_a_model(
+    table, small_forecasts, spread, monkeypatch
+):
+    monkeypatch.setattr(large_fits, "ROUNDS_PER_SAVE", 1)
     shorter = replace(SMALL, rounds=2, seed=1)
     with TrainingMatrix(table, FEATURES, SMALL.bins) as matrix:
         trees = boost(matrix, [Fit("up", shorter, 1), Fit("down", SMALL), Fit("up", SMALL)])
@@ -135,7 +151,7 @@ def test_other_trials_and_saved_scores_do_not_change_a_model(table, small_foreca
 
 
 def test_losing_the_cached_rows_midway_does_not_change_a_model(
-    spark, table, small_forecasts, monkeypatch
+    spark, table, small_forecasts, spread, monkeypatch
 ):
     search = passes.best_splits
 
@@ -145,11 +161,67 @@ def test_losing_the_cached_rows_midway_does_not_change_a_model(
         return splits
 
     monkeypatch.setattr(passes, "best_splits", search_then_lose_the_cache)
-    monkeypatch.setattr(boosting, "LEVELS_PER_SAVE", 4)
+    monkeypatch.setattr(large_fits, "ROUNDS_PER_SAVE", 2)
     scored = forecasts(table, fit_boosted(table, FEATURES, SMALL))
     np.testing.assert_allclose(scored["forecast"], small_forecasts, rtol=1e-9)
 
 
+def test_a_stopped_fit_carries_on_from_its_saved_rounds(
+    spark, table, small_forecasts, either_plan, tmp_path, monkeypatch
+):
+    for plan in (small_fits, large_fits):
+        monkeypatch.setattr(plan, "ROUNDS_PER_SAVE", 3)
+    fits, log = [Fit("up", SMALL), Fit("down", SMALL)], RoundLog(spark, str(tmp_path))
+    stop_on_call(monkeypatch, log, "add", 2)
+    with pytest.raises(Stopped), TrainingMatrix(table, FEATURES, SMALL.bins) as matrix:
+        boost(matrix, fits, log)
+    assert list(log.last_rounds().values()) == [2, 2]
+
+    saved_files = {file.name for file in tmp_path.rglob("*.parquet")}
+    with TrainingMatrix(table.repartition(3), FEATURES, SMALL.bins) as matrix:
+        trees = boost(matrix, fits, RoundLog(spark, str(tmp_path)))
+    assert saved_files < {path.rpartition("/")[2] for path in trees.inputFiles()}
+    assert trees.count() == 2 * (SMALL.rounds + 1)
+    np.testing.assert_allclose(forecasts(table, trees)["forecast"], small_forecasts, rtol=1e-9)
+
+
+def test_tasks_send_filled_bins_of_one_child_and_one_split_per_leaf_comes_back(
+    table, spread, monkeypatch
+):
+    sent, collected = [], []
+    next_level, best_splits = passes.next_level, passes.best_splits
+
+    def watched_level(summed, *others):
+        sent.append(summed.collect())
+        return next_level(summed, *others)
+
+    def watched_splits(level):
+        collected.append(best_splits(level))
+        return collected[-1]
+
+    monkeypatch.setattr(passes, "next_level", watched_level)
+    monkeypatch.setattr(passes, "best_splits", watched_splits)
+    settings = replace(SMALL, rounds=1, max_depth=2, feature_share=1, row_share=1)
+    fit_boosted(table.where("store_id = 'up'"), FEATURES, settings)
+    assert [sorted(splits["node"]) for splits in collected] == [[0], [1, 2]]
+    at_root, below = ([count for row in level for count in row["sums"][::3]] for level in sent)
+    assert min(at_root + below) > 0 and 2 * sum(below) <= sum(at_root) == 1800 * len(FEATURES)
+
+
+def test_an_unbalanced_tree_can_use_all_its_leaves(table):
+    doubling = table.withColumn("sales", F.pow(10, F.log2(F.greatest("level", F.lit(1))) + 1))
+    settings = replace(SMALL, rounds=1, feature_share=1, row_share=1)
+    trees = fit_boosted(doubling, ["level"], settings).where("round_no = 1")
+    assert set(rows(trees.select(F.size("nodes"), F.array_max("nodes.depth")))) == {(7, 3)}
+
+
+def test_values_that_differ_only_in_late_digits_get_all_their_bins(table):
+    close = table.withColumn("close", 1000 + F.col("d") / 1024)
+    with TrainingMatrix(close, ["close"], 100) as matrix:
+        starts = matrix.bin_starts["up"][0]
+    np.testing.assert_array_equal(starts[1:], 1000 + np.arange(4, 301, 3) / 1024)
+
+
 def test_a_feature_with_many_values_gets_equally_filled_bins(table):
     cubed = table.withColumn("cube", F.pow(F.col("d") - 100, 3))
     with TrainingMatrix(cubed, ["cube"], 10) as matrix:

@@ -1,17 +1,20 @@
 """The command line, from the inputs to the forecast of one item."""
 
 import shutil
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.cli import main
+from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.plans.grids import StoreGrids
 from shelfcast.plans.training import StoreModels
 from shelfcast.sources.tables import FORECAST_INPUTS
 from tests.helpers import assert_same, connect, open_tables
 
-STUMPS = ["--short", "--settings", '{"rounds": 1, "num_leaves": 2}']
+STUMPS = ["--settings", '{"rounds": 1, "num_leaves": 2, "min_leaf_rows": 100}']
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +67,29 @@ def test_retraining_replaces_the_models(spark, run, data_dir, output, tmp_path):
     assert after["n_train"] > before["n_train"] and after["model_path"] != before["model_path"]
 
 
+def test_tuning_forecasts_a_store_that_opened_after_the_holdout_days(
+    spark, test_data, output, tmp_path
+):
+    tables = shutil.copytree(test_data / "sf0.001", tmp_path / "t", copy_function=shutil.copyfile)
+    opened_late = "FROM weekly_prices WHERE store_id <> 'CA_2' OR wm_yr_wk >= 11520"
+    connection = connect(test_data / "sf0.001")
+    pq.write_table(pa.table(connection.sql(opened_late)), tables / "weekly_prices.parquet")
+    search = ["--trials", "2", "--rounds-factor", "0.002", "--run", f"{tmp_path}/run"]
+    best = output("tune", "--data", str(tables), *search, *STUMPS).collect()
+    run = ForecastRun(spark, f"{tmp_path}/run")
+    assert len(best) == 9 and not run.forecasts.read(["CA_2"]).isEmpty()
+    saved = Path(best[0]["settings_file"]).read_text()
+    assert saved == run.models.entries()[best[0]["store_id"]]["settings"]
+
+
+@pytest.mark.parametrize(
+    ("command", "definition"),
+    [("refresh-sales", "refresh_sales_features"), ("refresh-prices", "refresh_price_features")],
+)
+def test_the_features_of_a_run_are_refreshed(run, data_dir, expected, output, command, definition):
+    assert_same(output(command, "--data", data_dir, "--run", run), expected(definition))
+
+
 def test_answer(run, data_dir, expected, output):
     answers = output("answer", "--data", data_dir, "--run", run)
     assert_same(answers.drop("step", "forecast").distinct(), expected("check_requests"))

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators import joins
+from shelfcast.operators.demand_index import refit_index
+from shelfcast.operators.postings import hierarchy_revenue
 from shelfcast.queries import evaluation, features
 from shelfcast.queries.common import feature_grid
 from tests.helpers import assert_same, final_plan, session_settings
@@ -55,6 +57,21 @@ def test_only_the_needed_day_columns_are_read(tables):
     assert "ReadSchema: struct<d_1900:int,d_1901:int,d_1902:int>" in plan.toString()
 
 
+def test_the_weeks_of_a_batch_of_postings_reach_the_scan_of_the_prices(spark, tables, capsys):
+    batch = tables.postings.where("d = 1942")
+    revenue = hierarchy_revenue(batch, tables.series, tables.calendar, tables.prices)
+    revenue.explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(wm_yr_wk,\d+\)", capsys.readouterr().out)
+
+
+def test_a_turn_of_the_demand_index_shuffles_no_series(spark):
+    week = "named_struct('week_no', 1, 'units', id + 1, 'n_days', 7)"
+    series = spark.range(9).selectExpr("id AS item_id", "id % 2 dept_id", f"array({week}) AS weeks")
+    index = spark.range(2).selectExpr("id AS dept_id", "1 AS week_no", "1D AS index")
+    keys = re.findall(r"hashpartitioning\((\w+)", final_plan(refit_index(series, index, 1.1)))
+    assert set(keys) == {"dept_id"}
+
+
 @pytest.fixture
 def hot_join(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id % 1000) AS key")

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.config import DEFAULT_CONFIG
 from shelfcast.operators.release import released_days, released_sales
 from shelfcast.operators.sales_features import sales_features
-from shelfcast.plans.prices import PriceFeatureTable, PriceTable
+from shelfcast.plans.prices import PriceFeatureTable
 from shelfcast.plans.publishing import LatestForecasts
 from shelfcast.plans.sales import SalesFeatureTable, SalesHistory, quarantine
 from shelfcast.queries.common import released
+from shelfcast.sources.versioned import SeriesTable
+from shelfcast.streaming.prices import PriceStatistics
 from tests.helpers import Stopped, assert_same, rows, stop_on_call
 
 
@@ -58,17 +60,35 @@ def test_refreshed_sales_features_equal_a_rebuild_from_the_merged_history(spark,
 
 
 def test_price_changes_may_come_newest_first_and_twice(spark, tables, expected, tmp_path):
-    prices = PriceTable(spark, str(tmp_path / "prices"))
     features = PriceFeatureTable(spark, str(tmp_path / "features"), tables.calendar)
-    prices.create(tables.prices)
     features.create(tables.prices)
     newer = F.col("changed_at") >= "2016-06-02"
     for part in (newer, ~newer, ~newer):
-        changes = tables.price_changes.where(part)
-        prices.apply(changes)
-        features.refresh(prices.read(), changes)
-    assert_same(prices.read(), expected("upsert_weekly_prices"))
-    assert_same(features.table.read(), expected("refresh_price_features"))
+        features.refresh(tables.price_changes.where(part))
+    assert_same(features.prices.read(), expected("upsert_weekly_prices"))
+    assert_same(features.read(), expected("refresh_price_features"))
+
+
+def test_one_price_change_reads_and_rewrites_one_bucket(spark, tables, tmp_path, monkeypatch):
+    features = PriceFeatureTable(spark, str(tmp_path / "features"), tables.calendar)
+    features.create(tables.prices)
+    job = PriceStatistics(str(tmp_path / "stream"), tables.prices)
+    job.process(tables.price_changes.limit(0))
+    stored = [features.weeks, features.points, job.prices.table, job.statistics]
+    before, read, original = [table.version().folders for table in stored], [], SeriesTable.read
+
+    def watched_read(table, partitions=None):
+        read.append(partitions)
+        return original(table, partitions)
+
+    monkeypatch.setattr(SeriesTable, "read", watched_read)
+    change = tables.price_changes.orderBy("change_id").limit(1)
+    features.refresh(change)
+    job.process(change)
+    assert read and all(len(partitions) == 1 for partitions in read)
+    for table, old in zip(stored, before, strict=True):
+        new = table.version().folders
+        assert sum(new[name] != old.get(name) for name in new) == 1 < len(old) / 10
 
 
 def test_runs_may_be_published_in_any_order_and_twice(spark, tables, expected, tmp_path):
