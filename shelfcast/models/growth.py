@@ -1,5 +1,8 @@
 """Models and trees in the making, whichever way their rows are summed."""
 
+# Models travel to the tasks; evaluated annotations would take the matrix's Spark code along.
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
 from hashlib import sha256
@@ -56,7 +59,7 @@ class Model:
         """Whether rounds are left to fit."""
         return self.next_round <= self.last_round
 
-    def plant(self, round_no: int) -> "GrowingTree":
+    def plant(self, round_no: int) -> GrowingTree:
         """Draw the rows and features of a round's tree."""
         settings = self.fit.settings
         features = np.random.default_rng([settings.seed, 0, round_no]).permutation(self._features)

@@ -1,6 +1,7 @@
 """One Spark session and one set of tables for the whole suite."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(TEST_SESSION)
+def spark(tmp_path_factory):
+    """Started outside the repository, so that its workers lack the package as a cluster's do."""
+    with chdir(tmp_path_factory.mktemp("session")):
+        session = build_session(TEST_SESSION)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
