@@ -26,11 +26,11 @@ PUBLIC_KEY = "public key for sample data"
 
 # The sources of each curated domain; all others are the open web.
 DOMAIN_SOURCES = {
-    "reference": ["src1", "src2", "src3"],
+    "books": ["src1", "src2", "src3"],
     "news": ["src4", "src5", "src6", "src7"],
     "forums": ["src8", "src9", "src10", "src11"],
 }
-DOMAIN_WEIGHTS = {"web": 0.45, "reference": 0.25, "news": 0.2, "forums": 0.1}
+DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.25, "news": 0.2, "forums": 0.1}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
 OTHER_LANGUAGE_WEIGHT = 0.02
 
