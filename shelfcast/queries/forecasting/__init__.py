@@ -16,7 +16,7 @@ from shelfcast.operators.prices import folded_prices, weekly_price_features
 from shelfcast.operators.scaled_error import compare_forecasts
 from shelfcast.plans import tuning
 from shelfcast.plans.forecasting import ForecastRun
-from shelfcast.plans.rolling import RollingRun, extended_grid
+from shelfcast.plans.rolling import RollingRun
 from shelfcast.plans.training import train_stores
 from shelfcast.queries.common import feature_grid, work_folder, yardsticks
 from shelfcast.queries.evaluation import baseline_forecast
@@ -114,9 +114,10 @@ def rescore_after_price_changes(
 def retrain_after_new_sales(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = FULL_RUN
 ) -> DataFrame:
-    """Train and save the models on a history that the till postings extend by the horizon."""
-    grid = extended_grid(RetailTables(spark, data_dir))
-    manifest = ForecastRun(spark, work_folder(spark), grid.config).train(grid, settings)
+    """Train the models, then replace them with ones that also know the tills' horizon sales."""
+    tables, run = RetailTables(spark, data_dir), ForecastRun(spark, work_folder(spark))
+    run.train(feature_grid(tables), settings)
+    manifest = RollingRun(run, tables).retrain(settings)
     return manifest.select(*_FIT_SIZES, *_FIT_ERRORS)
 
 
