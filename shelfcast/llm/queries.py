@@ -86,8 +86,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents that the training recipe uses, once per epoch, without their texts."""
-    return mix_sources(read_table(spark, data_dir, "documents"), training_recipe()).drop("text")
+    """The documents that the training recipe uses, once per epoch."""
+    return mix_sources(read_table(spark, data_dir, "documents"), training_recipe())
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
