@@ -181,7 +181,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _grid(spark: SparkSession, args: Namespace) -> FeatureGrid:
     if args.data:
         return feature_grid(RetailTables(spark, args.data), args.config)
-    sales, calendar, prices, weather = read_sources(spark, *args.csv)
+    sales, calendar, prices, weather = read_sources(spark, *args.csv, args.single_line)
     return FeatureGrid(spread_series(pack_wide(sales)), calendar, prices, weather, args.config)
 
 
@@ -218,6 +218,7 @@ _OPTIONS = {
     "--run": {"help": "folder of one origin's grids, trials, models and forecasts"},
     "--table": {"required": True, "help": "folder of the table that is kept current"},
     "--to": {"required": True, "help": "new folder for the tables"},
+    "--single-line": {"action": "store_true", "help": "no sales or price record spans lines"},
     "--settings": {"default": "{}", "help": "JSON of BoostingSettings fields, or a file of it"},
     "--rounds-factor": {"type": float, "default": 1.0, "help": "scales the rounds of all trials"},
     "--trials": {"type": int, "default": FULL_SEARCH.trials, "help": "trials per store"},
@@ -253,6 +254,7 @@ def build_parser() -> ArgumentParser:
             inputs = command.add_mutually_exclusive_group(required=True)
             inputs.add_argument("--data", help=_OPTIONS["--data"]["help"])
             inputs.add_argument("--csv", nargs=4, help="sales, calendar, prices and weather files")
+            options += ("--single-line",)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
         command.add_argument(

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.sources.schemas import small_table
+
 MAX_BROADCAST_BYTES = 16 << 20
 
 # A key with fewer rows than this is not worth splitting, whatever its share.
@@ -68,7 +70,7 @@ def lookup_join(
     hot_keys = _hot_keys(rows.select(key_hash.alias("key")))
     if not hot_keys:
         return shuffle_join(rows, table, on, how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, f"{key} long, {salts} long"))
+    hot = F.broadcast(small_table(rows.sparkSession, hot_keys, f"{key} long, {salts} long"))
     n_salts = F.coalesce(salts, F.lit(1))
 
     def salted(side: DataFrame, value: Column) -> DataFrame:

@@ -27,10 +27,17 @@ class SourceTables(NamedTuple):
 
 
 def read_sources(
-    spark: SparkSession, sales: str, calendar: str, prices: str, weather: str
+    spark: SparkSession,
+    sales: str,
+    calendar: str,
+    prices: str,
+    weather: str,
+    single_line: bool = False,
 ) -> SourceTables:
     """Check the four paths, then load each CSV file or folder with its declared types.
 
+    ``single_line`` promises that no sales or price record spans lines, which spares a scan of both.
+
     Raises:
         ValueError: If a path does not end in ``.csv``, or a header lacks a declared column.
     """
@@ -40,14 +47,16 @@ def read_sources(
         raise ValueError(f"not a .csv input: {', '.join(wrong)}")
     days = day_columns(_header(spark, sales)).values()
     return SourceTables(
-        sales=read_csv(spark, sales, schemas.wide_sales(days)),
+        sales=read_csv(spark, sales, schemas.wide_sales(days), single_line),
         calendar=read_csv(spark, calendar, schemas.CALENDAR),
-        prices=read_csv(spark, prices, schemas.PRICES),
+        prices=read_csv(spark, prices, schemas.PRICES, single_line),
         weather=read_csv(spark, weather, schemas.WEATHER),
     )
 
 
-def read_csv(spark: SparkSession, path: str, declared: schemas.Schema) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, declared: schemas.Schema, single_line: bool = False
+) -> DataFrame:
     """Load one CSV input, matching its columns by name in any order and letter case.
 
     Columns that are not declared load as text. A value that does not fit its type fails the job
@@ -62,7 +71,7 @@ def read_csv(spark: SparkSession, path: str, declared: schemas.Schema) -> DataFr
         schema=schemas.ddl({name: declared.get(name, "string") for name in header}),
         enforceSchema=False,
         mode="FAILFAST",
-        multiLine=_has_quoted_line_breaks(spark, path),
+        multiLine=not single_line and _has_quoted_line_breaks(spark, path),
         **CSV_DIALECT,
     )
 

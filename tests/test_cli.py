@@ -39,7 +39,7 @@ def test_grids_are_built_from_csv_files(spark, test_data, tmp_path):
     sample, files = test_data / "sf0.001", [f"{tmp_path}/{name}.csv" for name in FORECAST_INPUTS]
     for name, file in zip(FORECAST_INPUTS, files, strict=True):
         connect(sample).sql(f"COPY {name} TO '{file}'")
-    main(["export-grids", "--csv", *files, "--grids", f"{tmp_path}/grids"])
+    main(["export-grids", "--csv", *files, "--single-line", "--grids", f"{tmp_path}/grids"])
     stored = StoreGrids(spark, f"{tmp_path}/grids").read()
     assert_same(stored, open_tables(sample)("build_feature_grid"))
 

@@ -57,6 +57,18 @@ def test_only_the_needed_day_columns_are_read(tables):
     assert "ReadSchema: struct<d_1900:int,d_1901:int,d_1902:int>" in plan.toString()
 
 
+def test_the_grid_scans_the_prices_once(tables, monkeypatch):
+    plans, checkpoint = [], type(tables.prices).checkpoint
+
+    def watched(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(frame)
+
+    monkeypatch.setattr(type(tables.prices), "checkpoint", watched)
+    plans.append(feature_grid(tables).rows()._jdf.queryExecution().executedPlan().toString())
+    assert len(re.findall("FileScan parquet [^ ]*sell_price", "".join(plans))) == 1
+
+
 def test_the_weeks_of_a_batch_of_postings_reach_the_scan_of_the_prices(spark, tables, capsys):
     batch = tables.postings.where("d = 1942")
     revenue = hierarchy_revenue(batch, tables.series, tables.calendar, tables.prices)
