@@ -76,7 +76,7 @@ def next_level(
     """
     parts = summed.withColumn("of_parent", F.lit(0))
     if last_level is not None:
-        parts = parts.union(last_level.select(*summed.columns, F.lit(1)))
+        parts = parts.union(last_level.where(F.size("bins") > 0).select(*summed.columns, F.lit(1)))
     return (
         parts.repartition(*_KEY)
         .sortWithinPartitions(*_KEY)
@@ -186,6 +186,8 @@ def _cut_children(bins: int, requests: Requests, batches: Batches) -> Iterator[p
         min_rows = np.array([request.min_leaf_rows for request in own])[:, None]
         powers = np.array([request.power for request in own])[:, None]
         cuts = histograms.best_cuts(sums, min_rows, powers)
+        # A histogram is only needed again if a child of its leaf can be large enough to split.
+        sums[sums[:, 0].sum(axis=1) < 3 * min_rows[:, 0]] = 0
         yield pa.record_batch(_filled_bins(keys, sums) | cuts)
 
 
