@@ -9,10 +9,11 @@ link with nothing. A pair exactly at the threshold links. Shingles are compared
 3. Those are dealt to index shards of bounded size, similar sets mostly to the same one. A set also
    visits every later shard in which one of its short lists is a short list too. Sets that link
    always have such a list in common, so each linked pair meets in exactly one shard.
-4. A shard answers its members and visitors with DivideSkip, one at a time.
+4. A shard answers its members and visitors with DivideSkip, one at a time. One that has many
+   visitors is indexed in several tasks, which share them.
 
 Nothing is capped. A group of different texts that are all alike is spread over many shards and
-takes time in proportion to its links, but no task holds more than one shard.
+takes time in proportion to its links, but the work of each task stays bounded.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -55,12 +56,13 @@ class JaccardJoin:
     ) -> None:
         self._ratio = similarity.ratio
         texts = one_text_per_id(docs)
-        self._copies = _copies(materialize(set_summaries(texts, similarity)))
+        summaries = materialize(set_summaries(texts, similarity))
+        self._copies = _copies(summaries.drop("watched"))
         distinct_sets = self._copies.where(
             (F.col("doc_id") == F.col("representative")) & (F.col("n_shingles") > 0)
         )
-        listed = materialize(listed_sets(texts, distinct_sets, similarity))
-        self._searches = _searches(_dealt_to_shards(listed, shard_load))
+        listed = materialize(listed_sets(texts, summaries, distinct_sets, similarity))
+        self._searches = _searches(_dealt_to_shards(listed, shard_load), shard_load / LOAD_PER_SET)
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``representative``, the smallest id with an equal set."""
@@ -112,7 +114,7 @@ class JaccardJoin:
 
         def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = chain.from_iterable(frame.itertuples(index=False) for frame in frames)
-            shards = groupby(rows, attrgetter("shard"))
+            shards = groupby(rows, attrgetter("shard", "replica"))
             found = chain.from_iterable(results(searches) for _, searches in shards)
             for batch in batched(found, ROWS_PER_BATCH):
                 yield pd.DataFrame(batch)
@@ -155,13 +157,13 @@ def _dealt_to_shards(listed: DataFrame, shard_load: int) -> DataFrame:
     return materialize(loaded.withColumn("home", home).drop("anchor", "load"))
 
 
-def _searches(sets: DataFrame) -> DataFrame:
+def _searches(sets: DataFrame, max_visitors: float) -> DataFrame:
     """Every set once for each shard that it is searched in, with a shard's members first."""
     short = sets.select("doc_id", "home", F.explode(F.slice("lists", 1, "n_short")).alias("list"))
     directory = short.groupBy("list").agg(F.sort_array(F.collect_set("home")).alias("homes"))
     directory = materialize(directory.where(F.size("homes") > 1))
     later = F.filter("homes", lambda home: home > F.col("home"))["shard"]
-    visits = (
+    visits = materialize(
         lookup_join(short, directory, ["list"], spread_by="doc_id", how="inner")
         .groupBy("doc_id")
         .agg(F.array_distinct(F.flatten(F.collect_set(later))).alias("visits"))
@@ -171,9 +173,20 @@ def _searches(sets: DataFrame) -> DataFrame:
         F.posexplode(shards).alias("visit", "shard"),
         *("doc_id", "n_shingles", "n_copies", "lists", "weights"),
     )
+
+    visitors = visits.select(F.explode("visits").alias("shard")).groupBy("shard").count()
+    needed = visitors.select("shard", F.ceil(F.col("count") / max_visitors).alias("n_replicas"))
+    crowded = materialize(needed.where(F.col("n_replicas") > 1))
+    n_replicas = F.coalesce("n_replicas", F.lit(1))
+    one_replica = F.array(F.pmod(F.xxhash64("shard", "doc_id"), n_replicas))
+    all_replicas = F.sequence(F.lit(0), n_replicas - 1)
+    replicas = F.when(F.col("visit") > 0, one_replica).otherwise(all_replicas)
+    searches = lookup_join(searches, crowded, ["shard"], spread_by="doc_id")
+    searches = searches.withColumn("replica", F.explode(replicas))
+
     # Searches are small rows that take long, so their partitions must not be merged by size.
-    dealt = searches.repartition(shuffle_partitions(sets.sparkSession), "shard")
-    return dealt.sortWithinPartitions("shard", "visit")
+    dealt = searches.repartition(shuffle_partitions(sets.sparkSession), "shard", "replica")
+    return dealt.sortWithinPartitions("shard", "replica", "visit")
 
 
 class _Shard:
@@ -185,10 +198,14 @@ class _Shard:
         self.members = np.zeros(0, [("doc_id", "i8"), ("n_shingles", "i8"), ("n_copies", "i8")])
 
     def answer(self, rows: Iterable[tuple]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
-        """Each row with the members before it that it links to, and its similarity to them."""
+        """Each row with the members before it that it links to, and its similarity to them.
+
+        The links among members are left to a shard's first replica.
+        """
         for row in rows:
             lists = row.lists.tolist()
-            found, overlaps = self._index.search(lists, least_overlap(row.n_shingles, self._ratio))
+            asked = lists if row.visit or not row.replica else []
+            found, overlaps = self._index.search(asked, least_overlap(row.n_shingles, self._ratio))
             unions = row.n_shingles + self.members["n_shingles"][found] - overlaps
             linked = overlaps * self._ratio.denominator >= unions * self._ratio.numerator
             if not row.visit:

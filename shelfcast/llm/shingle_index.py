@@ -30,9 +30,12 @@ from shelfcast.operators.joins import shuffle_partitions
 
 POSTINGS_PER_BUCKET = 1_000_000
 
-# A shingle in this many documents of one chunk is common. Its list is never gathered: its postings
-# are dealt out by document, and it counts as longer than any other.
-COMMON_IN_CHUNK = 8
+# The list of a common shingle would swamp its bucket, so it is never gathered: its postings are
+# dealt out by document, and it counts as longer than any other. Common shingles are spotted in
+# every so many documents. Which ones are found affects the balance of the tasks, never a result.
+WATCH_EVERY = 100
+MIN_SIGHTINGS = 3
+MAX_COMMON_SHINGLES = 1 << 20
 
 # Lists are ordered by the number of binary digits of their length, their magnitude.
 COMMON = 127
@@ -72,32 +75,50 @@ def least_overlap(n_shingles: int | np.ndarray, ratio: Fraction) -> int | np.nda
 
 
 def set_summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id`` with the size and a 64-bit digest of its shingle set, and a hash of the id."""
+    """``doc_id`` with the size and a 64-bit digest of its shingle set, and a hash of the id.
+
+    ``watched`` holds the shingles of the documents in which common ones are looked for.
+    """
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             shingles, sizes = _shingle_sets(chunk["text"], similarity.shingle_words)
             running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles)])
             digests = np.diff(running[offsets_of(sizes)]).view(np.int64)
-            columns = [chunk["doc_id"], sizes, digests, _id_hashes(chunk["doc_id"].to_numpy())]
-            yield pa.record_batch(columns, names=["doc_id", "n_shingles", "digest", "id_hash"])
-
-    return texts.mapInArrow(summarize, "doc_id long, n_shingles long, digest long, id_hash long")
+            id_hashes = _id_hashes(chunk["doc_id"].to_numpy())
+            chosen = id_hashes % WATCH_EVERY == 0
+            watched = shingles[np.repeat(chosen, sizes)].view(np.int64)
+            yield pa.record_batch(
+                {
+                    "doc_id": chunk["doc_id"],
+                    "n_shingles": sizes,
+                    "digest": digests,
+                    "id_hash": id_hashes,
+                    "watched": list_array(offsets_of(sizes * chosen), watched),
+                }
+            )
+
+    return texts.mapInArrow(
+        summarize, "doc_id long, n_shingles long, digest long, id_hash long, watched array<long>"
+    )
 
 
-def listed_sets(texts: DataFrame, distinct_sets: DataFrame, similarity: Similarity) -> DataFrame:
+def listed_sets(
+    texts: DataFrame, summaries: DataFrame, distinct_sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Those of the ``distinct_sets`` that share enough shingles with others to have a link.
 
     ``lists`` holds the keys of a set's inverted lists, shortest first in one order for the whole
     corpus, and ``weights`` their numbers of shingles. Two sets that link have a list in common
     among their first ``n_short``. Similar sets tend to have the same ``anchor``.
     """
-    n_postings = distinct_sets.agg(F.sum(F.col("n_shingles") * F.col("n_copies"))).first()[0] or 0
-    n_buckets = max(shuffle_partitions(texts.sparkSession), n_postings // POSTINGS_PER_BUCKET)
-
-    # What is common depends on the chunks, so a task that is run again must cut the same ones.
-    postings = texts.sortWithinPartitions("doc_id").mapInArrow(
-        lambda batches: _postings(batches, similarity.shingle_words, n_buckets), PACKED_POSTINGS
+    spark = texts.sparkSession
+    n_postings = summaries.agg(F.sum("n_shingles")).first()[0] or 0
+    n_buckets = max(shuffle_partitions(spark), n_postings // POSTINGS_PER_BUCKET)
+    common = spark.sparkContext.broadcast(_common_shingles(summaries, n_postings / n_buckets / 8))
+    postings = texts.mapInArrow(
+        lambda batches: _postings(batches, similarity.shingle_words, n_buckets, common.value),
+        PACKED_POSTINGS,
     )
     shared = postings.groupBy("bucket").applyInArrow(
         lambda bucket: _shared_postings(bucket, n_buckets), PACKED_POSTINGS
@@ -111,6 +132,19 @@ def listed_sets(texts: DataFrame, distinct_sets: DataFrame, similarity: Similari
     )
 
 
+def _common_shingles(summaries: DataFrame, min_postings: float) -> np.ndarray:
+    """The sorted hashes of the shingles that seem to have at least so many postings."""
+    commonest = (
+        summaries.select(F.explode("watched").alias("shingle"))
+        .groupBy("shingle")
+        .count()
+        .where(F.col("count") >= max(MIN_SIGHTINGS, min_postings / WATCH_EVERY))
+        .orderBy(F.desc("count"), "shingle")
+        .limit(MAX_COMMON_SHINGLES)
+    )
+    return np.sort(commonest.toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the distinct shingles of one text after another, and how many each has."""
     words, n_words = hash_words(texts, BETWEEN_SPACES)
@@ -167,22 +201,18 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _postings(
-    batches: Iterable[pa.RecordBatch], width: int, n_buckets: int
+    batches: Iterable[pa.RecordBatch], width: int, n_buckets: int, common_shingles: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """All postings, bound for their shingle's bucket unless it is common."""
     for chunk in text_chunks(batches):
         shingles, sizes = _shingle_sets(chunk["text"], width)
         doc_ids = np.repeat(chunk["doc_id"].to_numpy(), sizes)
-        ordered = np.sort(shingles)
-        later = ordered[COMMON_IN_CHUNK - 1 :]
-        frequent = pa.array(later[later == ordered[: len(later)]])
-        common = pc.is_in(pa.array(shingles), frequent).to_numpy(zero_copy_only=False)
-
-        # One posting of each common shingle still goes to its bucket, to mark it as common there.
-        dealt = np.flatnonzero(common)
-        dealt = np.delete(dealt, np.unique(shingles[dealt], return_index=True)[1])
+        common = np.zeros(len(shingles), bool)
+        if len(common_shingles):
+            nearest = common_shingles.take(np.searchsorted(common_shingles, shingles), mode="clip")
+            common = nearest == shingles
         buckets = (shingles % n_buckets).view(np.int64)
-        buckets[dealt] = _id_hashes(doc_ids[dealt]) % n_buckets
+        buckets[common] = _id_hashes(doc_ids[common]) % n_buckets
         yield _pack(buckets, doc_ids, shingles, common * np.int8(COMMON))
 
 

@@ -9,12 +9,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.llm import shingle_index
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.divide_skip import InvertedIndex
 from shelfcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from shelfcast.llm.shingle_index import Similarity
 from shelfcast.llm.words import BETWEEN_SPACES, hash_words
-from tests.helpers import rows
+from tests.helpers import rows, session_settings
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 
@@ -76,6 +77,22 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, similarity, shard_loa
     assert rows(join.links()) == between
 
 
+def test_the_postings_of_common_shingles_are_spread_without_changing_a_class(spark, monkeypatch):
+    found, original = [], shingle_index._common_shingles
+
+    def watched(*arguments):
+        found.append(original(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(shingle_index, "_common_shingles", watched)
+    monkeypatch.setattr(shingle_index, "WATCH_EVERY", 5)
+    monkeypatch.setattr(shingle_index, "POSTINGS_PER_BUCKET", 500)
+    texts = awkward_corpus()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        classes = rows(JaccardJoin(documents(spark, texts.values(), texts)).classes())
+    assert len(found[0]) >= 76 and classes == all_pairs(texts, Similarity())[0]
+
+
 def test_divide_skip_finds_exactly_the_documents_with_enough_overlap():
     draw, index = random.Random(1), InvertedIndex()
     sets = [
