@@ -122,7 +122,6 @@ def _ranked_counts(raw: DataFrame, refined: Mapping[tuple[str, int], np.ndarray]
     """Each range, or each value of the ``refined`` ones, with its count and those up to it."""
     counts = (
         raw.mapInArrow(partial(_count_values, refined), _COUNT_SCHEMA)
-        .repartition("group", "feature")
         .groupBy("group", "feature", "key")
         .agg(F.min("value").alias("value"), F.sum("n").alias("n"))
     )
