@@ -146,17 +146,21 @@ def series_price_features(weekly: DataFrame, calendar: DataFrame) -> DataFrame:
     return price_momentum(price_statistics(weekly), calendar).drop("month", "year")
 
 
-def weekly_price_features(folded: DataFrame, calendar: DataFrame) -> DataFrame:
-    """All eleven features of ``folded_prices`` for every series and priced week of the calendar."""
+def weekly_price_features(prices: DataFrame, calendar: DataFrame) -> DataFrame:
+    """All eleven price features for every series and priced week of the calendar."""
+    return _features_of_folded(folded_prices(prices), calendar)
+
+
+def _features_of_folded(folded: DataFrame, calendar: DataFrame) -> DataFrame:
     weekly = _unfold_weeks(join_price_point_items(folded, folded))
     return series_price_features(weekly, calendar).select(*WEEK_KEY, *PRICE_FEATURES)
 
 
 def join_packed_prices(series: DataFrame, calendar: DataFrame, folded: DataFrame) -> DataFrame:
-    """Give each series its price features as an array of the weeks from ``first_week_no`` on."""
+    """Give each series the features of its ``folded_prices``, by week from ``first_week_no``."""
     weeks = numbered_weeks(calendar).drop("d").distinct()
     packed = (
-        weekly_price_features(folded, calendar)
+        _features_of_folded(folded, calendar)
         .join(F.broadcast(weeks), "wm_yr_wk")
         .groupBy(*SERIES_KEY)
         .agg(

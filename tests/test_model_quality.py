@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.forecasts import backtest
 from shelfcast.models.matrix import TrainingMatrix
-from shelfcast.models.settings import SearchSpace
+from shelfcast.models.settings import FULL_RUN, SearchSpace
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.plans.training import train_stores
@@ -42,6 +42,18 @@ def test_backtests_have_at_most_half_the_deviance_of_the_store_means(grid, sales
         assert deviance(own["sales"], own["forecast"]) <= deviance(own["sales"], means) / 2
 
 
+def test_a_resumed_fit_of_full_size_beats_the_rolling_mean(spark, grid, tmp_path):
+    run = ForecastRun(spark, str(tmp_path))
+    run.grids.export(grid, ["CA_2"])
+    assert train_stores(run.grids, run.models, FULL_RUN, until_round=600).isEmpty()
+    entry = train_stores(run.grids, run.models, FULL_RUN).first()
+    assert (entry["rounds"], entry["rounds_kept"]) == (1400, 600)
+    last_days = run.grids.read().where("d BETWEEN 1914 AND 1941")
+    scored = run.models.predict(last_days, ["sales", "rolling_mean_60"]).toArrow().to_pandas()
+    baseline = deviance(scored["sales"], scored["rolling_mean_60"] + 0.01)
+    assert deviance(scored["sales"], scored["forecast"]) <= 0.9 * baseline
+
+
 def test_twenty_trials_find_settings_as_good_as_hand_picked_ones(spark, grid, sales, tmp_path):
     run, own = ForecastRun(spark, str(tmp_path)), sales[sales["store_id"] == "CA_1"]
     trials = run.tune(grid, SEARCH, ["CA_1"])
