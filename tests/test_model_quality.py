@@ -3,15 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.columns import DAY_KEY
 from shelfcast.models.forecasts import backtest
 from shelfcast.models.matrix import TrainingMatrix
-from shelfcast.models.settings import FULL_RUN, SearchSpace
+from shelfcast.models.settings import SearchSpace
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.plans.forecasting import ForecastRun
 from shelfcast.plans.training import train_stores
 from shelfcast.plans.tuning import best_settings
 from shelfcast.queries.common import feature_grid
-from shelfcast.queries.forecasting import validate_tuned_settings
+from shelfcast.queries.forecasting import resume_full_training, validate_tuned_settings
 from shelfcast.sources.tables import RetailTables
 from tests.helpers import FEW_TREES, assert_same, deviance
 
@@ -42,14 +43,11 @@ def test_backtests_have_at_most_half_the_deviance_of_the_store_means(grid, sales
         assert deviance(own["sales"], own["forecast"]) <= deviance(own["sales"], means) / 2
 
 
-def test_a_resumed_fit_of_full_size_beats_the_rolling_mean(spark, grid, tmp_path):
-    run = ForecastRun(spark, str(tmp_path))
-    run.grids.export(grid, ["CA_2"])
-    assert train_stores(run.grids, run.models, FULL_RUN, until_round=600).isEmpty()
-    entry = train_stores(run.grids, run.models, FULL_RUN).first()
-    assert (entry["rounds"], entry["rounds_kept"]) == (1400, 600)
-    last_days = run.grids.read().where("d BETWEEN 1914 AND 1941")
-    scored = run.models.predict(last_days, ["sales", "rolling_mean_60"]).toArrow().to_pandas()
+def test_resumed_fits_of_full_size_beat_the_rolling_mean_over_all_stores(spark, samples, grid):
+    last_days = grid.rows(1914, 1941).select(*DAY_KEY, "rolling_mean_60").toArrow().to_pandas()
+    scored = resume_full_training(spark, samples).toArrow().to_pandas().merge(last_days)
+    assert len(scored) == len(last_days)
+    assert set(scored["rounds"]) == {1400} and set(scored["rounds_kept"]) == {700}
     baseline = deviance(scored["sales"], scored["rolling_mean_60"] + 0.01)
     assert deviance(scored["sales"], scored["forecast"]) <= 0.9 * baseline
 
