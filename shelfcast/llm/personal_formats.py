@@ -1,23 +1,20 @@
 """The formats of personal values: how each is found, validated and mapped onto itself.
 
 A format turns a valid value into symbols whose every combination is a valid value again. A
-permutation of the symbols is then a permutation of the format, with no retries.
+permutation of the symbols is then a permutation of the format.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.functions.hints import let
+from shelfcast.llm.written_dates import DATE_PATTERN, NAMED_DATE_PATTERN, is_date, permuted_date
 
 Permute = Callable[[Column, Column], Column]
 
-# The two centuries from 1900 have 17 * 4297 days.
-FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
-
 # The smallest octet of one, two and three digits, and how many there are.
 OCTET_BASES, OCTET_RADICES = [0, 10, 100], [10, 90, 156]
 OCTET = "(?:0|[1-9][0-9]{0,2})"
@@ -171,29 +168,6 @@ def _email(value: Column, permute: Permute) -> Column:
     return F.concat(_refill(name, "[A-Za-z0-9]", permuted), top_level)
 
 
-def _date_format(pattern: str, layout: str) -> Format:
-    high, low = DAY_RADICES
-
-    def day_number(value: Column) -> Column:
-        year, month, day = (
-            F.substring(value, layout.index(part) + 1, len(part)).cast("int")
-            for part in ("yyyy", "MM", "dd")
-        )
-        midnight = F.try_make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-        return F.datediff(midnight.cast("date"), F.lit(FIRST_DAY))
-
-    def permuted(value: Column, permute: Permute) -> Column:
-        number = day_number(value)
-        parts = permute(F.array(F.floor(number / low), number % low), F.lit([high, low]))
-        day = F.date_add(F.lit(FIRST_DAY), let(parts, lambda part: part[0] * low + part[1]))
-        return F.date_format(day, layout)
-
-    def is_valid(value: Column) -> Column:
-        return day_number(value).between(0, high * low - 1)
-
-    return Format("date", pattern, permuted, is_valid)
-
-
 FORMATS = (
     Format(
         "email",
@@ -218,14 +192,16 @@ FORMATS = (
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[0-9]{10}",
         _north_american_phone,
     ),
-    Format("phone", r"\+[2-9](?:[ .-]?\(?[0-9]\)?){7,14}", _international_phone),
+    Format(
+        "phone",
+        rf"\+[2-9](?:(?! (?:{NAMED_DATE_PATTERN}))[ .-]?\(?[0-9]\)?){{7,14}}",
+        _international_phone,
+    ),
     Format(
         "ip_address",
         rf"{OCTET}(?:\.{OCTET}){{3}}",
         _ip_address,
         lambda value: F.array_max(_numbers(value)) <= 255,
     ),
-    _date_format("[0-9]{4}-[0-9]{2}-[0-9]{2}", "yyyy-MM-dd"),
-    _date_format("[0-9]{2}/[0-9]{2}/[0-9]{4}", "MM/dd/yyyy"),
-    _date_format(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}", "dd.MM.yyyy"),
+    Format("date", DATE_PATTERN, permuted_date, is_date),
 )

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.hints import let
+from shelfcast.llm.documents import with_text
 from shelfcast.llm.personal_formats import FORMATS, Format
 
 ROUNDS = 10
 
-# A value is no part of a longer word, number, version or code.
+# A value is no part of a longer word, number, version or code. A time may follow it after a T.
 BEFORE_VALUE = r"(?<![A-Za-z0-9_])(?<![0-9][.-])"
-AFTER_VALUE = r"(?![A-Za-z0-9_])(?![.-][0-9])"
+AFTER_VALUE = r"(?:(?![A-Za-z0-9_])(?![.-][0-9])|(?=T[0-9]{2}:))"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,10 @@ class Feistel:
 
 
 def pseudonymize(text: Column | str, key: str) -> Column:
-    """``text`` with a pseudonym in place of every valid personal value; its length is kept."""
+    """``text`` with a pseudonym in place of every valid personal value.
+
+    A value keeps its length, unless it is a date with a month name or without leading zeros.
+    """
     return _replace_values(text, Feistel(key))
 
 
@@ -90,10 +94,9 @@ def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
     """Every row of ``docs`` with its text pseudonymized, and ``pii_kinds`` for what was replaced.
 
     Each row is handled alone, so ids do not matter and repeated rows stay equal. Null and empty
-    texts are unchanged and have no kinds.
+    texts are unchanged and have no kinds. ``n_chars``, if there, follows the text.
     """
-    kinds = personal_values("text")["kind"]
-    return docs.withColumns({"text": pseudonymize("text", key), "pii_kinds": kinds})
+    return with_text(docs, pseudonymize("text", key), pii_kinds=personal_values("text")["kind"])
 
 
 def _candidate_pattern() -> str:
