@@ -10,6 +10,7 @@ shorter item. Null and wordless texts, of documents or items, match nothing. Rep
 once. An item without an id marks documents but is not listed.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -100,7 +101,7 @@ def decontaminate(
             clean = np.ones(len(texts), bool)
             for part in text_slices(texts, settings.shard_bytes):
                 shard = _Shard(texts[part], _Block(*block.value))
-                clean[part][shard.owners[shard.matches()[0] > 0]] = False
+                clean[part][shard.owners[shard.windows()[0] > 0]] = False
             return pa.array(clean)
 
         return rows.where(is_clean("text"))
@@ -121,6 +122,7 @@ class _Block(NamedTuple):
     owners: np.ndarray
     places: np.ndarray
     needed: np.ndarray
+    min_words: int
 
     @classmethod
     def of(cls, items: list[tuple[str | None, str]], min_words: int) -> "_Block":
@@ -132,7 +134,7 @@ class _Block(NamedTuple):
         words = np.insert(numbers, np.cumsum(n_words), BARRIER)
         owners, places = spread(n_words + 1)
         needed = np.clip(n_words, 1, min_words)[owners]
-        return cls(item_ids, vocabulary, words, owners, places, needed)
+        return cls(item_ids, vocabulary, words, owners, places, needed, min_words)
 
 
 class _Shard:
@@ -141,29 +143,44 @@ class _Shard:
     def __init__(self, texts: pa.Array, block: _Block) -> None:
         hashes, self.n_words = hash_words(texts, ALPHANUMERIC)
         numbers = pc.index_in(pa.array(hashes), pa.array(block.vocabulary)).fill_null(BARRIER)
-        self.index = SuffixArray(np.insert(numbers.to_numpy(), np.cumsum(self.n_words), BARRIER))
+        self.words = np.insert(numbers.to_numpy(), np.cumsum(self.n_words), BARRIER)
+        self.index = SuffixArray(self.words)
         self.owners, self.places = spread(self.n_words + 1)
         self.block = block
 
+    def windows(self) -> tuple[np.ndarray, list[set[int]]]:
+        """The longest window that starts at each word, and the numbers of each text's items.
+
+        A window is a match of just as many words as its item needs.
+        """
+        found = self.index.search(self.block.words, self.block.min_words)
+        occurring = np.flatnonzero(found.lengths == self.block.needed)
+        windows = defaultdict(set)
+        for item, *window in zip(self.block.owners[occurring].tolist(), *found.take(occurring)):
+            windows[tuple(window)].add(item)
+
+        lengths, items = np.zeros(len(self.words), np.int64), [set() for _ in self.n_words]
+        for length, low, high in sorted(windows):
+            lengths[self.index.order[low:high]] = length
+            for owner in set(self.owners[self.index.order[low:high]].tolist()):
+                items[owner] |= windows[length, low, high]
+        return lengths, items
+
     def matches(self) -> tuple[np.ndarray, list[set[str]]]:
-        """The length of the longest match that starts at each word, and each text's items."""
-        lengths = np.zeros(len(self.owners), np.int64)
-        items = [set() for _ in self.n_words]
-        for length, suffixes, low, high in self.index.search(self.block.words):
-            needed = self.block.needed[suffixes]
-            long_enough = needed <= length
-            starts, first = np.unique(low[long_enough], return_index=True)
-            which, offset = spread(high[long_enough][first] - starts)
-            lengths[self.index.order[starts[which] + offset]] = length
-
-            windows = {}
-            for at in np.flatnonzero(needed == length):
-                item_id = self.block.item_ids[self.block.owners[suffixes[at]]]
-                windows.setdefault((low[at], high[at]), set()).add(item_id)
-            for (start, stop), item_ids in windows.items():
-                for owner in set(self.owners[self.index.order[start:stop]].tolist()):
-                    items[owner] |= item_ids
-        return lengths, [item_ids - {None} for item_ids in items]
+        """The length of the longest match that starts at each word, and each text's item ids.
+
+        How far a window's match goes on is found by searching the other way round: for the words
+        that windows cover, in the items that they come from.
+        """
+        lengths, items = self.windows()
+        if quoted := list(set().union(*items)):
+            positions = np.arange(len(lengths))
+            hit = np.maximum.accumulate(positions + lengths) > positions
+            asked = np.flatnonzero(hit | np.roll(hit, 1))
+            sources = SuffixArray(self.block.words[np.isin(self.block.owners, quoted)])
+            reach = sources.search(np.where(hit, self.words, BARRIER)[asked]).lengths
+            lengths[asked] = np.where(reach >= self.block.min_words, reach, lengths[asked])
+        return lengths, [set(self.block.item_ids[list(own)]) - {None} for own in items]
 
 
 def _broadcast_blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Broadcast]:
@@ -226,10 +243,7 @@ def _document_matches(doc_ids: np.ndarray, shard: _Shard) -> pa.RecordBatch:
 
 def _item_matches(doc_ids: np.ndarray, shard: _Shard) -> pa.RecordBatch:
     block = shard.block
-    lengths, low, high = np.zeros((3, len(block.words)), np.int64)
-    for found in shard.index.search(block.words):
-        lengths[found.suffixes] = found.length
-        low[found.suffixes], high[found.suffixes] = found.low, found.high
+    lengths, low, high = shard.index.search(block.words)
     longest = np.ones(len(block.item_ids), np.int64)
     np.maximum.at(longest, block.owners, lengths)
     best = np.flatnonzero(lengths == longest[block.owners])

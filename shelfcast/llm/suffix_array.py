@@ -1,7 +1,6 @@
 """A suffix array over the words of one shard of training text."""
 
-from collections.abc import Iterator
-from itertools import count
+from math import inf
 from typing import NamedTuple
 
 import numpy as np
@@ -12,13 +11,16 @@ BARRIER = -1
 
 
 class Ranges(NamedTuple):
-    """The test ``suffixes`` whose first ``length`` words occur, each at ``order[low:high]``."""
+    """For some test suffixes, how many of their first words occur at ``order[low:high]``."""
 
-    length: int
-    suffixes: np.ndarray
+    lengths: np.ndarray
     low: np.ndarray
     high: np.ndarray
 
+    def take(self, which: np.ndarray) -> "Ranges":
+        """A copy of these ranges only."""
+        return Ranges(*(field[which] for field in self))
+
 
 class SuffixArray:
     """The suffixes of a sequence of word numbers, sorted by prefix doubling.
@@ -41,31 +43,50 @@ class SuffixArray:
             keys = ranks[starts] * size + ranks[starts + compared]
             by_key = np.argsort(keys)
             self.order[tied], keys, compared = starts[by_key], keys[by_key], 2 * compared
+        self._ranks = ranks
 
-    def search(self, test_words: np.ndarray) -> Iterator[Ranges]:
-        """Binary-search all suffixes of a test sequence at once, one word deeper with each step.
+    def search(self, test_words: np.ndarray, max_words: float = inf) -> Ranges:
+        """The longest match, up to ``max_words``, of every suffix of a test sequence.
 
-        The test sequence ends with a ``BARRIER`` too.
+        The test sequence ends with a ``BARRIER`` too. One binary search extends a match by a whole
+        piece whose own range is known. Matches double for as long as they can and then take on ever
+        shorter pieces, so the steps grow with the logarithm of their length.
         """
-        suffixes = np.arange(len(test_words))
-        low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(self.order))
-        for depth in count():
-            wanted = test_words[suffixes + depth]
-            low = self._first_from(wanted, depth, low, high)
-            high = self._first_from(wanted + 1, depth, low, high)
-            found = (low < high) & (wanted != BARRIER)
-            if not found.any():
-                return
-            suffixes, low, high = suffixes[found], low[found], high[found]
-            yield Ranges(depth + 1, suffixes, low, high)
+        firsts = np.searchsorted(self._words[self.order], np.arange(test_words.max(initial=0) + 2))
+        low, high = firsts[test_words], firsts[test_words + 1]
+        found = Ranges(((low < high) & (test_words != BARRIER)).astype(np.int64), low, high)
+        tables, length = [], 1
+        while 2 * length <= max_words and len(starts := np.flatnonzero(found.lengths == length)):
+            pieces = found.take(starts)
+            self._extend(found, starts, starts, pieces)
+            tables.append((length, starts, pieces))
+            length *= 2
+        for length, starts, pieces in reversed(tables):
+            has_room = (found.lengths > length) & (found.lengths + length <= max_words)
+            self._extend(found, np.flatnonzero(has_room), starts, pieces)
+        return found
+
+    def _extend(
+        self, found: Ranges, suffixes: np.ndarray, starts: np.ndarray, pieces: Ranges
+    ) -> None:
+        """Add to the match of each of ``suffixes`` the piece that starts at its end, if it fits."""
+        ends = suffixes + found.lengths[suffixes]
+        at = np.minimum(np.searchsorted(starts, ends), len(starts) - 1)
+        has_piece = starts[at] == ends
+        suffixes, pieces = suffixes[has_piece], pieces.take(at[has_piece])
+        depths, low, high = found.take(suffixes)
+        low = self._first_from(pieces.low, depths, low, high)
+        high = self._first_from(pieces.high, depths, low, high)
+        for field, values in zip(found, (depths + pieces.lengths, low, high)):
+            field[suffixes[low < high]] = values[low < high]
 
     def _first_from(
-        self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray
+        self, ranks: np.ndarray, depths: np.ndarray, low: np.ndarray, high: np.ndarray
     ) -> np.ndarray:
-        """In each range, the first suffix whose word at ``depth`` is not below the wanted one."""
+        """In each range, the first suffix whose rest beyond the depth has at least the rank."""
         last = high - 1
         for _ in range(int((high - low).max(initial=0)).bit_length()):
             middle = np.minimum((low + high) >> 1, last)
-            below = self._words[self.order[middle] + depth] < wanted
+            below = self._ranks[self.order[middle] + depths] < ranks
             low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
         return low

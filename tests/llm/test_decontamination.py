@@ -20,6 +20,7 @@ from tests.helpers import rows
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
+REPETITIVE_WORDS = st.lists(st.sampled_from([0, 0, 0, 0, 1, 2, BARRIER]), max_size=50)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -79,6 +80,28 @@ def test_suffixes_are_sorted(words):
     assert SuffixArray(np.array(words)).order.tolist() == wanted
 
 
+@settings(deadline=None)
+@given(REPETITIVE_WORDS, REPETITIVE_WORDS, st.integers(1, 50))
+def test_a_search_finds_every_place_of_each_longest_match(words, asked, max_words):
+    index = SuffixArray(np.array([*words, BARRIER]))
+    asked = [*asked, BARRIER]
+    for start, (length, low, high) in enumerate(zip(*index.search(np.array(asked), max_words))):
+        suffix = asked[start : asked.index(BARRIER, start)][:max_words]
+        shared = [len(commonprefix([suffix, words[at:]])) for at in range(len(words))]
+        assert length == max(shared, default=0)
+        places = [at for at, count in enumerate(shared) if count == length > 0]
+        assert sorted(index.order[low:high]) == places
+
+
+def test_very_long_and_repetitive_items_are_matched_whole(spark):
+    book, chant = prose(3, 100_000), "la " * 50_000
+    chapter = " ".join(book.split()[1000:31_000])
+    docs = documents(spark, [f"Preface {book} End", f"Excerpt {chapter}", "la " * 70_000])
+    found = find_contamination(docs, spark.createDataFrame([(1, book), (2, chant)], ITEMS))
+    wanted = [(0, 100_000, 100_000), (1, 30_000, 30_000), (2, 70_000, 50_000)]
+    assert rows(found, "doc_id", "n_hit", "longest_match") == wanted
+
+
 def test_odd_rows_and_columns(spark):
     item = prose(1, 12)
     nine_words = " ".join(item.split()[:9])
