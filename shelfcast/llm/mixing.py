@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import free_name, lookup_join, shuffle_join
 from shelfcast.sources.scratch import materialize
 
-# The leading bits of a document's sort key number its stretch of the order.
+# The leading bits of a sort key number its stretch of the order.
 STRETCH_BITS = 12
 
 
@@ -123,6 +123,10 @@ def _sort_key(identity: Column, epoch: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), epoch, identity)
 
 
+def _stretch(key: Column) -> Column:
+    return F.shiftright(key, 64 - STRETCH_BITS)
+
+
 def _leaf_budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
     leaves = materialize(measured.groupBy("path").agg(F.sum("n_tokens").alias("available")))
     total = recipe.total_tokens
@@ -150,11 +154,31 @@ def _leaf_budgets(measured: DataFrame, recipe: Recipe) -> DataFrame:
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Split each parent's ``pool`` by ``weight`` into whole budgets, none above its ``capacity``.
 
-    In order of capacity per weight, a node is exhausted if the pool would suffice for all nodes
-    from it on to get as much per weight as it can take. The others share what those leave.
+    A parent may have millions of children, such as web hosts, so they never meet in one task.
+    Those of equal capacity and weight are budgeted as one kind. They then share evenly, and the
+    odd tokens go by their places in a hashed order, which are counted stretch by stretch.
+    """
+    kind = ["parent", "pool", "capacity", "weight"]
+    nodes = materialize(nodes.withColumn("stretch", _stretch(F.xxhash64("path"))))
+    stretches = nodes.groupBy(*kind, "stretch").count()
+    kinds = _share_among_kinds(stretches.groupBy(*kind).agg(F.sum("count").alias("n_nodes")))
+    through = F.sum("count").over(Window.partitionBy(*kind).orderBy("stretch"))
+    stretches = shuffle_join(stretches.withColumn("through", through), kinds, kind)
+    rank = F.row_number().over(Window.partitionBy(*kind, "stretch").orderBy("path"))
+    placed = shuffle_join(nodes.withColumn("rank", rank), stretches, [*kind, "stretch"])
+    return placed.select("path", F.expr("(budget + through - rank) div n_nodes").alias("budget"))
+
+
+def _share_among_kinds(kinds: DataFrame) -> DataFrame:
+    """Add the ``budget`` that the ``n_nodes`` of each kind get together.
+
+    In order of capacity per weight, a kind is exhausted if the pool would suffice for all kinds
+    from it on to get as much per weight as it can take. The others share what those leave. Per
+    weight, a parent of t tokens has fewer than sqrt(2t) kinds.
     """
-    capacity, weight, pool = F.col("capacity"), F.col("weight"), F.col("pool")
-    ordered = Window.partitionBy("parent").orderBy(capacity / weight, "path")
+    capacity, weight = (F.col(name) * F.col("n_nodes") for name in ("capacity", "weight"))
+    pool = F.col("pool")
+    ordered = Window.partitionBy("parent").orderBy(capacity / weight, "capacity", "weight")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     through = ordered.rowsBetween(Window.unboundedPreceding, 0)
     siblings = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -164,7 +188,7 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
     weight_from_here = total(weight, siblings) - total(weight, before)
     demand = total(capacity, before) + capacity / weight * weight_from_here
-    nodes = nodes.withColumn("exhausted", demand <= pool)
+    kinds = kinds.withColumn("exhausted", demand <= pool)
 
     exhausted = F.col("exhausted")
     left = pool - total(F.when(exhausted, capacity), siblings)
@@ -175,7 +199,7 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
         return F.round(left * fraction).cast("long")
 
     share = F.least(capacity, shared_out(through) - shared_out(before))
-    return nodes.select("path", F.when(exhausted, capacity).otherwise(share).alias("budget"))
+    return kinds.withColumn("budget", F.when(exhausted, capacity).otherwise(share))
 
 
 def _leaf_plans(measured: DataFrame, recipe: Recipe) -> DataFrame:
@@ -187,7 +211,7 @@ def _leaf_plans(measured: DataFrame, recipe: Recipe) -> DataFrame:
     keyed = lookup_join(
         measured, materialize(last_epochs), ["path"], spread_by="identity", how="inner"
     ).withColumn("key", _sort_key(F.col("identity"), F.col("epoch"), recipe.seed))
-    keyed = keyed.withColumn("stretch", F.shiftright("key", 64 - STRETCH_BITS))
+    keyed = keyed.withColumn("stretch", _stretch(F.col("key")))
 
     stretches = materialize(_running_out(keyed, "stretch").select("path", "stretch", "wanted"))
     within = lookup_join(

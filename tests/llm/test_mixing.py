@@ -42,6 +42,13 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, wanted):
     assert {tuple(row.path): row.budget for row in budgets} == dict(zip(SIZES, wanted))
 
 
+def test_very_many_siblings_share_a_budget_to_the_token(spark):
+    hosts = spark.range(60_000).selectExpr("id AS doc_id", "'w' AS text", "id AS source")
+    recipe = Recipe([Level("source")], 440_007, 1, tokens=F.pow(10, F.col("doc_id") % 3) * 2)
+    shares = Counter(rows(leaf_budgets(hosts, recipe), "budget"))
+    assert shares == {(2,): 20_000, (10,): 39_993, (11,): 7}
+
+
 def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark):
     draw = random.Random(0)
     leaves = draw.choices(list(SIZES), list(SIZES.values()), k=9000)
