@@ -39,6 +39,11 @@ class Block(NamedTuple):
     matrix: np.ndarray
     scores: np.ndarray
 
+    def take(self, rows: np.ndarray) -> "Block":
+        """The rows at these positions."""
+        matrix, scores = self.matrix.take(rows, axis=1), self.scores.take(rows, axis=1)
+        return Block(self.group, self.rows.take(rows), matrix, scores)
+
     def to_batch(self) -> pa.RecordBatch:
         """The block as one row of ``BLOCK_SCHEMA``."""
         return pa.record_batch(

@@ -15,7 +15,6 @@ import numpy as np
 
 from shelfcast.models.blocks import Block
 from shelfcast.models.matrix import MISSING_BIN
-from shelfcast.models.trees import find_leaves
 
 # Added to both sums of every leaf, so that one without sales still forecasts more than 0.
 PRIOR = 1.0
@@ -47,20 +46,29 @@ def tweedie_terms(block: Block, scores: np.ndarray, power: float) -> np.ndarray:
     return terms
 
 
-def sum_rows(block: Block, terms: np.ndarray, bins: int, request: SplitRequest) -> np.ndarray:
-    """The histograms of the summed leaves, by leaf, feature, kind of sum and bin."""
-    leaves, width = request.summed, bins + 1
-    slots = np.full(len(request.tree), -1)
-    slots[leaves] = np.arange(len(leaves))
-    row_slots = slots.take(find_leaves(request.tree, block.matrix))
-    drawn = block.rows["hash"] * request.row_draw / 2.0**64 <= request.row_share
-    rows = np.flatnonzero(drawn & (row_slots >= 0))
+def rows_to_sum(block: Block, at: np.ndarray, request: SplitRequest) -> np.ndarray:
+    """The positions of the drawn rows of the summed leaves, given the node that each is ``at``."""
+    is_summed = np.zeros(len(request.tree), bool)
+    is_summed[request.summed] = True
+    rows = np.flatnonzero(is_summed.take(at))
+    return rows[block.rows["hash"][rows] * request.row_draw / 2.0**64 <= request.row_share]
+
+
+def sum_rows(
+    matrix: np.ndarray, at: np.ndarray, terms: np.ndarray, bins: int, request: SplitRequest
+) -> np.ndarray:
+    """The histograms of the ``rows_to_sum``, by leaf, feature, kind of sum and bin.
 
-    terms, offsets = terms.take(rows), row_slots.take(rows) * width
+    ``matrix`` holds only the features of the request.
+    """
+    leaves, width = request.summed, bins + 1
+    starts = np.zeros(len(request.tree), np.intp)
+    starts[leaves] = np.arange(len(leaves)) * width
+    offsets = starts.take(at)
     totals = np.zeros((len(request.features), len(leaves) * width), complex)
     counts = np.empty(totals.shape)
-    for position, feature in enumerate(request.features):
-        cells = offsets + block.matrix[feature].take(rows)
+    for position, bin_nos in enumerate(matrix):
+        cells = offsets + bin_nos
         np.add.at(totals[position], cells, terms)
         counts[position] = np.bincount(cells, minlength=totals.shape[1])
     sums = np.stack([counts, totals.real, totals.imag], axis=1)
@@ -76,26 +84,38 @@ def sibling_sums(parent: np.ndarray, child: np.ndarray) -> np.ndarray:
 def best_cuts(
     sums: np.ndarray, min_rows: np.ndarray | int, power: np.ndarray | float
 ) -> dict[str, np.ndarray]:
-    """Try each cut of each histogram twice, with the missing values on either side of it."""
+    """Try each cut of each histogram twice, with the missing values on either side of it.
 
-    def loss(part: np.ndarray) -> np.ndarray:
+    Losses are only worked out for cuts that differ from earlier ones and leave enough rows.
+    """
+    running = sums.cumsum(axis=2)
+    whole, missing = running[..., -1], sums[..., MISSING_BIN]
+    each, powers = np.arange(len(sums)), np.broadcast_to(power, len(sums))
+
+    def sides(histogram: np.ndarray, cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        second_try, last_left_bin = np.divmod(cut, sums.shape[2] - 1)
+        left = running[histogram, :, last_left_bin] - second_try[:, None] * missing[histogram]
+        return left, whole[histogram] - left
+
+    def loss(part: np.ndarray, power: np.ndarray) -> np.ndarray:
         return (part[:, 1] + PRIOR) ** (2 - power) * (part[:, 2] + PRIOR) ** (power - 1) - PRIOR
 
-    running = sums.cumsum(axis=2)
-    whole, below, missing = running[..., -1:], running[..., :-1], sums[..., [MISSING_BIN]]
-    left = np.concatenate([below, below - missing], axis=2)
-    right = whole - left
-    gains = (loss(whole) - loss(left) - loss(right)) * 2 / ((power - 1) * (2 - power))
-    large_enough = np.minimum(left[:, 0], right[:, 0]) >= min_rows
+    below, filled = running[:, 0, :-1], sums[:, 0, :-1] > 0
+    n_left = np.hstack([below, below - missing[:, :1]])
+    large_enough = np.minimum(n_left, whole[:, :1] - n_left) >= np.reshape(min_rows, (-1, 1))
+    histogram, cut = np.nonzero(large_enough & np.hstack([filled, filled & (missing[:, :1] > 0)]))
+    (left, right), power = sides(histogram, cut), powers[histogram]
+    removed = loss(whole, powers)[histogram] - loss(left, power) - loss(right, power)
     # Single precision keeps the order of summing from deciding between equally good cuts.
-    gains = np.where(large_enough, gains, -np.inf).astype(np.float32)
+    gains = np.full(n_left.shape, -np.inf, np.float32)
+    gains[histogram, cut] = removed * 2 / ((power - 1) * (2 - power))
 
-    each, best = np.arange(len(sums)), gains.argmax(axis=1)
-    left, right = left[each, :, best], right[each, :, best]
-    second_try, last_left_bin = np.divmod(best, below.shape[2])
+    best = gains.argmax(axis=1)
+    left, right = sides(each, best)
+    second_try, last_left_bin = np.divmod(best, below.shape[1])
     return {
         "bin": last_left_bin + 1,
-        "has_missing": missing[:, 0, 0] > 0,
+        "has_missing": missing[:, 0] > 0,
         "missing_right": second_try == 1,
         "gain": gains[each, best],
         **{f"left_{name}": left[:, kind] for kind, name in enumerate(SUMS)},

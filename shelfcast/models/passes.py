@@ -14,7 +14,7 @@ from shelfcast.models import histograms
 from shelfcast.models.blocks import BLOCK_SCHEMA, Batches, Block, merge_blocks, read_blocks
 from shelfcast.models.growth import siblings
 from shelfcast.models.histograms import NO_PARENT, SUMS, SplitRequest
-from shelfcast.models.trees import tree_scores
+from shelfcast.models.trees import find_leaves, tree_scores
 
 # A task sends the histograms that it has gathered once they take this much memory.
 HELD_HISTOGRAM_BYTES = 256 << 20
@@ -138,14 +138,22 @@ def _sum_blocks(
     for block in merge_blocks(read_blocks(batches, np.uint8)):
         for number, request in requests.items():
             if models[number].group == block.group:
-                terms = histograms.tweedie_terms(block, models[number].scores(block), request.power)
-                more = histograms.sum_rows(block, terms, bins, request)
+                more = _sum_block(block, models[number], bins, request)
                 held[number] = held.get(number, 0) + more
                 if sum(sums.nbytes for sums in held.values()) > HELD_HISTOGRAM_BYTES:
                     yield from drain()
     yield from drain()
 
 
+def _sum_block(block: Block, model: Progress, bins: int, request: SplitRequest) -> np.ndarray:
+    """Below the root at most half of the rows are summed, and only those are scored."""
+    at = find_leaves(request.tree, block.matrix)
+    rows = histograms.rows_to_sum(block, at, request)
+    summed = block.take(rows)
+    terms = histograms.tweedie_terms(summed, model.scores(summed), request.power)
+    return histograms.sum_rows(summed.matrix[request.features], at[rows], terms, bins, request)
+
+
 def _add_histograms(width: int, batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per key the sums of a child and of its parent, from parts that arrive sorted by key."""
     shape = (2, len(SUMS), width)
@@ -183,11 +191,11 @@ def _cut_children(bins: int, requests: Requests, batches: Batches) -> Iterator[p
         sums = np.concatenate([sums[smaller, 0], rest])
 
         own = [requests[number] for number in keys[:, 0]]
-        min_rows = np.array([request.min_leaf_rows for request in own])[:, None]
-        powers = np.array([request.power for request in own])[:, None]
+        min_rows = np.array([request.min_leaf_rows for request in own])
+        powers = np.array([request.power for request in own])
         cuts = histograms.best_cuts(sums, min_rows, powers)
         # A histogram is only needed again if a child of its leaf can be large enough to split.
-        sums[sums[:, 0].sum(axis=1) < 3 * min_rows[:, 0]] = 0
+        sums[sums[:, 0].sum(axis=1) < 3 * min_rows] = 0
         yield pa.record_batch(_filled_bins(keys, sums) | cuts)
 
 

@@ -18,7 +18,7 @@ from shelfcast.models.blocks import Batches, Block, join_blocks, read_blocks
 from shelfcast.models.growth import GrowingTree, Model, siblings
 from shelfcast.models.matrix import TrainingMatrix
 from shelfcast.models.round_log import RoundLog
-from shelfcast.models.trees import TREE_SCHEMA, tree_scores
+from shelfcast.models.trees import TREE_SCHEMA, descend, tree_scores
 from shelfcast.sources.schemas import small_table
 
 ROUNDS_PER_SAVE = 250
@@ -52,8 +52,7 @@ def _fit_rounds(
     is_block = arrived["round_no"].is_null()
     block = join_blocks(read_blocks(arrived.filter(is_block).to_batches(), np.uint8))
     # In one fixed order the sums come out the same to the last digit, however the rows arrived.
-    order = np.argsort(block.rows["hash"])
-    block = block._replace(rows=block.rows[order], matrix=block.matrix.take(order, axis=1))
+    block = block.take(np.argsort(block.rows["hash"]))
     scores, power = np.zeros(len(block.rows)), model.fit.settings.power
     for nodes in arrived.select(["round_no", "nodes"]).drop_null().sort_by("round_no")["nodes"]:
         scores += tree_scores(model.binned_tree(nodes), block.matrix)
@@ -61,17 +60,23 @@ def _fit_rounds(
     trees, errors = [], []
     for round_no in rounds:
         terms = histograms.tweedie_terms(block, scores, power)
-        trees.append(_grow(model.plant(round_no), block, terms, bins))
-        scores += tree_scores(trees[-1], block.matrix)
+        tree, leaves = _grow(model.plant(round_no), block, terms, bins)
+        trees.append(tree)
+        scores += tree["value"].take(leaves)
         errors.append(histograms.summed_errors(block, scores, power))
     yield from model.tree_rows(rounds.start, trees, pd.DataFrame(errors)).to_batches()
 
 
-def _grow(tree: GrowingTree, block: Block, terms: np.ndarray, bins: int) -> np.ndarray:
+def _grow(
+    tree: GrowingTree, block: Block, terms: np.ndarray, bins: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The finished tree and each row's node in it. The rows move down as the levels are added."""
+    at, matrix = np.zeros(len(block.rows), np.intp), block.matrix[tree.request.features]
     last_level: dict[int, np.ndarray] = {}
     while tree.can_grow():
         request = tree.request
-        nodes, sums = request.summed, histograms.sum_rows(block, terms, bins, request)
+        nodes, rows = request.summed, histograms.rows_to_sum(block, at, request)
+        sums = histograms.sum_rows(matrix.take(rows, axis=1), at[rows], terms[rows], bins, request)
         if last_level:
             parents = np.stack([last_level[parent] for parent in request.parents])
             nodes = np.concatenate([nodes, siblings(nodes)])
@@ -81,8 +86,9 @@ def _grow(tree: GrowingTree, block: Block, terms: np.ndarray, bins: int) -> np.n
         flat = sums.reshape(-1, *sums.shape[2:])
         cuts = histograms.best_cuts(flat, request.min_leaf_rows, request.power)
         winners = cuts["gain"].reshape(len(nodes), -1).argmax(axis=1)
-        at = np.arange(len(nodes)) * len(request.features) + winners
-        best = {name: values[at] for name, values in cuts.items()}
+        chosen = np.arange(len(nodes)) * len(request.features) + winners
+        best = {name: values[chosen] for name, values in cuts.items()}
         best |= {"node": nodes, "feature": request.features[winners]}
         tree.split(np.rec.fromarrays(best.values(), names=list(best)).view(np.ndarray))
-    return tree.request.tree
+        at = descend(tree.request.tree, block.matrix, at, levels=1)
+    return tree.request.tree, at

@@ -52,15 +52,20 @@ def new_leaves(first: int, depth: int, values: np.ndarray | list[float]) -> np.n
 
 def find_leaves(tree: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The node where each row ends; thresholds and cells are both bin numbers or both values."""
+    return descend(tree, matrix, np.zeros(matrix.shape[1], np.intp), tree["depth"].max())
+
+
+def descend(tree: np.ndarray, matrix: np.ndarray, node: np.ndarray, levels: int) -> np.ndarray:
+    """Where each row is after going down this many levels from its ``node``."""
     n_rows = matrix.shape[1]
     cells, rows = matrix.ravel(), np.arange(n_rows)
     offsets, left = tree["feature"].astype(np.intp) * n_rows, tree["left"].astype(np.intp)
-    node = np.zeros(n_rows, np.intp)
-    for _ in range(tree["depth"].max()):
+    for _ in range(levels):
         cell = cells.take(offsets.take(node) + rows)
-        missing = cell == MISSING_BIN if matrix.dtype == np.uint8 else np.isnan(cell)
+        missing = np.flatnonzero(cell == MISSING_BIN if cell.dtype == np.uint8 else np.isnan(cell))
         child = left.take(node) + (cell >= tree["threshold"].take(node))
-        node = np.where(missing, tree["if_missing"].take(node), child) if missing.any() else child
+        child[missing] = tree["if_missing"].take(node[missing])
+        node = child
     return node
 
 
