@@ -6,14 +6,17 @@ link with nothing. A pair exactly at the threshold links. Shingles are compared
 
 1. Documents with equal sets are represented by the smallest id among them.
 2. The corpus-wide inverted lists leave only the sets that share enough to have a link.
-3. Those are dealt to index shards of bounded size, similar sets mostly to the same one. A set also
+3. Sets of one size that differ only in shingles of their own, like a form letter with a serial
+   number, overlap every other set equally. To find classes, one template is searched for them all.
+4. The sets are dealt to index shards of bounded size, similar ones mostly to the same. A set also
    visits every later shard in which one of its short lists is a short list too. Sets that link
    always have such a list in common, so each linked pair meets in exactly one shard.
-4. A shard answers its members and visitors with DivideSkip, one at a time. One that has many
+5. A shard answers its members and visitors with DivideSkip, one at a time. One that has many
    visitors is indexed in several tasks, which share them.
 
-Nothing is capped. A group of different texts that are all alike is spread over many shards and
-takes time in proportion to its links, but the work of each task stays bounded.
+Nothing is capped. Copies and the variants of a template take time in proportion to their number.
+Different templates that are all alike are spread over many shards and take time in proportion to
+their links, but the work of each task stays bounded.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -54,15 +57,14 @@ class JaccardJoin:
     def __init__(
         self, docs: DataFrame, similarity: Similarity = Similarity(), shard_load: int = SHARD_LOAD
     ) -> None:
-        self._ratio = similarity.ratio
+        self._ratio, self._shard_load = similarity.ratio, shard_load
         texts = one_text_per_id(docs)
         summaries = materialize(set_summaries(texts, similarity))
         self._copies = _copies(summaries.drop("watched"))
         distinct_sets = self._copies.where(
             (F.col("doc_id") == F.col("representative")) & (F.col("n_shingles") > 0)
         )
-        listed = materialize(listed_sets(texts, summaries, distinct_sets, similarity))
-        self._searches = _searches(_dealt_to_shards(listed, shard_load), shard_load / LOAD_PER_SET)
+        self._listed = materialize(listed_sets(texts, summaries, distinct_sets, similarity))
 
     def membership(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``representative``, the smallest id with an equal set."""
@@ -78,7 +80,7 @@ class JaccardJoin:
                 for partner, jaccard in zip(shard.members["doc_id"][partners], similarities):
                     yield *sorted([row.doc_id, partner]), jaccard
 
-        return self._per_shard(pairs, "doc_id long, partner_id long, jaccard double")
+        return self._per_shard(self._listed, pairs, "doc_id long, partner_id long, jaccard double")
 
     def classes(self) -> DataFrame:
         """Per document ``n_shingles``, ``component_id`` and ``n_links``.
@@ -86,20 +88,19 @@ class JaccardJoin:
         The component is named by the smallest id that links lead to. ``n_links`` counts the linked
         documents, copies included. No pairs leave a shard, only counts and a spanning forest.
         """
-        ratio = self._ratio
-        forests = materialize(
-            self._per_shard(
-                lambda rows: _spanning_forest(_Shard(ratio), rows),
-                "representative long, partner_id long, n_links long",
-            )
-        )
-        components = connected_components(forests.select("representative", "partner_id"))
-        linked = shuffle_join(
-            forests.groupBy("representative").agg(F.sum("n_links").alias("n_links")),
-            components.withColumnRenamed("doc_id", "representative"),
-            ["representative"],
-            "left",
+        variants = _variants(self._listed, self._ratio)
+        chosen = variants.where(F.col("doc_id") == F.col("template")).select("doc_id", "n_copies")
+        templates = shuffle_join(self._listed.drop("n_copies"), chosen, ["doc_id"])
+        linked = lookup_join(
+            variants, self._template_classes(templates), ["template"], spread_by="doc_id"
+        ).select(
+            F.col("doc_id").alias("representative"),
+            F.coalesce("component_id", "template").alias("component_id"),
+            (F.col("n_inner_links") + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
+
+        # Variants that link neither with each other nor with anything else stay apart.
+        linked = linked.where(F.col("n_links") > 0)
         return lookup_join(
             self._copies, materialize(linked), ["representative"], spread_by="doc_id"
         ).select(
@@ -109,8 +110,30 @@ class JaccardJoin:
             (F.col("n_copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links"),
         )
 
-    def _per_shard(self, results: Callable[[Iterable], Iterable[tuple]], schema: str) -> DataFrame:
-        """The tuples that ``results`` makes of each shard's stream of searches."""
+    def _template_classes(self, templates: DataFrame) -> DataFrame:
+        """Each linked ``template``, its ``n_links`` and, unless it names it, its component."""
+        ratio = self._ratio
+        forests = materialize(
+            self._per_shard(
+                templates,
+                lambda rows: _spanning_forest(_Shard(ratio), rows),
+                "template long, partner_id long, n_links long",
+            )
+        )
+        components = connected_components(forests.select("template", "partner_id"))
+        return materialize(
+            shuffle_join(
+                forests.groupBy("template").agg(F.sum("n_links").alias("n_links")),
+                components.withColumnRenamed("doc_id", "template"),
+                ["template"],
+                "left",
+            )
+        )
+
+    def _per_shard(
+        self, sets: DataFrame, results: Callable[[Iterable], Iterable[tuple]], schema: str
+    ) -> DataFrame:
+        """The tuples that ``results`` makes of each shard's stream of searches among ``sets``."""
 
         def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows = chain.from_iterable(frame.itertuples(index=False) for frame in frames)
@@ -119,7 +142,8 @@ class JaccardJoin:
             for batch in batched(found, ROWS_PER_BATCH):
                 yield pd.DataFrame(batch)
 
-        return self._searches.mapInPandas(run, schema)
+        dealt = _dealt_to_shards(sets, self._shard_load)
+        return _searches(dealt, self._shard_load / LOAD_PER_SET).mapInPandas(run, schema)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -147,6 +171,28 @@ def _copies(summaries: DataFrame) -> DataFrame:
     )
 
 
+def _variants(listed: DataFrame, ratio: Fraction) -> DataFrame:
+    """Each set's ``template``, the smallest id among the sets of its size on the same lists.
+
+    ``n_copies`` counts all documents of the template. Any two of its variants have just the
+    shingles of those lists in common, which gives their ``n_inner_links`` without a search.
+    """
+    n_shared = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    keyed = listed.withColumns({"digest": F.xxhash64("lists"), "n_shared": n_shared})
+    grouped = with_group_totals(
+        keyed.select("doc_id", "n_copies", "n_shingles", "n_shared", "digest"),
+        ["n_shingles", "n_shared", "digest"],
+        spread_by="doc_id",
+        template=(F.min, "doc_id"),
+        n_documents=(F.sum, "n_copies"),
+    )
+    union = 2 * F.col("n_shingles") - F.col("n_shared")
+    alike = F.col("n_shared") * ratio.denominator >= union * ratio.numerator
+    n_inner_links = F.when(alike, F.col("n_documents") - F.col("n_copies")).otherwise(0)
+    variants = grouped.select("doc_id", "template", "n_documents", n_inner_links)
+    return materialize(variants.toDF("doc_id", "template", "n_copies", "n_inner_links"))
+
+
 def _dealt_to_shards(listed: DataFrame, shard_load: int) -> DataFrame:
     """Add each set's ``home`` shard. Shards sort by their anchor's load, so few visit many."""
     loaded = with_group_totals(

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import shingle_index
+from shelfcast.llm import jaccard_join, shingle_index
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.divide_skip import InvertedIndex
 from shelfcast.llm.jaccard_join import JaccardJoin, drop_near_duplicates
@@ -93,6 +93,33 @@ def test_the_postings_of_common_shingles_are_spread_without_changing_a_class(spa
     assert len(found[0]) >= 76 and classes == all_pairs(texts, Similarity())[0]
 
 
+def test_variants_of_a_template_link_with_each_other_through_a_third_text_or_not_at_all(spark):
+    def variants(seed: int, n_own_words: int) -> list[str]:
+        endings = (" ".join(f"{seed}-{n}-{at}" for at in range(n_own_words)) for n in range(4))
+        return [f"{prose(seed, 44)} {ending}" for ending in endings]
+
+    at_the_threshold, apart, bridged = variants(1, 5), variants(2, 6), variants(3, 6)
+    corpus = [*at_the_threshold, at_the_threshold[0], *apart, *bridged, *[prose(3, 44)] * 2]
+    classes = rows(JaccardJoin(documents(spark, corpus)).classes())
+    assert classes == all_pairs(dict(enumerate(corpus)), Similarity())[0]
+    assert [row[2] for row in classes] == [0] * 5 + [5, 6, 7, 8] + [9] * 6
+
+
+def test_a_form_letter_is_searched_once_however_many_variants_it_has(spark, monkeypatch):
+    searched, original = [], jaccard_join._searches
+
+    def counted(*arguments):
+        searched.append(original(*arguments))
+        return searched[-1]
+
+    monkeypatch.setattr(jaccard_join, "_searches", counted)
+    letter, n_letters = prose(7, 50), 20_000
+    docs = documents(spark, (f"{letter} {serial}" for serial in range(n_letters)))
+    classes = rows(JaccardJoin(docs).classes())
+    assert classes == [(n, 47, 0, n_letters - 1) for n in range(n_letters)]
+    assert [searches.count() for searches in searched] == [1]
+
+
 def test_divide_skip_finds_exactly_the_documents_with_enough_overlap():
     draw, index = random.Random(1), InvertedIndex()
     sets = [
