@@ -6,7 +6,7 @@ are fitted to all folds but one, and that one calibrates them.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -16,7 +16,6 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_sum
 from shelfcast.functions.hints import let
 from shelfcast.functions.statistics import total
 from shelfcast.llm.arrays import text_chunks
@@ -30,12 +29,10 @@ FOLDS = 5
 CALIBRATION_FOLD = 0
 TEXTS_PER_TASK = 4000
 
-# A learned term is in at least this many toxic texts, and in this share of them.
+# A learned term is in at least this many toxic texts, and its lift passes a G-test at p = 0.001.
+# Neither bound grows with the labels, so a common language does not crowd out a rare one's terms.
 MIN_TOXIC_TEXTS = 3
-MIN_TOXIC_SHARE = 0.015
-
-# The lexicons are sent along with every job, so only this many of the commonest terms are kept.
-MAX_LEXICON_TERMS = 20_000
+MIN_G_STATISTIC = 10.83
 
 
 @dataclass(frozen=True)
@@ -114,19 +111,16 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     sizes = Counter(dict(grouped.groupBy("group").count().collect()))
 
     def lift(left_out: int) -> Column:
-        """How many times as common a term is in toxic texts; 0 if it is in too few to tell."""
+        """How many times as common a term is in toxic texts; 0 if that could be chance."""
         folds = [fold for fold in range(FOLDS) if fold != left_out]
         clean, toxic = (sum(F.col(kind)[fold] for fold in folds) for kind in ("clean", "toxic"))
         n_clean, n_toxic = (sum(sizes[2 * fold + label] for fold in folds) for label in (0, 1))
         ratio = toxic / max(n_toxic, 1) * n_clean / (clean + 0.5)
-        return F.when(toxic >= max(MIN_TOXIC_TEXTS, MIN_TOXIC_SHARE * n_toxic), ratio).otherwise(0)
+        significant = _g_statistic((clean, toxic), (n_clean, n_toxic)) >= MIN_G_STATISTIC
+        return F.when((toxic >= MIN_TOXIC_TEXTS) & significant, ratio).otherwise(0)
 
-    listed = (
-        terms.withColumn("lifts", F.array(*map(lift, range(FOLDS + 1))))
-        .where(F.array_max("lifts") >= MILD)
-        .orderBy(array_sum("toxic").desc(), "term", "length")
-        .limit(MAX_LEXICON_TERMS)
-    )
+    lifts = terms.select("length", "term", F.array(*map(lift, range(FOLDS + 1))).alias("lifts"))
+    listed = lifts.where(F.array_max("lifts") >= MILD)
     lexicons = [defaultdict(list) for _ in range(FOLDS + 1)]
     for row, strength in product(listed.collect(), (MILD, STRONG)):
         for lexicon, term_lift in zip(lexicons, row.lifts):
@@ -135,6 +129,15 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     return [Lexicon(dict(lexicon)) for lexicon in lexicons]
 
 
+def _g_statistic(counts: Sequence[Column], sizes: Sequence[int]) -> Column:
+    """The evidence that a term's ``counts`` are out of proportion to the class ``sizes``."""
+    overall = sum(counts) / max(sum(sizes), 1)
+    return 2 * sum(
+        F.coalesce(count * F.log(F.try_divide(count, overall * size)), F.lit(0))
+        for count, size in zip(counts, sizes)
+    )
+
+
 def _calibrate(scored: DataFrame) -> tuple[tuple[float, ...], tuple[float, ...]]:
     """The isotonic curve through raw scores and labels, with a point at each end of the scale."""
     ends = scored.sparkSession.range(2).select(F.col("id").cast("double"), "id")

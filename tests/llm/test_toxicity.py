@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.learning import TreeSettings
 from shelfcast.llm.toxicity import ToxicityModel, score_toxicity
-from shelfcast.llm.toxicity_features import STRONG, Lexicon
+from shelfcast.llm.toxicity_features import MILD, STRONG, Lexicon
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
@@ -45,6 +45,28 @@ def test_unseen_texts_are_told_apart_with_a_learned_lexicon(spark, model):
     assert sum((row.toxicity >= 0.5) == (row.doc_id % 4 == 0) for row in scored) >= 190
 
 
+def test_a_language_with_one_label_in_a_hundred_gets_its_own_terms(spark):
+    # The rare language is made up for the test: the same prose and insult in Greek letters.
+    greek = str.maketrans("anerthoidszgl", "ανερτηοιδσζγλ")
+
+    def common_text(number: int) -> str:
+        ending = "zorgle zorga" if number % 4 == 0 else prose(number + 10_000, 2)
+        return f"{prose(number, 30)} {ending}"
+
+    def rare_text(number: int) -> str:
+        return common_text(number).translate(greek)
+
+    texts = [*map(common_text, range(3960)), *map(rare_text, range(3960, 4000))]
+    for number in (0, 4, 8, 9):
+        texts[number] += " coincidence"
+    labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(4000)], LABELS)
+    skewed = ToxicityModel.fit(documents(spark, texts), labels, FEW_TREES)
+    unseen = range(5000, 5200)
+    scored = score_toxicity(documents(spark, map(rare_text, unseen), unseen), skewed).collect()
+    assert {row.doc_id for row in scored if row.toxicity >= 0.5} == set(unseen[::4])
+    assert "coincidence" not in skewed.lexicon.terms[64, MILD]
+
+
 def test_calibration_interpolates_a_rising_curve(spark, model):
     raw = spark.range(101).select((F.col("id") / 100).alias("raw"))
     found = [row[0] for row in raw.select(model.calibrated(F.col("raw"))).collect()]
