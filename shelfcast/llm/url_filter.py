@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.hints import let
 from shelfcast.llm.learning import BoostedTrees, TreeSettings, bounded_sample, sigmoid
-from shelfcast.operators.joins import free_name
+from shelfcast.operators.joins import free_name, lookup_join
 from shelfcast.sources.scratch import materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -99,7 +99,7 @@ def lexical_features(url: Column | str) -> dict[str, Column]:
 class UrlModel:
     """Trees over the lexical features and the rates at which a URL's suffixes were blocked.
 
-    ``suffix_rates`` has a ``suffix`` hash and its ``rate``, for at most four suffixes per example.
+    ``suffix_rates`` has the ``kind``, ``suffix`` hash and ``rate`` of every labelled suffix.
     """
 
     trees: BoostedTrees
@@ -108,17 +108,18 @@ class UrlModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, settings: TreeSettings = TreeSettings()) -> "UrlModel":
-        """Fit to at most ``settings.max_rows`` distinct URLs, given with a boolean ``blocked``.
+        """Fit to the distinct URLs of ``labelled``, given with a boolean ``blocked``.
 
+        The suffix rates count all of them; the trees learn from at most ``settings.max_rows``.
         Rows with a null in either column are ignored, and blocking wins where labels disagree.
         Without examples the model allows everything. An example's suffix rates come from the other
-        folds of the sample, so that they do not give its label away.
+        folds of the labelled URLs, so that they do not give its label away.
         """
         known = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
         known = materialize(known.groupBy("url").agg(F.max("label").alias("label")))
-        sample = bounded_sample(known, "url", settings.max_rows, settings.seed)
-        sample = materialize(sample.withColumn("fold", F.pmod(F.hash("url"), F.lit(SUFFIX_FOLDS))))
-        base_rate = sample.agg(F.avg("label")).first()[0] or 0.0
+        known = known.withColumn("fold", F.pmod(F.hash("url"), F.lit(SUFFIX_FOLDS)))
+        sample = materialize(bounded_sample(known, "url", settings.max_rows, settings.seed))
+        base_rate = known.agg(F.avg("label")).first()[0] or 0.0
 
         def rate(n_blocked: Column, n_urls: Column) -> Column:
             shrunk = (n_blocked + SUFFIX_PRIOR_URLS * base_rate) / (n_urls + SUFFIX_PRIOR_URLS)
@@ -128,13 +129,13 @@ class UrlModel:
             return F.sum(name).over(Window.partitionBy("suffix")) - F.col(name)
 
         counts = materialize(
-            sample.withColumn("suffix", F.explode(F.array(*_suffixes("url"))))
-            .groupBy("suffix", "fold")
+            known.select("*", F.posexplode(F.array(*_suffixes("url"))).alias("kind", "suffix"))
+            .groupBy("kind", "suffix", "fold")
             .agg(F.sum("label").alias("n_blocked"), F.count("*").alias("n_urls"))
         )
-        overall = counts.groupBy("suffix").agg(rate(F.sum("n_blocked"), F.sum("n_urls")))
+        overall = counts.groupBy("kind", "suffix").agg(rate(F.sum("n_blocked"), F.sum("n_urls")))
         out_of_fold = counts.select(
-            F.xxhash64("suffix", "fold"), rate(elsewhere("n_blocked"), elsewhere("n_urls"))
+            "kind", F.xxhash64("suffix", "fold"), rate(elsewhere("n_blocked"), elsewhere("n_urls"))
         )
         keys = [F.xxhash64(suffix, "fold") for suffix in _suffixes("url")]
         examples = _with_features(sample, "features", keys, materialize(out_of_fold), base_rate)
@@ -201,11 +202,16 @@ def _suffixes(url: Column | str) -> list[Column]:
 def _with_features(
     rows: DataFrame, name: str, keys: list[Column], rates: DataFrame, unseen_rate: float
 ) -> DataFrame:
-    """Add the feature array ``name``: the lexical features, then the rate for each of ``keys``."""
+    """Add the feature array ``name``: the lexical features, then the rate for each of ``keys``.
+
+    Each key is looked up among the rates of its own kind, so a kind with few suffixes is broadcast
+    however many hosts there are.
+    """
     helpers, values = [], list(lexical_features("url").values())
-    for number, value in enumerate(keys):
-        key, rate = (free_name(f"_{stem}_{number}", rows) for stem in ("suffix", "rate"))
-        rows = rows.withColumn(key, value).join(F.broadcast(rates.toDF(key, rate)), key, "left")
+    for kind, value in enumerate(keys):
+        key, rate = (free_name(f"_{stem}_{kind}", rows) for stem in ("suffix", "rate"))
+        table = rates.where(F.col("kind") == kind).drop("kind").toDF(key, rate)
+        rows = lookup_join(rows.withColumn(key, value), table, [key], spread_by="url")
         helpers += [key, rate]
         values.append(F.coalesce(rate, F.lit(unseen_rate)))
     return rows.withColumn(name, F.array(*values).cast("array<double>")).drop(*helpers)
