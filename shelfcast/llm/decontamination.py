@@ -1,8 +1,9 @@
 """Finding benchmark passages in training documents with suffix arrays.
 
 Every task cuts its documents into shards, builds a suffix array over each, and binary-searches
-every suffix of the benchmark in it. The benchmark is broadcast in blocks of bounded size, with one
-pass over the corpus per block, and the documents' texts are never shuffled.
+every suffix of the benchmark in it. The benchmark is tokenized by tasks too, and stored in blocks of
+bounded size in the shared checkpoint folder, which PyArrow must be able to open. A shard meets the
+blocks one at a time, so the documents' texts are read once and never shuffled.
 
 Words are runs of ASCII letters and digits and of other than ASCII characters, with A to Z
 lower-cased. A match counts if it has ``min_words`` consecutive words of an item, or all of a
@@ -10,16 +11,17 @@ shorter item. Null and wordless texts, of documents or items, match nothing. Rep
 once. An item without an id marks documents but is not listed.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ from shelfcast.llm.documents import one_text_per_id
 from shelfcast.llm.spans import covered, merge_spans
 from shelfcast.llm.suffix_array import BARRIER, SuffixArray
 from shelfcast.llm.words import ALPHANUMERIC, hash_words
+from shelfcast.sources.scratch import scratch_folder
+
+STORED_BLOCK = (
+    "item_ids array<string>, n_words array<long>, vocabulary array<long>, numbers array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -94,19 +101,17 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, settings: MatchSettings = MatchSettings()
 ) -> DataFrame:
     """The rows of ``docs`` without a match. Each is judged by its own text, whatever its id."""
+    files = _store_blocks(benchmark, settings.block_bytes)
 
-    def without(rows: DataFrame, block: Broadcast) -> DataFrame:
-        @F.arrow_udf("boolean")
-        def is_clean(texts: pa.Array) -> pa.Array:
-            clean = np.ones(len(texts), bool)
-            for part in text_slices(texts, settings.shard_bytes):
-                shard = _Shard(texts[part], _Block(*block.value))
+    @F.arrow_udf("boolean")
+    def is_clean(texts: pa.Array) -> pa.Array:
+        clean = np.ones(len(texts), bool)
+        for part in text_slices(texts, settings.shard_bytes):
+            for shard in _shard_per_block(texts[part], files, settings.min_words):
                 clean[part][shard.owners[shard.windows()[0] > 0]] = False
-            return pa.array(clean)
-
-        return rows.where(is_clean("text"))
+        return pa.array(clean)
 
-    return reduce(without, _broadcast_blocks(benchmark, settings), docs)
+    return docs.where(is_clean("text"))
 
 
 class _Block(NamedTuple):
@@ -125,23 +130,25 @@ class _Block(NamedTuple):
     min_words: int
 
     @classmethod
-    def of(cls, items: list[tuple[str | None, str]], min_words: int) -> "_Block":
-        """The block of these ids and texts."""
-        item_ids = np.array([item_id for item_id, _ in items], object)
-        texts = pa.array([text for _, text in items], pa.large_string())
-        hashes, n_words = hash_words(texts, ALPHANUMERIC)
-        vocabulary, numbers = np.unique(hashes, return_inverse=True)
+    def read(cls, uri: str, min_words: int) -> "_Block":
+        """The block in one file of ``_store_blocks``; a file without rows is an empty block."""
+        file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+        with file_system.open_input_file(path) as file:
+            stored = pq.ParquetFile(file).read(use_threads=False)
+        item_ids, n_words, vocabulary, numbers = (
+            pc.list_flatten(column).to_numpy() for column in stored.columns
+        )
         words = np.insert(numbers, np.cumsum(n_words), BARRIER)
         owners, places = spread(n_words + 1)
         needed = np.clip(n_words, 1, min_words)[owners]
-        return cls(item_ids, vocabulary, words, owners, places, needed, min_words)
+        return cls(item_ids, vocabulary.view(np.uint64), words, owners, places, needed, min_words)
 
 
 class _Shard:
     """Some training texts with their suffix array. Words that the block lacks are barriers."""
 
-    def __init__(self, texts: pa.Array, block: _Block) -> None:
-        hashes, self.n_words = hash_words(texts, ALPHANUMERIC)
+    def __init__(self, hashes: np.ndarray, n_words: np.ndarray, block: _Block) -> None:
+        self.n_words = n_words
         numbers = pc.index_in(pa.array(hashes), pa.array(block.vocabulary)).fill_null(BARRIER)
         self.words = np.insert(numbers.to_numpy(), np.cumsum(self.n_words), BARRIER)
         self.index = SuffixArray(self.words)
@@ -183,21 +190,53 @@ class _Shard:
         return lengths, [set(self.block.item_ids[list(own)]) - {None} for own in items]
 
 
-def _broadcast_blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[Broadcast]:
-    """The benchmark in one or more blocks, each of at most ``block_bytes`` plus one item.
+def _store_blocks(benchmark: DataFrame, block_bytes: int) -> list[str]:
+    """Write the benchmark's blocks to shared storage, a file each, and return the files' URIs.
 
-    A block is sent as a plain tuple, which executors can load without this package.
+    A block has at most ``block_bytes`` plus one item. Even an empty benchmark gives a file.
     """
-    context = benchmark.sparkSession.sparkContext
+
+    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, size = [], 0
+        for item in (item for chunk in text_chunks(batches) for item in chunk.to_pylist()):
+            if size >= block_bytes:
+                yield _block_row(items)
+                items, size = [], 0
+            items.append(item)
+            size += item["n_bytes"]
+        yield _block_row(items)
+
+    spark = benchmark.sparkSession
     filled = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
-    items, size = [], 0
-    for item_id, text in filled.toLocalIterator():
-        if size >= settings.block_bytes:
-            yield context.broadcast(tuple(_Block.of(items, settings.min_words)))
-            items, size = [], 0
-        items.append((item_id, text))
-        size += len(text.encode()) + len(item_id or "")
-    yield context.broadcast(tuple(_Block.of(items, settings.min_words)))
+    sized = filled.withColumn("n_bytes", F.octet_length(F.concat_ws("", "item_id", "text")))
+    n_tasks = 1 + (sized.agg(F.sum("n_bytes")).first()[0] or 0) // block_bytes
+    path = (scratch_folder(spark, "benchmark") / "blocks").path
+    blocks = sized.repartition(n_tasks).mapInArrow(tokenize, STORED_BLOCK)
+    blocks.write.option("maxRecordsPerFile", 1).parquet(path)
+    return sorted(spark.read.schema(STORED_BLOCK).parquet(path).inputFiles())
+
+
+def _block_row(items: list[dict]) -> pa.RecordBatch:
+    """Some items as one row of ``STORED_BLOCK``, with their words numbered."""
+    texts = pa.array([item["text"] for item in items], pa.large_string())
+    hashes, n_words = hash_words(texts, ALPHANUMERIC)
+    vocabulary, numbers = np.unique(hashes, return_inverse=True)
+    fields = {
+        "item_ids": pa.array([item["item_id"] for item in items], pa.string()),
+        "n_words": n_words,
+        "vocabulary": vocabulary.view(np.int64),
+        "numbers": numbers,
+    }
+    return pa.record_batch(
+        {name: list_array(np.array([0, len(values)]), values) for name, values in fields.items()}
+    )
+
+
+def _shard_per_block(texts: pa.Array, files: list[str], min_words: int) -> Iterator[_Shard]:
+    """The shard of these texts for each stored block in turn."""
+    hashes, n_words = hash_words(texts, ALPHANUMERIC)
+    for uri in files:
+        yield _Shard(hashes, n_words, _Block.read(uri, min_words))
 
 
 def _search_shards(
@@ -208,18 +247,15 @@ def _search_shards(
     schema: str,
 ) -> DataFrame:
     """The ``report`` on every shard for every block."""
-    texts = one_text_per_id(docs)
+    files = _store_blocks(benchmark, settings.block_bytes)
 
-    def searched_for(block: Broadcast) -> DataFrame:
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches, settings.shard_bytes):
-                chunk = chunk.sort_by("doc_id")
-                shard = _Shard(chunk["text"], _Block(*block.value))
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, settings.shard_bytes):
+            chunk = chunk.sort_by("doc_id")
+            for shard in _shard_per_block(chunk["text"], files, settings.min_words):
                 yield report(chunk["doc_id"].to_numpy(), shard)
 
-        return texts.mapInArrow(search, schema)
-
-    return reduce(DataFrame.union, map(searched_for, _broadcast_blocks(benchmark, settings)))
+    return one_text_per_id(docs).mapInArrow(search, schema)
 
 
 def _document_matches(doc_ids: np.ndarray, shard: _Shard) -> pa.RecordBatch:

@@ -16,7 +16,7 @@ from shelfcast.llm.decontamination import (
     longest_matches,
 )
 from shelfcast.llm.suffix_array import BARRIER, SuffixArray
-from tests.helpers import rows
+from tests.helpers import final_plan, rows
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
@@ -102,6 +102,32 @@ def test_very_long_and_repetitive_items_are_matched_whole(spark):
     assert rows(found, "doc_id", "n_hit", "longest_match") == wanted
 
 
+def test_the_benchmark_stays_on_the_cluster_and_needs_one_corpus_pass(spark, monkeypatch):
+    items = [prose(number, 30) for number in range(12)]
+    docs = documents(spark, [*items, prose(99, 30)])
+    benchmark = spark.createDataFrame(enumerate(items), ITEMS)
+    small_blocks = MatchSettings(block_bytes=300)
+
+    def refuse(*_):
+        raise AssertionError("the benchmark was gathered in one place")
+
+    with monkeypatch.context() as patched:
+        for gathering in ("toLocalIterator", "toArrow", "toPandas"):
+            patched.setattr(type(benchmark), gathering, refuse)
+        patched.setattr(type(spark.sparkContext), "broadcast", refuse)
+        found = find_contamination(docs, benchmark, small_blocks)
+        kept = decontaminate(docs, benchmark, small_blocks)
+    assert rows(found, "doc_id", "item_ids") == [*((n, [str(n)]) for n in range(12)), (12, [])]
+    assert rows(kept, "doc_id") == [(12,)]
+    assert "Union" not in final_plan(found)
+
+
+@pytest.mark.parametrize("items", [[], [(1, None), (2, "?")]], ids=["no items", "no words"])
+def test_every_document_gets_a_row_from_an_empty_benchmark(spark, items):
+    found = find_contamination(documents(spark, ["a b", None]), spark.createDataFrame(items, ITEMS))
+    assert rows(found, "doc_id", "n_words", "n_hit") == [(0, 2, 0), (1, 0, 0)]
+
+
 def test_odd_rows_and_columns(spark):
     item = prose(1, 12)
     nine_words = " ".join(item.split()[:9])
