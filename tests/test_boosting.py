@@ -1,6 +1,7 @@
 """The boosted and linear learners, on generated counts with planted effects."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -247,6 +248,16 @@ def test_a_value_that_was_never_missing_in_training_gets_the_mean_not_the_majori
     np.testing.assert_allclose(scored["forecast"], store_mean, rtol=0.01)
 
 
+def test_a_matrix_keeps_only_its_binned_rows_and_keeps_them_compressed(spark):
+    n_rows, lags = 20_000, {f"lag_{n}": F.hash(F.col("d") - n) for n in range(40)}
+    days = spark.range(n_rows).selectExpr("'s' store_id", "'i' item_id", "id d", "id % 3 sales")
+    with TrainingMatrix(days.withColumns(lags), list(lags), 100) as matrix:
+        cached = matrix.blocks.agg(F.sum(F.length("matrix"))).first()[0]
+        files = Path(matrix.folder.path.removeprefix("file:")).rglob("*.parquet")
+        stored = sum(file.stat().st_size for file in files)
+    assert 0 < cached < stored < n_rows * len(lags) / 2
+
+
 def test_no_rows_give_no_trees(table):
     assert fit_boosted(table.where("d < 0"), FEATURES, SMALL).isEmpty()
 
