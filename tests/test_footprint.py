@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import forecasts
+from shelfcast.operators.grid import FeatureGrid
 from shelfcast.session import OPEN_FILES_SETTING
 from shelfcast.sources.versioned import VersionedTable
 from tests.helpers import session_settings
@@ -23,3 +25,12 @@ def test_partitions_are_written_unsorted_in_any_session(spark, tmp_path, monkeyp
         table.overwrite(numbers)
         assert spark.conf.get(OPEN_FILES_SETTING) == open_files
     assert seen[0] > 3 and table.read().count() == 10
+
+
+def test_fewer_stores_share_a_matrix_when_it_holds_several_origins(spark, monkeypatch):
+    monkeypatch.setattr(forecasts, "SERIES_PER_CORE", 6)
+    series = spark.range(5 * spark.sparkContext.defaultParallelism)
+    grid = FeatureGrid(series.selectExpr("string(id % 5) AS store_id"), None, None, None)
+    assert forecasts._waves(grid) == [list("01234")]
+    assert forecasts._waves(grid, 3) == [["0", "1"], ["2", "3"], ["4"]]
+    assert forecasts._waves(grid, 7) == [[store] for store in "01234"]
