@@ -1,15 +1,31 @@
 """What jobs keep on disk, and hold in one task, stays small as their tables grow."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import forecasts
+from shelfcast.operators import joins
 from shelfcast.operators.grid import FeatureGrid
+from shelfcast.plans.prices import PriceFeatureTable
 from shelfcast.session import OPEN_FILES_SETTING
 from shelfcast.sources.versioned import VersionedTable
 from tests.helpers import session_settings
 
 
+@pytest.fixture
+def many_tasks(spark) -> int:
+    """More tasks than the session would use by itself."""
+    return max(joins.shuffle_partitions(spark), spark.sparkContext.defaultParallelism) + 3
+
+
+def shuffle_widths(frame, key: str) -> list[int]:
+    """The number of tasks of each planned shuffle whose first key is ``key``."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(rf"Exchange \w+\({key}#.*, (\d+)\), [A-Z]", plan)]
+
+
 @pytest.mark.parametrize("open_files", ["0", "5"])
 def test_partitions_are_written_unsorted_in_any_session(spark, tmp_path, monkeypatch, open_files):
     numbers = spark.range(10)
@@ -34,3 +50,14 @@ def test_fewer_stores_share_a_matrix_when_it_holds_several_origins(spark, monkey
     assert forecasts._waves(grid) == [list("01234")]
     assert forecasts._waves(grid, 3) == [["0", "1"], ["2", "3"], ["4"]]
     assert forecasts._waves(grid, 7) == [[store] for store in "01234"]
+
+
+def test_more_prices_get_more_tasks(spark, tables, many_tasks, tmp_path, monkeypatch):
+    features, written = PriceFeatureTable(spark, str(tmp_path), tables.calendar, buckets=1), []
+    features.prices.create(tables.prices)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", features.prices.read().count() // many_tasks)
+    monkeypatch.setattr(VersionedTable, "overwrite", lambda _, new, *rest: written.append(new))
+    features.refresh(tables.price_changes)
+    prices, weeks, _ = written
+    assert max(shuffle_widths(prices, "store_id")) >= many_tasks
+    assert min(shuffle_widths(weeks, "store_id")) >= many_tasks
