@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import forecasts
-from shelfcast.operators import joins
+from shelfcast.operators import joins, series
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.plans.prices import PriceFeatureTable
+from shelfcast.queries.common import feature_grid
 from shelfcast.session import OPEN_FILES_SETTING
 from shelfcast.sources.versioned import VersionedTable
 from tests.helpers import session_settings
@@ -45,8 +46,8 @@ def test_partitions_are_written_unsorted_in_any_session(spark, tmp_path, monkeyp
 
 def test_fewer_stores_share_a_matrix_when_it_holds_several_origins(spark, monkeypatch):
     monkeypatch.setattr(forecasts, "SERIES_PER_CORE", 6)
-    series = spark.range(5 * spark.sparkContext.defaultParallelism)
-    grid = FeatureGrid(series.selectExpr("string(id % 5) AS store_id"), None, None, None)
+    numbers = spark.range(5 * spark.sparkContext.defaultParallelism)
+    grid = FeatureGrid(numbers.selectExpr("string(id % 5) AS store_id"), None, None, None)
     assert forecasts._waves(grid) == [list("01234")]
     assert forecasts._waves(grid, 3) == [["0", "1"], ["2", "3"], ["4"]]
     assert forecasts._waves(grid, 7) == [[store] for store in "01234"]
@@ -61,3 +62,8 @@ def test_more_prices_get_more_tasks(spark, tables, many_tasks, tmp_path, monkeyp
     prices, weeks, _ = written
     assert max(shuffle_widths(prices, "store_id")) >= many_tasks
     assert min(shuffle_widths(weeks, "store_id")) >= many_tasks
+
+
+def test_more_series_get_more_tasks_to_build_their_grid(tables, many_tasks, monkeypatch):
+    monkeypatch.setattr(series, "SERIES_PER_TASK", tables.series.count() / many_tasks)
+    assert max(shuffle_widths(feature_grid(tables).rows(), "store_id")) >= many_tasks
