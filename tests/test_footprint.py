@@ -9,6 +9,7 @@ from shelfcast.models import forecasts
 from shelfcast.operators import joins, series
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.plans.prices import PriceFeatureTable
+from shelfcast.plans.sales import SalesFeatureTable
 from shelfcast.queries.common import feature_grid
 from shelfcast.session import OPEN_FILES_SETTING
 from shelfcast.sources.versioned import VersionedTable
@@ -67,3 +68,12 @@ def test_more_prices_get_more_tasks(spark, tables, many_tasks, tmp_path, monkeyp
 def test_more_series_get_more_tasks_to_build_their_grid(tables, many_tasks, monkeypatch):
     monkeypatch.setattr(series, "SERIES_PER_TASK", tables.series.count() / many_tasks)
     assert max(shuffle_widths(feature_grid(tables).rows(), "store_id")) >= many_tasks
+
+
+def test_more_series_get_more_tasks_for_their_features(spark, many_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(series, "SERIES_PER_TASK", 1)
+    packed = ["'s' AS store_id", "string(id) AS item_id", "1 AS first_d", "array(1) AS history"]
+    features, written = SalesFeatureTable(spark, str(tmp_path)), []
+    monkeypatch.setattr(features.table, "overwrite", written.append)
+    features.create(spark.range(many_tasks).selectExpr(*packed).localCheckpoint())
+    assert shuffle_widths(*written, "store_id") == [many_tasks]
