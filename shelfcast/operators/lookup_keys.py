@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import total
 from shelfcast.operators.calendar import calendar_days
-from shelfcast.operators.joins import lookup_join
+from shelfcast.operators.joins import shuffle_join, spread_rows
 
 
 def key_report(
@@ -24,29 +24,42 @@ def key_report(
     """
     key = [*place, time]
     keys = (
-        source.groupBy(*source.columns)
+        spread_rows(source, key)
+        .groupBy(*source.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*key)
         .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_versions"))
     )
     days = calendar_days(calendar).groupBy(time).agg(F.count("*").alias("n_days"))
-    keys, n_series = keys.join(F.broadcast(days), time, "left"), series.count()
+    # Summed over time first, so that only one row per place has to meet the series.
+    places = (
+        keys.join(F.broadcast(days), time, "left")
+        .groupBy(*place)
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.count_if(F.col("n_rows") > 1).alias("n_repeated"),
+            F.count_if(F.col("n_versions") > 1).alias("n_conflicting"),
+            F.sum("n_days").alias("matched_days"),
+            F.sum(F.col("n_days") * (F.col("n_rows") - 1)).alias("extra_days"),
+        )
+    )
+    n_series = series.count()
     if place:
         at_place = series.groupBy(*place).agg(F.count("*").alias("n_series"))
-        keys = lookup_join(keys, at_place, place, spread_by=time)
+        places = shuffle_join(places, at_place, place, "left")
     else:
-        keys = keys.withColumn("n_series", F.lit(n_series))
+        places = places.withColumn("n_series", F.lit(n_series))
 
-    matched = F.col("n_series") * F.col("n_days")
-    n_repeated, n_conflicting = (F.count_if(F.col(n) > 1) for n in ("n_rows", "n_versions"))
+    matched, extra = (total(F.col("n_series") * F.col(n)) for n in ("matched_days", "extra_days"))
+    n_repeated, n_conflicting = total("n_repeated"), total("n_conflicting")
     without_conflict = F.when(n_repeated > 0, "copies").otherwise("unique")
     status = F.when(n_conflicting > 0, "conflict").otherwise(without_conflict)
-    return keys.agg(
+    return places.agg(
         F.lit(name).alias("source"),
-        F.count("*").alias("n_keys"),
+        total("n_keys").alias("n_keys"),
         n_repeated.alias("n_repeated"),
         n_conflicting.alias("n_conflicting"),
         status.alias("status"),
-        (n_series * calendar.count() - total(matched)).alias("n_unmatched"),
-        total(matched * (F.col("n_rows") - 1)).alias("n_extra_rows"),
+        (n_series * calendar.count() - matched).alias("n_unmatched"),
+        extra.alias("n_extra_rows"),
     )

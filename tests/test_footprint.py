@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from shelfcast.models import forecasts
 from shelfcast.operators import joins, series
 from shelfcast.operators.grid import FeatureGrid
+from shelfcast.operators.lookup_keys import key_report
 from shelfcast.plans.prices import PriceFeatureTable
 from shelfcast.plans.sales import SalesFeatureTable
 from shelfcast.queries.common import feature_grid
 from shelfcast.session import OPEN_FILES_SETTING
 from shelfcast.sources.versioned import VersionedTable
-from tests.helpers import session_settings
+from tests.helpers import rows, session_settings
 
 
 @pytest.fixture
@@ -77,3 +78,14 @@ def test_more_series_get_more_tasks_for_their_features(spark, many_tasks, tmp_pa
     monkeypatch.setattr(features.table, "overwrite", written.append)
     features.create(spark.range(many_tasks).selectExpr(*packed).localCheckpoint())
     assert shuffle_widths(*written, "store_id") == [many_tasks]
+
+
+def test_more_keys_get_more_tasks_to_check_them(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+    source = spark.range(4 * many_tasks).selectExpr("id DIV 4 AS shop", "int(id % 2 + 1) AS d")
+    shops = spark.range(many_tasks + 1).toDF("shop")
+    calendar = spark.range(1, 4).selectExpr("concat('d_', id) AS d", "'2020-01-01' AS date")
+    report = key_report("source", source, ["shop"], "d", shops, calendar)
+    assert max(shuffle_widths(report, "shop")) == many_tasks
+    n_keys = 2 * many_tasks
+    assert rows(report) == [("source", n_keys, n_keys, 0, "copies", many_tasks + 3, n_keys)]
