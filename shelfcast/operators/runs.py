@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from shelfcast.columns import DAY_KEY, SERIES_KEY
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.keys import series_id
-from shelfcast.operators.joins import lookup_join, shuffle_join
+from shelfcast.operators.joins import lookup_join, shuffle_join, spread_rows
 from shelfcast.operators.series import reported_sales, unpivot_sales
 from shelfcast.sources.scratch import materialize
 
 RUN_COLUMNS = [*DAY_KEY, "run_id", "step", "forecast"]
 
+_FORECAST_KEY = ["run_id", *DAY_KEY]
+
 
 class ForecastRuns:
     """A table of forecasts, each counted once, ready to be set against the sales that followed."""
@@ -22,7 +24,8 @@ class ForecastRuns:
     def __init__(self, forecasts: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> None:
         origin = (F.col("d") - F.col("step")).alias("origin")
         self.config = config
-        self.forecasts = forecasts.select(*RUN_COLUMNS).distinct().select("*", origin)
+        self._rows, self._n_rows = forecasts.select(*RUN_COLUMNS), forecasts.count()
+        self.forecasts = self._each_once(self._n_rows).select("*", origin)
         self.runs = materialize(forecasts.select("run_id", origin).distinct())
         # Origins are days of the calendar, so there are few however many runs there are.
         self.origins = sorted(day for (day,) in self.runs.select("origin").distinct().collect())
@@ -43,8 +46,12 @@ class ForecastRuns:
         days = F.sequence(F.col("origin") + 1, F.col("origin") + self.config.horizon)
         run_days = self.runs.withColumn("d", F.explode(days))
         due = lookup_join(unpivot_sales(spans), run_days, ["d"], spread_by="id", how="inner")
-        made = self.forecasts.select("run_id", *DAY_KEY, "forecast")
-        return shuffle_join(due, made, ["run_id", *DAY_KEY], "left")
+        n_rows = max(due.count(), self._n_rows)
+        made = self._each_once(n_rows).select(*_FORECAST_KEY, "forecast")
+        return shuffle_join(spread_rows(due, _FORECAST_KEY, n_rows), made, _FORECAST_KEY, "left")
+
+    def _each_once(self, n_rows: int) -> DataFrame:
+        return spread_rows(self._rows, _FORECAST_KEY, n_rows).distinct()
 
 
 def forecast_vectors(forecasts: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -9,6 +9,7 @@ from shelfcast.models import forecasts
 from shelfcast.operators import joins, series
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.operators.lookup_keys import key_report
+from shelfcast.operators.runs import ForecastRuns
 from shelfcast.plans.prices import PriceFeatureTable
 from shelfcast.plans.sales import SalesFeatureTable
 from shelfcast.queries.common import feature_grid
@@ -89,3 +90,11 @@ def test_more_keys_get_more_tasks_to_check_them(spark, many_tasks, monkeypatch):
     assert max(shuffle_widths(report, "shop")) == many_tasks
     n_keys = 2 * many_tasks
     assert rows(report) == [("source", n_keys, n_keys, 0, "copies", many_tasks + 3, n_keys)]
+
+
+def test_more_forecasts_get_more_tasks_and_are_shuffled_once(tables, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", tables.past_forecasts.count() // many_tasks)
+    past = ForecastRuns(tables.past_forecasts)
+    pairs = past.all_pairs(tables.sales_spans(*past.days))
+    due, made = shuffle_widths(pairs, r"\w+")
+    assert due == made >= many_tasks
