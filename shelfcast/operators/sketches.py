@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.joins import spread_rows
 from shelfcast.operators.prices import PRICE_POINT
 from shelfcast.operators.series import reported_sales
 
@@ -44,8 +45,8 @@ def approx_frequent_items(postings: DataFrame, min_share: float = 0.01) -> DataF
     # No more items than this can reach the share at once.
     most = min(int(1 / min_share) * 2, TRACKED_ITEMS)
     return (
-        postings.where(F.col("item_id").isNotNull())
-        .select("posting_id", "store_id", "item_id")
+        spread_rows(postings.select("posting_id", "store_id", "item_id"), ["posting_id"])
+        .where(F.col("item_id").isNotNull())
         .distinct()
         .groupBy("store_id")
         .agg(

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import forecasts
-from shelfcast.operators import joins, series
+from shelfcast.operators import joins, series, sketches
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.operators.lookup_keys import key_report
 from shelfcast.operators.runs import ForecastRuns
@@ -98,3 +98,11 @@ def test_more_forecasts_get_more_tasks_and_are_shuffled_once(tables, many_tasks,
     pairs = past.all_pairs(tables.sales_spans(*past.days))
     due, made = shuffle_widths(pairs, r"\w+")
     assert due == made >= many_tasks
+
+
+def test_more_postings_get_more_tasks_to_find_frequent_items(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    columns = ["id DIV 2 AS posting_id", "'s' AS store_id", "'i' AS item_id"]
+    frequent = sketches.approx_frequent_items(spark.range(2 * many_tasks).selectExpr(*columns))
+    assert shuffle_widths(frequent, "posting_id") == [many_tasks]
+    assert rows(frequent) == [("s", "i", many_tasks, many_tasks)]
