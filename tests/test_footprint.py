@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import forecasts
-from shelfcast.operators import joins, series, sketches
+from shelfcast.operators import joins, postings, series, sketches
 from shelfcast.operators.grid import FeatureGrid
 from shelfcast.operators.lookup_keys import key_report
 from shelfcast.operators.runs import ForecastRuns
@@ -15,7 +15,7 @@ from shelfcast.plans.sales import SalesFeatureTable
 from shelfcast.queries.common import feature_grid
 from shelfcast.session import OPEN_FILES_SETTING
 from shelfcast.sources.versioned import VersionedTable
-from tests.helpers import rows, session_settings
+from tests.helpers import assert_same, rows, session_settings
 
 
 @pytest.fixture
@@ -106,3 +106,17 @@ def test_more_postings_get_more_tasks_to_find_frequent_items(spark, many_tasks,
     frequent = sketches.approx_frequent_items(spark.range(2 * many_tasks).selectExpr(*columns))
     assert shuffle_widths(frequent, "posting_id") == [many_tasks]
     assert rows(frequent) == [("s", "i", many_tasks, many_tasks)]
+
+
+def test_postings_are_not_shuffled_to_find_their_hot_keys(tables, expected, monkeypatch):
+    shuffled, hot_keys = [], joins._hot_keys
+
+    def watched(keys):
+        shuffled.append(shuffle_widths(keys, r"\w+"))
+        return hot_keys(keys)
+
+    monkeypatch.setattr(joins, "_hot_keys", watched)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    priced = postings.price_postings(tables.postings, tables.calendar, tables.prices)
+    assert shuffled == [[]]
+    assert_same(priced, expected("posting_price_lookup"))
