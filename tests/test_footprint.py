@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +48,12 @@ def test_partitions_are_written_unsorted_in_any_session(spark, tmp_path, monkeyp
     assert seen[0] > 3 and table.read().count() == 10
 
 
+def test_stored_tables_are_tightly_compressed_in_any_session(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), F.lit("all")).overwrite(spark.range(10).coalesce(1))
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_fewer_stores_share_a_matrix_when_it_holds_several_origins(spark, monkeypatch):
     monkeypatch.setattr(forecasts, "SERIES_PER_CORE", 6)
     numbers = spark.range(5 * spark.sparkContext.defaultParallelism)
