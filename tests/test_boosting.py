@@ -258,6 +258,18 @@ def test_a_matrix_keeps_only_its_binned_rows_and_keeps_them_compressed(spark):
     assert 0 < cached < stored < n_rows * len(lags) / 2
 
 
+def test_scored_rows_replace_those_of_the_matrix_and_a_later_fit_starts_afresh(
+    table, spread, monkeypatch
+):
+    monkeypatch.setattr(large_fits, "ROUNDS_PER_SAVE", 2)
+    fits = [Fit("up", replace(SMALL, rounds=2, max_depth=1))]
+    with TrainingMatrix(table.where("store_id = 'up'"), FEATURES, SMALL.bins) as matrix:
+        first, again = (rows(boost(matrix, fits), "round_no", "train_deviance") for _ in range(2))
+        kept = Path(matrix.folder.path.removeprefix("file:")).iterdir()
+        assert [folder.name.partition("-")[0] for folder in kept] == ["scores"]
+    np.testing.assert_allclose(again, first, rtol=1e-9)
+
+
 def test_no_rows_give_no_trees(table):
     assert fit_boosted(table.where("d < 0"), FEATURES, SMALL).isEmpty()
 
