@@ -4,7 +4,8 @@ Each reads the grid once and reduces it within the task, so only one row per gro
 ever shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,52 +16,66 @@ from shelfcast.functions.statistics import exact_when_constant
 NEGLIGIBLE_STD = 1e-9
 # A quantile sketch of this size is off by about 0.15% in rank.
 QUANTILE_SKETCH_SIZE = 2000
+# These share the search for their group; many more make an aggregate too wide to compile well.
+FEATURES_PER_ROW = 5
 
 
 def _per_feature(
-    grid: DataFrame, by: Sequence[str], features: Sequence[str], **measures: Column
+    grid: DataFrame,
+    by: Sequence[str],
+    features: Sequence[str],
+    measures: Callable[[Column], dict[str, Column]],
 ) -> DataFrame:
-    """Aggregate ``measures`` of the column ``value`` for each group and ``feature``."""
-    values = F.expr(f"array({', '.join(f'double({name})' for name in features)})")
-    name = F.get(F.lit(list(features)), "position").alias("feature")
+    """Aggregate the ``measures`` of a feature's value for each group and ``feature``."""
+    values = batched((f"double({name})" for name in features), FEATURES_PER_ROW)
+    parts = F.array(*(F.expr(f"array({', '.join(part)})") for part in values))
+    names = F.lit(list(features))
+
+    def described(slot: int) -> Column:
+        name = F.get(names, F.col("part_no") * FEATURES_PER_ROW + slot)
+        fields = {"feature": name, **measures(F.get("part", slot))}
+        return F.struct(*(value.alias(field) for field, value in fields.items()))
+
     return (
-        grid.withColumn("values", values)
-        .select(*by, "sales", F.posexplode_outer("values").alias("position", "value"))
-        .groupBy(*by, "position")
-        .agg(*(value.alias(measure) for measure, value in measures.items()))
-        .select(*by, name, *measures)
+        grid.withColumn("parts", parts)
+        .select(*by, "sales", F.posexplode_outer("parts").alias("part_no", "part"))
+        .groupBy(*by, "part_no")
+        .agg(F.array(*map(described, range(FEATURES_PER_ROW))).alias("described"))
+        .select(*by, F.inline_outer("described"))
+        .where(F.col("feature").isNotNull())
     )
 
 
-def _std(name: str) -> Column:
-    std = exact_when_constant(F.stddev_samp(name), F.min(name), F.max(name))
-    return F.when(std < NEGLIGIBLE_STD, 0.0).otherwise(std)
+def _profile(value: Column) -> dict[str, Column]:
+    std = exact_when_constant(F.stddev_samp(value), F.min(value), F.max(value))
+    return {
+        "n_rows": F.count("*"),
+        "n_null": F.count("*") - F.count(value),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.avg(value),
+        "std_value": F.when(std < NEGLIGIBLE_STD, 0.0).otherwise(std),
+    }
 
 
 def feature_profile(grid: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
     """The gaps, range, mean and spread of each feature in each group."""
-    return _per_feature(
-        grid,
-        by,
-        features,
-        n_rows=F.count("*"),
-        n_null=F.count("*") - F.count("value"),
-        min_value=F.min("value"),
-        max_value=F.max("value"),
-        mean_value=F.avg("value"),
-        std_value=_std("value"),
-    )
+    return _per_feature(grid, by, features, _profile)
 
 
-def sales_correlation(grid: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of each feature with sales; null where either does not vary."""
-    value, sales = F.col("value"), F.col("sales")
+def _correlation(value: Column) -> dict[str, Column]:
+    sales = F.col("sales")
     n_pairs = F.regr_count(sales, value)
     value_squares, sales_squares = F.regr_sxx(sales, value), F.regr_syy(sales, value)
     above_noise = F.least(value_squares, sales_squares) >= NEGLIGIBLE_STD**2 * (n_pairs - 1)
     varies = above_noise & (F.min(value) < F.max(value))
     pearson = F.try_divide(F.regr_sxy(sales, value), F.sqrt(value_squares * sales_squares))
-    return _per_feature(grid, by, features, n_pairs=n_pairs, correlation=F.when(varies, pearson))
+    return {"n_pairs": n_pairs, "correlation": F.when(varies, pearson)}
+
+
+def sales_correlation(grid: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The Pearson correlation of each feature with sales; null where either does not vary."""
+    return _per_feature(grid, by, features, _correlation)
 
 
 def bin_edges(
