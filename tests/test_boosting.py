@@ -270,6 +270,15 @@ def test_scored_rows_replace_those_of_the_matrix_and_a_later_fit_starts_afresh(
     np.testing.assert_allclose(again, first, rtol=1e-9)
 
 
+def test_many_models_with_small_trees_share_their_passes(table, spread, monkeypatch):
+    stump = replace(SMALL, rounds=1, max_depth=1, num_leaves=16)
+    fits = [Fit("up", stump, trial_id) for trial_id in range(large_fits.MODELS_PER_PASS + 1)]
+    stop_on_call(monkeypatch, passes, "task_histograms", 2)
+    with TrainingMatrix(table, FEATURES, SMALL.bins) as matrix:
+        errors = rows(boost(matrix, fits).where("round_no = 1"), "train_deviance")
+    np.testing.assert_allclose(errors, errors[:1] * len(fits), rtol=1e-9)
+
+
 def test_no_rows_give_no_trees(table):
     assert fit_boosted(table.where("d < 0"), FEATURES, SMALL).isEmpty()
 
