@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.models import matrix
+from shelfcast.models import forecasts, matrix
 from shelfcast.models.blocks import Block, join_blocks, read_blocks
 from shelfcast.models.matrix import TrainingMatrix
 from shelfcast.queries.common import feature_grid
+from tests.helpers import Stopped, rows
 
 
 def in_order(binned: TrainingMatrix) -> Block:
@@ -25,3 +27,14 @@ def test_packed_rows_are_binned_alike_and_only_stored_once_they_are(tables, monk
             assert packed.mean_sales == pytest.approx(wanted.mean_sales, rel=1e-12)
             np.testing.assert_equal(packed.bin_starts, wanted.bin_starts)
             np.testing.assert_equal(in_order(packed)[1:], in_order(wanted)[1:])
+
+
+def test_a_backtest_fits_every_origin_from_packed_rows(tables, monkeypatch):
+    def last_days(packed, *_):
+        days = packed.series.groupBy("origin").agg(F.max(F.array_max("days")))
+        raise Stopped(rows(days))
+
+    monkeypatch.setattr(forecasts, "fit_boosted", last_days)
+    with pytest.raises(Stopped) as fitted:
+        forecasts.backtest(feature_grid(tables), [1500, 1550], 28)
+    assert fitted.value.args[0] == [(1500, 1500), (1550, 1550)]
