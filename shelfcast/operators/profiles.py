@@ -1,16 +1,26 @@
 """Descriptions of the model features, to check before a forecast is trusted.
 
-Each reads the grid once and reduces it within the task, so only one row per group and feature is
+Each reads the grid once and reduces it within the task, so only a summary per group and feature is
 ever shuffled.
 """
 
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.functions.statistics import exact_when_constant
+from shelfcast.operators.packed_rows import Chunk, PackedRows, count_values
+
+# The functions that run inside tasks travel with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A standard deviation below this is rounding noise.
 NEGLIGIBLE_STD = 1e-9
@@ -58,8 +68,64 @@ def _profile(value: Column) -> dict[str, Column]:
     }
 
 
-def feature_profile(grid: DataFrame, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+def _summaries(
+    grid: PackedRows,
+    by: Sequence[str],
+    features: Sequence[str],
+    summarize: Callable[[np.ndarray, np.ndarray], dict],
+    fields: str,
+) -> DataFrame:
+    """Per group, ``feature`` and run of ``n_rows`` rows, a summary of its values and counts."""
+    keys = grid.series.select(*by).schema.toDDL()
+    ddl = f"{keys}, feature string, n_rows bigint, {fields}"
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+
+    def summarized(chunks: Iterable[Chunk]) -> Iterator[pa.RecordBatch]:
+        for key, n_rows, counted in count_values(chunks, features):
+            group = dict(zip(by, key, strict=True), n_rows=n_rows)
+            named = zip(features, counted, strict=True)
+            rows = [{**group, "feature": name, **summarize(*counts)} for name, counts in named]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    return grid.map_chunks(by, summarized, ddl)
+
+
+def _moments(values: np.ndarray, counts: np.ndarray) -> dict:
+    if not len(values):
+        return {"n": 0}
+    mean = np.average(values, weights=counts)
+    spread = (counts * (values - mean) ** 2).sum()
+    return {"n": counts.sum(), "low": values[0], "high": values[-1], "mean": mean, "spread": spread}
+
+
+def _packed_profile(grid: PackedRows, by: Sequence[str], features: Sequence[str]) -> DataFrame:
+    fields = "n bigint, low double, high double, mean double, spread double"
+    n, mean, whole = F.col("n"), F.col("mean"), Window.partitionBy(*by, "feature")
+    overall = F.try_divide(F.sum(n * mean).over(whole), F.sum(n).over(whole))
+    spread = F.sum(F.col("spread") + n * F.pow(mean - F.col("overall"), 2))
+    std = F.when(F.sum(n) > 1, F.sqrt(spread / (F.sum(n) - 1)))
+    std = exact_when_constant(std, F.min("low"), F.max("high"))
+    return (
+        _summaries(grid, by, features, _moments, fields)
+        .withColumn("overall", overall)
+        .groupBy(*by, "feature")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum(F.col("n_rows") - n).alias("n_null"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            F.max("overall").alias("mean_value"),
+            F.when(std < NEGLIGIBLE_STD, 0.0).otherwise(std).alias("std_value"),
+        )
+    )
+
+
+def feature_profile(
+    grid: DataFrame | PackedRows, by: Sequence[str], features: Sequence[str]
+) -> DataFrame:
     """The gaps, range, mean and spread of each feature in each group."""
+    if isinstance(grid, PackedRows):
+        return _packed_profile(grid, by, features)
     return _per_feature(grid, by, features, _profile)
 
 

@@ -12,11 +12,11 @@ from shelfcast.sources.tables import RetailTables
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's gaps and range in each store, in training rows against horizon rows."""
-    config = DEFAULT_CONFIG
-    period = F.when(F.col("d") <= config.last_day, "train").otherwise("horizon")
-    rows = feature_grid(RetailTables(spark, data_dir)).rows(config.train_start)
+    grid = feature_grid(RetailTables(spark, data_dir))
+    train = grid.packed_training_rows().with_column("period", F.lit("train"))
+    horizon = grid.packed_rows(grid.config.last_day + 1).with_column("period", F.lit("horizon"))
     by = ["store_id", "period"]
-    return profiles.feature_profile(rows.withColumn("period", period), by, config.features)
+    return profiles.feature_profile(train.union(horizon), by, grid.config.features)
 
 
 def feature_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
