@@ -144,10 +144,41 @@ def sales_correlation(grid: DataFrame, by: Sequence[str], features: Sequence[str
     return _per_feature(grid, by, features, _correlation)
 
 
+def _quantiles(values: np.ndarray, counts: np.ndarray) -> dict:
+    """Values at evenly spaced ranks, each with the number of rows since the one before."""
+    through = counts.cumsum()
+    if len(values) > QUANTILE_SKETCH_SIZE:
+        ranks = np.linspace(0, through[-1], QUANTILE_SKETCH_SIZE)
+        kept = np.unique(np.searchsorted(through, ranks))
+        values, through = values[kept], through[kept]
+    return {"edge": values, "n": np.diff(through, prepend=0)}
+
+
+def _packed_edges(
+    grid: PackedRows, by: Sequence[str], features: Sequence[str], bins: int
+) -> DataFrame:
+    """Every row is counted, and no rank is off by more than one step of the tasks' quantiles."""
+    rising = Window.partitionBy(*by, "feature").orderBy("edge")
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = rising.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first = F.expr(f"int((through - n) * {bins} DIV total) + 1")
+    last = F.expr(f"least(int(through * {bins} DIV total), {bins - 1})")
+    return (
+        _summaries(grid, by, features, _quantiles, "edge array<double>, n array<bigint>")
+        .repartition(*by, "feature")
+        .select(*by, "feature", F.inline(F.arrays_zip("edge", "n")))
+        .withColumns({"through": F.sum("n").over(so_far), "total": F.sum("n").over(whole)})
+        .where(first <= last)
+        .select(*by, "feature", F.explode(F.sequence(first, last)).alias("edge_no"), "edge")
+    )
+
+
 def bin_edges(
-    grid: DataFrame, by: Sequence[str], features: Sequence[str], bins: int = 100
+    grid: DataFrame | PackedRows, by: Sequence[str], features: Sequence[str], bins: int = 100
 ) -> DataFrame:
     """The values that cut each feature into ``bins`` about equally filled bins in each group."""
+    if isinstance(grid, PackedRows):
+        return _packed_edges(grid, by, features, bins)
     sketches = ", ".join(
         f"struct('{name}' AS feature, count({name}) AS n_values, "
         f"kll_sketch_agg_double(double({name}), {QUANTILE_SKETCH_SIZE}) AS sketch)"

@@ -27,7 +27,7 @@ def feature_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges that cut each feature into 100 equally filled bins in each store."""
-    rows = feature_grid(RetailTables(spark, data_dir)).training_rows()
+    rows = feature_grid(RetailTables(spark, data_dir)).packed_training_rows()
     return profiles.bin_edges(rows, ["store_id"], DEFAULT_CONFIG.features)
 
 
