@@ -88,6 +88,19 @@ def test_more_series_get_more_tasks_for_their_features(spark, many_tasks, tmp_pa
     assert shuffle_widths(*written, "store_id") == [many_tasks]
 
 
+def test_stored_sales_features_build_no_dictionary_of_deviations(spark, tmp_path):
+    history = "transform(sequence(1, 200), day -> day % 3) AS history"
+    packed = ["'s' AS store_id", "'i' AS item_id", "1742 AS first_d", history]
+    SalesFeatureTable(spark, str(tmp_path)).create(spark.range(1).selectExpr(*packed))
+    coded = {
+        column["path_in_schema"]
+        for file in tmp_path.rglob("*.parquet")
+        for column in pq.read_metadata(file).row_group(0).to_dict()["columns"]
+        if column["has_dictionary_page"]
+    }
+    assert "lag_28" in coded and not any(name.startswith("rolling_std") for name in coded)
+
+
 def test_more_keys_get_more_tasks_to_check_them(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
     source = spark.range(4 * many_tasks).selectExpr("id DIV 4 AS shop", "int(id % 2 + 1) AS d")
